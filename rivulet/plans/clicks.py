@@ -229,3 +229,16 @@ p AS (
 SELECT msg_offset, true AS is_add, "user", c AS cnt FROM p WHERE rn = 1 OR c <> pc
 UNION ALL
 SELECT msg_offset, false AS is_add, "user", pc AS cnt FROM p WHERE rn > 1 AND c <> pc"""
+
+
+def csv_files_to_json(spark: SparkSession, csv_dir: str, json_dir: str) -> DataFrame:
+    """Read every headerless CSV click file of ``csv_dir`` with the declared
+    schema and append the rows as JSON lines to ``json_dir``; return the JSON
+    folder read back. Fields are never null in these files, so an empty field
+    reads as ''. A malformed line fails the job."""
+    from rivulet.sources.clicks import CLICK_SCHEMA
+    from rivulet.sources.files import read_csv_folder, read_json_folder, write_json_folder
+
+    rows = read_csv_folder(spark, csv_dir, CLICK_SCHEMA, empty_as_null=False)
+    write_json_folder(rows, json_dir)
+    return read_json_folder(spark, json_dir, CLICK_SCHEMA)

@@ -89,15 +89,17 @@ def read_click_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
 
 
-def csv_message_value(*cols: str) -> Column:
-    """One CSV line from string columns: a field holding a comma, double quote
-    or line break is quoted with inner quotes doubled, null is an empty field,
-    nothing is trimmed. Native string functions only."""
+def csv_message_value(*cols: str, quote_edge_spaces: bool = False) -> Column:
+    """One CSV line from columns: a field holding a comma, double quote or
+    line break (or, with ``quote_edge_spaces``, a leading or trailing space) is
+    quoted with inner quotes doubled, null is an empty field, nothing is
+    trimmed. Native string functions only."""
+    needs_quotes = '[,"\r\n]|^ | $' if quote_edge_spaces else '[,"\r\n]'
     parts = []
     for c in cols:
-        v = F.col(c)
+        v = F.col(c).cast("string")
         quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
         parts.append(F.when(v.isNull(), F.lit(""))
-                     .when(v.rlike('[,"\r\n]'), quoted)
+                     .when(v.rlike(needs_quotes), quoted)
                      .otherwise(v))
     return F.concat_ws(",", *parts)
