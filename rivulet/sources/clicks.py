@@ -31,34 +31,43 @@ def _wrapped(payload: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",0]")))
 
 
-def _field(wrapped: Column, name: str) -> Column:
-    return F.try_variant_get(wrapped, f"$[0].{name}", "variant")
-
-
 def _string_or_null(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value) | (F.schema_of_variant(value) == "STRING")
 
 
+def _decoded(payload: Column, w: Column) -> Column:
+    """Struct ``<is_click, v>`` from the wrapped parse ``w``; ``v`` holds the
+    three fields read as strings in one pass over the object."""
+    shape_ok = (
+        payload.rlike(_OBJECT_START)
+        & w.isNotNull()
+        & (F.try_variant_get(w, "$[1]", "int") == 0)
+        & F.try_variant_get(w, "$[2]", "variant").isNull()
+    )
+    ok = shape_ok
+    for f in CLICK_FIELDS:
+        ok = ok & _string_or_null(F.try_variant_get(w, f"$[0].{f}", "variant"))
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("is_click"),
+                    F.try_variant_get(w, "$[0]", "struct<user:string,url:string,cTime:string>").alias("_v"))
+
+
 def decode_click_messages(msgs: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``is_click`` and the decoded ``user``, ``url``, ``cTime`` columns.
 
     Works on any DataFrame with a string payload column, batch or streaming.
     The fields are null wherever ``is_click`` is false.
+
+    The payload is parsed exactly once per row: the parse is bound to a
+    lambda variable of a one-element ``transform`` and the resulting struct is
+    expanded with ``inline``. (Written as plain column expressions, every
+    check would repeat the parse, and a filter on ``is_click`` pushed below
+    the projection would repeat it again.)
     """
     p = F.col(payload)
-    w = _wrapped(p)
-    shape_ok = (
-        p.rlike(_OBJECT_START)
-        & w.isNotNull()
-        & (F.try_variant_get(w, "$[1]", "int") == 0)
-        & F.try_variant_get(w, "$[2]", "variant").isNull()
-    )
-    fields_ok = [_string_or_null(_field(w, f)) for f in CLICK_FIELDS]
-    is_click = F.coalesce(shape_ok & fields_ok[0] & fields_ok[1] & fields_ok[2], F.lit(False))
-    out = msgs.withColumn("is_click", is_click)
-    for f in CLICK_FIELDS:
-        out = out.withColumn(f, F.when(F.col("is_click"), F.try_variant_get(w, f"$[0].{f}", "string")))
-    return out
+    one = F.transform(F.array(_wrapped(p)), lambda w: _decoded(p, w))
+    out = msgs.select("*", F.inline(one))
+    return out.select(*msgs.columns, "is_click",
+                      *[F.when(F.col("is_click"), F.col("_v")[f]).alias(f) for f in CLICK_FIELDS])
 
 
 def clicks_of(decoded: DataFrame, *keep: str) -> DataFrame:
