@@ -122,3 +122,24 @@ WHERE id NOT IN (SELECT id FROM typed)"""
 
 BAD_SHEETS_SQL = "WITH " + _PIECES_SQL + """
 SELECT id, scores FROM score_sheets WHERE id IN (SELECT id FROM bad)"""
+
+
+def top2_retract_changelog(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Stream the score rows through the running top-``n`` changelog operator
+    (:func:`rivulet.streaming.stateful.top_n_changelog`) until the input is
+    drained; return the changelog ``subject, change_no, is_add, rank, score``.
+
+    Adds minus withdrawals per subject leave exactly the final top ``n``.
+    """
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.runner import run_available
+    from rivulet.streaming.stateful import top_n_changelog
+    from rivulet.streaming.sinks import write_batch
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "score-changelog")
+    changes = top_n_changelog(stream_table(spark, data_dir, "exam_scores"), n=n)
+    run_available(changes.writeStream.option("checkpointLocation", f"{base}/_checkpoint")
+                  .foreachBatch(lambda b, i: write_batch(b, f"{base}/out", i)))
+    return (spark.read.schema("subject STRING, change_no BIGINT, is_add BOOLEAN, rank INT, score DOUBLE")
+            .parquet(f"{base}/out"))

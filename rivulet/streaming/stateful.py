@@ -1,0 +1,181 @@
+"""Stateful per-key operators for streams, where Spark's window functions do
+not apply (``OVER`` and row-count windows are rejected on streaming
+DataFrames).
+
+Each operator is a ``groupBy(key).applyInPandasWithState`` function. A key's
+state is small and bounded: a row counter, the running maximum and sum, and
+the last few values (at most ``size - 1``). Within a micro-batch a key's rows
+are sorted by the order columns and processed with vectorised pandas; order
+across batches is the source's (arrival order). The state is checkpointed
+with the query, so results survive restarts and do not depend on how the
+stream is cut into batches.
+
+Output columns equal the batch forms in :mod:`rivulet.plans.sensors`.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from rivulet.session import ship_package
+
+STATE_SCHEMA = "rows long, run_max double, run_sum double, tail string"
+
+OUTPUT_SCHEMAS = {
+    "running": "seq long, {key} string, temp int, max_temp int, sum_temp long",
+    "rows_preceding": "seq long, {key} string, temp int, max3 int",
+    "count_tumble": "{key} string, window_no long, cnt long, sum_temp long",
+    "count_slide": "{key} string, end_row long, cnt long, sum_temp long",
+    "max_changelog": "seq long, is_add boolean, {key} string, max_temp int",
+}
+
+
+def _int_or_none(v):
+    return None if v is None or (isinstance(v, float) and np.isnan(v)) else int(v)
+
+
+def _series(values) -> pd.Series:
+    return pd.Series([np.nan if v is None else float(v) for v in values], dtype="float64")
+
+
+def _step(kind: str, key: str, pdf: pd.DataFrame, state: tuple, size: int, every: int,
+          preceding: int) -> tuple[pd.DataFrame, tuple]:
+    rows, run_max, run_sum, tail = state
+    tail = json.loads(tail)
+    vals = _series(pdf["temp"].tolist())
+    n = len(vals)
+    k = pdf[key].iloc[0]
+    rn = np.arange(rows + 1, rows + n + 1)
+
+    if kind in ("running", "max_changelog"):
+        m = pd.concat([_series([run_max]), vals], ignore_index=True).cummax().ffill()
+        s = pd.concat([_series([run_sum]), vals], ignore_index=True).cumsum().ffill()
+        cur_m, prev_m = m.iloc[1:].to_numpy(), m.iloc[:-1].to_numpy()
+        new_state = (rows + n, float(m.iloc[-1]) if not np.isnan(m.iloc[-1]) else None,
+                     float(s.iloc[-1]) if not np.isnan(s.iloc[-1]) else None, "[]")
+        if kind == "running":
+            out = pd.DataFrame({"seq": pdf["seq"].to_numpy(), key: k, "temp": pdf["temp"].tolist(),
+                                "max_temp": [_int_or_none(v) for v in cur_m],
+                                "sum_temp": [_int_or_none(v) for v in s.iloc[1:].to_numpy()]})
+            return out, new_state
+        out_rows = []
+        for i in range(n):
+            c, p = _int_or_none(cur_m[i]), _int_or_none(prev_m[i])
+            seq = int(pdf["seq"].iloc[i])
+            if rn[i] == 1:
+                out_rows.append((seq, True, k, c))
+            elif c != p:
+                out_rows.append((seq, False, k, p))
+                out_rows.append((seq, True, k, c))
+        return pd.DataFrame(out_rows, columns=["seq", "is_add", key, "max_temp"]), new_state
+
+    window = pd.concat([_series(tail), vals], ignore_index=True)
+    if kind == "rows_preceding":
+        mx = window.rolling(preceding + 1, min_periods=1).max().iloc[len(tail):]
+        out = pd.DataFrame({"seq": pdf["seq"].to_numpy(), key: k, "temp": pdf["temp"].tolist(),
+                            "max3": [_int_or_none(v) for v in mx.to_numpy()]})
+        keep = preceding
+    elif kind == "count_tumble":
+        # the open group is the tail; emit each group completed in this batch
+        first_rn = rows - len(tail) + 1
+        all_rn = np.arange(first_rn, first_rn + len(window))
+        out_rows = []
+        for end in all_rn[all_rn % size == 0]:
+            seg = window.iloc[end - size - first_rn + 1: end - first_rn + 1]
+            total = seg.sum(min_count=1)
+            out_rows.append((k, int(end // size), size, _int_or_none(total)))
+        out = pd.DataFrame(out_rows, columns=[key, "window_no", "cnt", "sum_temp"])
+        keep = int((rows + n) % size)
+    else:  # count_slide
+        sums = window.rolling(size, min_periods=1).sum()
+        counts = window.notna().astype(float).rolling(size, min_periods=1).sum()
+        first_rn = rows - len(tail) + 1
+        out_rows = []
+        for idx in range(len(tail), len(window)):
+            r = first_rn + idx
+            if r >= size and (r - size) % every == 0:
+                total = sums.iloc[idx] if counts.iloc[idx] > 0 else None
+                out_rows.append((k, int(r), size, _int_or_none(total)))
+        out = pd.DataFrame(out_rows, columns=[key, "end_row", "cnt", "sum_temp"])
+        keep = size - 1
+    new_tail = [None if np.isnan(v) else v for v in window.iloc[len(window) - keep:].tolist()] if keep else []
+    return out, (rows + n, run_max, run_sum, json.dumps(new_tail))
+
+
+def keyed_sequence(stream: DataFrame, kind: str, key: str = "sensor_id", order: tuple[str, ...] = ("arr", "seq"),
+                   size: int | None = None, every: int = 2, preceding: int = 2) -> DataFrame:
+    """Stream form of the per-sensor sequence operators.
+
+    ``kind``: ``running`` (running max and sum), ``rows_preceding`` (max over
+    the row and ``preceding`` rows before it), ``count_tumble`` (every ``size``
+    rows), ``count_slide`` (the last ``size`` rows every ``every`` rows) or
+    ``max_changelog`` (retractions of the running maximum).
+    """
+    if kind not in OUTPUT_SCHEMAS:
+        raise ValueError(f"unknown kind {kind!r}")
+    if size is None:
+        size = 8 if kind == "count_slide" else 5
+    ship_package(stream.sparkSession)
+    out_schema = OUTPUT_SCHEMAS[kind].format(key=key)
+    order = list(order)
+
+    def fn(_key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable")
+        current = state.get if state.exists else (0, None, None, "[]")
+        out, new_state = _step(kind, key, pdf, current, size, every, preceding)
+        state.update(new_state)
+        yield out
+
+    keyed = stream.where(stream[key].isNotNull()).select(key, "seq", "temp", *[c for c in order if c not in (key, "seq", "temp")])
+    return keyed.groupBy(key).applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append",
+                                                    GroupStateTimeout.NoTimeout)
+
+
+TOP_STATE_SCHEMA = "top string, changes long"
+TOP_OUTPUT_SCHEMA = "{key} string, change_no long, is_add boolean, rank int, score double"
+
+
+def top_n_changelog(stream: DataFrame, key: str = "subject", value: str = "score",
+                    order: tuple[str, ...] = ("student_id",), n: int = 2) -> DataFrame:
+    """Running top-``n`` values per key as a retracting changelog.
+
+    Rows of a key are applied one at a time in ``order`` within each batch
+    (batches in arrival order). Whenever a row changes the ranked list, the
+    entries whose rank changed are withdrawn (``is_add`` false) and the new
+    entries added, all tagged with the key's running ``change_no``. Null
+    values are skipped; repeats count, so equal values can fill both ranks.
+    State per key: the ``n`` best values and the change counter.
+    """
+    ship_package(stream.sparkSession)
+    order = list(order)
+
+    def fn(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable")
+        top_json, changes = state.get if state.exists else ("[]", 0)
+        top = json.loads(top_json)
+        out = []
+        for v in pdf[value].dropna().tolist():
+            if len(top) == n and v <= top[-1]:
+                continue
+            new = sorted(top + [float(v)], reverse=True)[:n]
+            changes += 1
+            for r, (old_v, new_v) in enumerate(zip(top + [None] * (n - len(top)), new), start=1):
+                if old_v != new_v:
+                    if old_v is not None:
+                        out.append((k[0], changes, False, r, old_v))
+            for r, (old_v, new_v) in enumerate(zip(top + [None] * (n - len(top)), new), start=1):
+                if old_v != new_v:
+                    out.append((k[0], changes, True, r, new_v))
+            top = new
+        state.update((json.dumps(top), changes))
+        yield pd.DataFrame(out, columns=[key, "change_no", "is_add", "rank", value])
+
+    keyed = stream.where(stream[key].isNotNull()).select(key, value, *[c for c in order if c not in (key, value)])
+    return keyed.groupBy(key).applyInPandasWithState(fn, TOP_OUTPUT_SCHEMA.format(key=key), TOP_STATE_SCHEMA,
+                                                    "append", GroupStateTimeout.NoTimeout)
