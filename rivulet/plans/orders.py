@@ -138,3 +138,24 @@ SELECT to_timestamp(wend // 1000000 - 10) AS window_start, to_timestamp(wend //
   CAST(rank AS INTEGER) AS rank, product_id, total FROM (
   SELECT *, row_number() OVER (PARTITION BY wend ORDER BY total DESC, product_id) AS rank FROM totals
 ) WHERE rank <= 2"""
+
+
+def line_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the order feed as a text stream: typed orders to one table, the
+    lines that do not parse (``seq, line``) to a quarantine table, both
+    idempotent per micro-batch and resumable from the checkpoint. Returns the
+    orders table read back."""
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.runner import for_each_batch, run_available
+    from rivulet.streaming.sinks import write_split
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "order-lines")
+    parsed = parse_order_lines(stream_table(spark, data_dir, "order_feed"))
+    cols = ["seq", "arr", "user", "product_id", "amount", "order_ts"]
+    run_available(for_each_batch(
+        parsed, lambda b, i: write_split(b, i, "is_order", cols, f"{base}/orders", ["seq", "line"],
+                                         f"{base}/quarantine"), f"{base}/_checkpoint"))
+    return (spark.read.schema("seq BIGINT, arr TIMESTAMP, user STRING, product_id BIGINT, amount INT, "
+                              "order_ts TIMESTAMP, batch_id BIGINT")
+            .parquet(f"{base}/orders").drop("batch_id"))

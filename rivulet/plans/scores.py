@@ -143,3 +143,33 @@ def top2_retract_changelog(spark: SparkSession, data_dir: str, n: int = 2) -> Da
                   .foreachBatch(lambda b, i: write_batch(b, f"{base}/out", i)))
     return (spark.read.schema("subject STRING, change_no BIGINT, is_add BOOLEAN, rank INT, score DOUBLE")
             .parquet(f"{base}/out"))
+
+
+def _land_sheets(spark: SparkSession, data_dir: str, left: bool) -> DataFrame:
+    from pyspark import StorageLevel
+
+    from rivulet.session import fresh_dir
+
+    base = fresh_dir(spark, "score-sheets")
+    sheets = score_sheets(spark, data_dir).withColumn("_bad", sheet_is_bad(F.col("_pairs")))
+    sheets.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sheets.where("_bad").select("id", "scores").write.mode("overwrite").parquet(f"{base}/quarantine")
+        explode = F.inline_outer if left else F.inline
+        (sheets.where(~F.col("_bad")).select("id", "name", explode(pair_rows(F.col("_pairs"))))
+         .write.mode("overwrite").parquet(f"{base}/pairs"))
+    finally:
+        sheets.unpersist()
+    return spark.read.schema("id DECIMAL(10,2), name STRING, subject STRING, score INT").parquet(f"{base}/pairs")
+
+
+def sheet_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pair rows of good sheets and the bad sheets' quarantine
+    (``id, scores``) from one read of the sheets; return the pairs table."""
+    return _land_sheets(spark, data_dir, left=False)
+
+
+def sheet_pairs_left_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`sheet_pairs_job`, keeping good sheets without pairs as one
+    null-padded row."""
+    return _land_sheets(spark, data_dir, left=True)
