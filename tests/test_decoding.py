@@ -77,3 +77,25 @@ def test_csv_value_quoting(spark):
     edged = [r.v for r in df.select(csv_message_value("a", "b", "c", quote_edge_spaces=True).alias("v")).collect()]
     assert plain == ['a,"b,""c""",', ' x ,"line\nbreak",']
     assert edged[1] == '" x ","line\nbreak",'
+
+
+def test_quarantine_law_on_odd_tables(spark, odd):
+    from rivulet.plans import scores
+    from rivulet.tables import read_table
+
+    msgs = read_table(spark, odd, "click_msgs")
+    decoded = decode_click_messages(msgs)
+    good = {r.msg_offset for r in clicks_of(decoded, "msg_offset").collect()}
+    bad = {r.msg_offset for r in quarantine_of(decoded).collect()}
+    assert not good & bad and len(good) + len(bad) == msgs.count()
+
+    lines = read_table(spark, odd, "order_feed")
+    parsed = parse_order_lines(lines)
+    ok = {r.seq for r in orders_of(parsed).collect()}
+    ko = {r.seq for r in bad_lines_of(parsed).collect()}
+    assert not ok & ko and len(ok) + len(ko) == lines.count()
+
+    sheets = read_table(spark, odd, "score_sheets")
+    bad_ids = {r.id for r in scores.bad_sheets(spark, odd).collect()}
+    left_ids = {r.id for r in scores.sheet_pairs_left(spark, odd).collect()}
+    assert not bad_ids & left_ids and len(bad_ids) + len(left_ids) == sheets.count()
