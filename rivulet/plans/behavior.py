@@ -78,7 +78,7 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 10) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# The same results stated in DuckDB SQL over the same tables, used by the tests.
 
 EVENT_TIME_SCAN_SQL = "SELECT user_id, item_id, category_id, behavior, ts FROM behavior_log"
 

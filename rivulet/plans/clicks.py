@@ -128,7 +128,7 @@ def counts_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# The same results stated in DuckDB SQL over the same tables, used by the tests.
 
 DECODED_CLICKS_SQL = r"""
 decoded AS (

@@ -83,7 +83,7 @@ def window_top_products(spark: SparkSession, data_dir: str, n: int = 2, window_s
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# The same results stated in DuckDB SQL over the same tables, used by the tests.
 
 PARSED_ORDERS_SQL = r"""
 parts AS (

@@ -84,7 +84,7 @@ def sheet_pairs_sql(spark: SparkSession, data_dir: str, left: bool = False) -> D
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# The same results stated in DuckDB SQL over the same tables, used by the tests.
 
 TOP2_PER_SUBJECT_SQL = """
 SELECT subject, score, CAST(rank AS INTEGER) AS rank FROM (

@@ -202,7 +202,7 @@ def arrival_session_count(spark: SparkSession, data_dir: str, gap_seconds: int =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# The same results stated in DuckDB SQL over the same tables, used by the tests.
 
 _KEYED = "(SELECT * FROM sensor_readings WHERE sensor_id IS NOT NULL)"
 _W = "PARTITION BY sensor_id ORDER BY arr, seq"

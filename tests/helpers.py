@@ -17,4 +17,4 @@ def bag(rows):
 
 def same(df, con, sql):
     got, want = bag(df.collect()), bag(con.execute(sql).fetchall())
-    assert got == want, f"only ours {list((got - want).elements())[:3]} only reference {list((want - got).elements())[:3]}"
+    assert got == want, f"only ours {list((got - want).elements())[:3]} only DuckDB {list((want - got).elements())[:3]}"
