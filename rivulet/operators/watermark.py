@@ -18,14 +18,20 @@ from rivulet.operators.scan import Running, running_aggregates
 
 
 def flag_late(df: DataFrame, event_us: Column, order: list[str | Column], bucket: Column,
-              window_seconds: int, delay_seconds: int) -> DataFrame:
+              window_seconds: int, delay_seconds: int, seen_max_us: int | None = None) -> DataFrame:
     """Append ``window_end_us`` (end of the row's epoch-aligned tumbling
     window, in epoch microseconds), ``watermark_us`` (the watermark before the
-    row, null for the first row) and ``late``."""
+    row, null for the first row) and ``late``.
+
+    ``seen_max_us`` is the largest event time of rows that came before ``df``
+    (earlier micro-batches of a stream), or None at the start."""
     size = window_seconds * 1_000_000
     out = df.withColumn("_ev", event_us)
     out = running_aggregates(out, [], order, bucket, [Running("_maxev", "max", "_ev")], previous=True)
-    wm = F.col("_maxev_prev") - F.lit(delay_seconds * 1_000_000)
+    before = F.col("_maxev_prev")
+    if seen_max_us is not None:
+        before = F.greatest(before, F.lit(int(seen_max_us)))
+    wm = before - F.lit(delay_seconds * 1_000_000)
     end = F.col("_ev") - F.pmod(F.col("_ev"), F.lit(size)) + F.lit(size)
     return (out.withColumn("window_end_us", end)
             .withColumn("watermark_us", wm)

@@ -242,3 +242,37 @@ def csv_files_to_json(spark: SparkSession, csv_dir: str, json_dir: str) -> DataF
     rows = read_csv_folder(spark, csv_dir, CLICK_SCHEMA, empty_as_null=False)
     write_json_folder(rows, json_dir)
     return read_json_folder(spark, json_dir, CLICK_SCHEMA)
+
+
+def event_tumble_job(messages: DataFrame, root: str, checkpoint: str, window_seconds: int = 60,
+                     delay_seconds: int = 2):
+    """Streaming writer of clicks per user per event-time window with exact
+    late dropping; undecodable messages go to ``root/quarantine``."""
+    from rivulet.streaming.eventtime import exact_event_windows
+    from rivulet.streaming.sinks import write_batch
+
+    decoded = with_event_time(decode_click_messages(messages), f"{delay_seconds} seconds")
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where(~F.col("is_click")).select("msg_offset", "payload"), f"{root}/quarantine", batch_id)
+
+    return exact_event_windows(
+        decoded, root, checkpoint, event_us=F.unix_micros("eTime"),
+        order=["msg_time", "msg_offset"], bucket=time_bucket("msg_time", WATERMARK_BUCKET_SECONDS),
+        keys=["user"], value=F.lit(1), window_seconds=window_seconds, delay_seconds=delay_seconds,
+        late_columns=["msg_offset", "user"], keep=F.col("is_click"), counted=F.col("user").isNotNull(),
+        side=quarantine)
+
+
+def event_tumble_per_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the stored topic through :func:`event_tumble_job`; return the counts."""
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.eventtime import window_totals
+    from rivulet.streaming.runner import run_available
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "click-event-tumble")
+    run_available(event_tumble_job(stream_table(spark, data_dir, "click_msgs"), f"{base}/state",
+                                   f"{base}/_checkpoint"))
+    return window_totals(spark, f"{base}/state", "user STRING", 60).select(
+        "user", "window_start", "window_end", F.col("total").alias("cnt"))

@@ -159,3 +159,39 @@ def line_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return (spark.read.schema("seq BIGINT, arr TIMESTAMP, user STRING, product_id BIGINT, amount INT, "
                               "order_ts TIMESTAMP, batch_id BIGINT")
             .parquet(f"{base}/orders").drop("batch_id"))
+
+
+def window_totals_job(order_lines: DataFrame, root: str, checkpoint: str, window_seconds: int = 10,
+                      delay_seconds: int = 1):
+    """Streaming writer of per-product order totals per event-time window
+    with exact late dropping; bad lines go to ``root/quarantine``."""
+    from rivulet.streaming.eventtime import exact_event_windows
+    from rivulet.streaming.sinks import write_batch
+
+    parsed = parse_order_lines(order_lines).withWatermark("order_ts", f"{delay_seconds} seconds")
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where(~F.col("is_order")).select("seq", "line"), f"{root}/quarantine", batch_id)
+
+    return exact_event_windows(
+        parsed, root, checkpoint, event_us=F.unix_micros("order_ts"), order=["seq"],
+        bucket=range_bucket("seq", SEQ_BUCKET_ROWS), keys=["product_id"], value=F.col("amount"),
+        window_seconds=window_seconds, delay_seconds=delay_seconds,
+        late_columns=["seq", "product_id", "amount"], keep=F.col("is_order"), side=quarantine)
+
+
+def window_top_products_stream(spark: SparkSession, data_dir: str, n: int = 2,
+                               window_seconds: int = 10) -> DataFrame:
+    """Drain the order feed through :func:`window_totals_job`; rank the
+    products of every window by their total."""
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.eventtime import window_totals
+    from rivulet.streaming.runner import run_available
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "order-window-top")
+    run_available(window_totals_job(stream_table(spark, data_dir, "order_feed"), f"{base}/state",
+                                    f"{base}/_checkpoint", window_seconds))
+    totals = window_totals(spark, f"{base}/state", "product_id BIGINT", window_seconds)
+    ranked = top_n(totals, ["window_start"], [F.col("total").desc(), F.col("product_id").asc()], n)
+    return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "product_id", "total")

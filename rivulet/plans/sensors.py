@@ -305,3 +305,51 @@ WITH f AS (
 )
 SELECT sensor_id, min(arr) AS session_start, max(arr) + INTERVAL 5 SECOND AS session_end, count(*) AS cnt
 FROM n GROUP BY sensor_id, sid"""
+
+
+# --- the event-time count as a stream ------------------------------------------
+
+def event_count_job(stream: DataFrame, root: str, checkpoint: str, window_seconds: int = 5,
+                    delay_seconds: int = 2):
+    """Streaming writer of the exact event-time count and its late-row side
+    table (see :mod:`rivulet.streaming.eventtime`)."""
+    from rivulet.streaming.eventtime import exact_event_windows
+
+    timed = (stream.withColumn("event_time", F.timestamp_seconds("tp"))
+             .withWatermark("event_time", f"{delay_seconds} seconds"))
+    return exact_event_windows(
+        timed, root, checkpoint, event_us=F.col("tp") * F.lit(1_000_000), order=ARRIVAL_ORDER,
+        bucket=time_bucket("arr", WATERMARK_BUCKET_SECONDS), keys=["sensor_id"], value=F.lit(1),
+        window_seconds=window_seconds, delay_seconds=delay_seconds,
+        late_columns=["seq", "sensor_id", "tp"], counted=F.col("sensor_id").isNotNull())
+
+
+def _drain_event_count(spark: SparkSession, data_dir: str) -> str:
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.runner import run_available
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "sensor-event-count")
+    run_available(event_count_job(stream_table(spark, data_dir, "sensor_readings"), f"{base}/state",
+                                  f"{base}/_checkpoint"))
+    return f"{base}/state"
+
+
+def event_tumble_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the readings as a stream through :func:`event_count_job`; return
+    the window counts."""
+    from rivulet.streaming.eventtime import window_totals
+
+    root = _drain_event_count(spark, data_dir)
+    return window_totals(spark, root, "sensor_id STRING", 5).select(
+        "sensor_id", "window_start", "window_end", F.col("total").alias("cnt"))
+
+
+def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the readings as a stream through :func:`event_count_job`; return
+    its side table of late readings."""
+    from rivulet.streaming import eventtime
+
+    root = _drain_event_count(spark, data_dir)
+    return eventtime.late_rows(spark, root, "seq BIGINT, sensor_id STRING, tp BIGINT").select(
+        "seq", "sensor_id", "tp", F.timestamp_micros("window_end_us").alias("window_end"))

@@ -69,3 +69,16 @@ JOBS = [
 def test_job_equals_sql(spark, duck, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
     same(job(spark, data_dir), duck(data_dir), sql)
+
+
+STREAM_JOBS = [
+    (sensors.event_tumble_count_stream, sensors.EVENT_TUMBLE_COUNT_SQL),
+    (sensors.late_rows_stream, sensors.LATE_ROWS_SQL),
+    (clicks.event_tumble_per_user_stream, clicks.EVENT_TUMBLE_PER_USER_SQL),
+    (orders.window_top_products_stream, orders.WINDOW_TOP_PRODUCTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_JOBS, ids=[j.__name__ for j, _ in STREAM_JOBS])
+def test_stream_job_equals_sql_on_odd_tables(spark, duck, odd, job, sql):
+    same(job(spark, odd), duck(odd), sql)
