@@ -161,41 +161,91 @@ def window_top_hottest(spark: SparkSession, data_dir: str, n: int = 2,
 
 
 # --- arrival-time windows ------------------------------------------------------
-
-def arrival_tumble_avg(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
-    """Integer mean temperature per sensor per arrival-time window, truncated
-    toward zero."""
-    g = (keyed_readings(spark, data_dir).groupBy("sensor_id", F.window("arr", size).alias("w"))
+# Each works on a batch or a streaming DataFrame of readings; the ``*_stream``
+# wrapper below adds the watermark a stream needs to close its windows.
+
+def tumble_avg_of(readings: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Integer mean temperature per sensor per arrival-time window,
+    truncated toward zero; null when every temperature is null."""
+    g = (readings.where(F.col("sensor_id").isNotNull())
+         .groupBy("sensor_id", F.window("arr", size).alias("w"))
          .agg(F.sum("temp").alias("_s"), F.count("temp").alias("_n")))
     avg = F.when(F.col("_n") > 0, F.expr("_s div _n")).cast("int")
     return g.select("sensor_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), avg.alias("avg_temp"))
 
 
-def arrival_tumble_max(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
-    g = (keyed_readings(spark, data_dir).groupBy("sensor_id", F.window("arr", size).alias("w"))
+def tumble_max_of(readings: DataFrame, size: str = "5 seconds") -> DataFrame:
+    g = (readings.where(F.col("sensor_id").isNotNull())
+         .groupBy("sensor_id", F.window("arr", size).alias("w"))
          .agg(F.max("temp").alias("max_temp")))
     return g.select("sensor_id", F.col("w.start").alias("window_start"), "max_temp")
 
 
-def arrival_slide_count(spark: SparkSession, data_dir: str, size: str = "8 seconds",
-                        slide: str = "2 seconds") -> DataFrame:
-    g = (keyed_readings(spark, data_dir).groupBy("sensor_id", F.window("arr", size, slide).alias("w"))
+def slide_count_of(readings: DataFrame, size: str = "8 seconds", slide: str = "2 seconds") -> DataFrame:
+    g = (readings.where(F.col("sensor_id").isNotNull())
+         .groupBy("sensor_id", F.window("arr", size, slide).alias("w"))
          .agg(F.count(F.lit(1)).alias("cnt")))
     return g.select("sensor_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "cnt")
 
 
-def arrival_hop_count(spark: SparkSession, data_dir: str, slide: str = "2 seconds",
-                      size: str = "4 seconds") -> DataFrame:
+def hop_count_of(readings: DataFrame, slide: str = "2 seconds", size: str = "4 seconds") -> DataFrame:
     """Hopping windows given as (slide, size), as the SQL ``HOP`` function
     takes them; Spark's ``window`` takes (size, slide)."""
-    g = (keyed_readings(spark, data_dir).groupBy("sensor_id", F.window("arr", size, slide).alias("w"))
+    g = (readings.where(F.col("sensor_id").isNotNull())
+         .groupBy("sensor_id", F.window("arr", size, slide).alias("w"))
          .agg(F.count(F.lit(1)).alias("cnt")))
     return g.select("sensor_id", F.col("w.start").alias("window_start"), "cnt")
 
 
+def session_count_of_stream(readings: DataFrame, gap: str = "5 seconds") -> DataFrame:
+    """Arrival-time sessions on a stream with Spark's session windows (the
+    batch form :func:`arrival_session_count` is bucket-parallel instead)."""
+    g = (readings.where(F.col("sensor_id").isNotNull())
+         .groupBy("sensor_id", F.session_window("arr", gap).alias("w"))
+         .agg(F.count(F.lit(1)).alias("cnt")))
+    return g.select("sensor_id", F.col("w.start").alias("session_start"),
+                    F.col("w.end").alias("session_end"), "cnt")
+
+
+ARRIVAL_WINDOWS = {
+    "tumble_avg": tumble_avg_of,
+    "tumble_max": tumble_max_of,
+    "slide_count": slide_count_of,
+    "hop_count": hop_count_of,
+    "session_count": session_count_of_stream,
+}
+
+
+def arrival_windows_stream(stream: DataFrame, kind: str, delay: str = "0 seconds") -> DataFrame:
+    """A streaming arrival-time window aggregate, emitted in append mode once
+    the watermark (largest arrival time minus ``delay``) passes a window's
+    end. Arrival time never runs backwards, so no reading is late."""
+    return ARRIVAL_WINDOWS[kind](stream.withWatermark("arr", delay))
+
+
+def arrival_tumble_avg(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
+    return tumble_avg_of(readings(spark, data_dir), size)
+
+
+def arrival_tumble_max(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
+    return tumble_max_of(readings(spark, data_dir), size)
+
+
+def arrival_slide_count(spark: SparkSession, data_dir: str, size: str = "8 seconds",
+                        slide: str = "2 seconds") -> DataFrame:
+    return slide_count_of(readings(spark, data_dir), size, slide)
+
+
+def arrival_hop_count(spark: SparkSession, data_dir: str, slide: str = "2 seconds",
+                      size: str = "4 seconds") -> DataFrame:
+    return hop_count_of(readings(spark, data_dir), slide, size)
+
+
 def arrival_session_count(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
+    """Arrival-time sessions per sensor, built bucket-parallel so the hot
+    sensor spreads over many tasks."""
     out = sessions(keyed_readings(spark, data_dir), ["sensor_id"], "arr", gap_seconds,
                    {"cnt": F.lit(1).cast("bigint")})
     return out.select("sensor_id", "session_start", "session_end", "cnt")
