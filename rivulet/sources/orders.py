@@ -11,37 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.timefmt import parse_strict_time
-
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-
-
-def _integral(piece, sql_type: str):
-    return F.when(piece.rlike(_SIGNED_DIGITS), piece.try_cast(sql_type))
+from rivulet.sources.lines import ORDER_LINE, parse_delimited_lines
 
 
 def parse_order_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``is_order`` and the typed ``user, product_id, amount, order_ts``."""
-    parts = F.split(F.col(line), ",", -1)
-    n = F.size(parts)
-
-    def piece(i: int):
-        return F.when(n >= i + 1, F.get(parts, i))
-
-    out = (lines
-           .withColumn("_user", piece(0))
-           .withColumn("_pid", _integral(piece(1), "bigint"))
-           .withColumn("_amt", _integral(piece(2), "int"))
-           .withColumn("_ots", parse_strict_time(piece(3))))
-    ok = (F.col(line).isNotNull() & (n >= 4) & F.col("_pid").isNotNull()
-          & F.col("_amt").isNotNull() & F.col("_ots").isNotNull())
-    out = out.withColumn("is_order", F.coalesce(ok, F.lit(False)))
-    return (out
-            .withColumn("user", F.when(F.col("is_order"), F.col("_user")))
-            .withColumn("product_id", F.when(F.col("is_order"), F.col("_pid")))
-            .withColumn("amount", F.when(F.col("is_order"), F.col("_amt")))
-            .withColumn("order_ts", F.when(F.col("is_order"), F.col("_ots")))
-            .drop("_user", "_pid", "_amt", "_ots"))
+    return parse_delimited_lines(lines, ORDER_LINE, line=line, flag="is_order")
 
 
 def orders_of(parsed: DataFrame) -> DataFrame:
