@@ -51,6 +51,15 @@ def read_csv_folder(spark: SparkSession, path: str, schema: str | StructType,
     return df
 
 
+def stream_csv_folder(spark: SparkSession, path: str, schema: str | StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """New CSV files arriving in ``path`` as an unbounded stream of rows."""
+    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.csv(path)
+
+
 def write_csv_folder(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
@@ -79,3 +88,9 @@ def declare_table(spark: SparkSession, name: str, schema: str, path: str, fmt: s
 def insert_into(df: DataFrame, table: str) -> None:
     """Append ``df`` to a declared table, matching columns by position."""
     df.write.insertInto(table, overwrite=False)
+
+
+def stream_into_table(stream: DataFrame, table: str, checkpoint: str):
+    """A writer that appends a stream to a catalog table, exactly once per
+    micro-batch (the table's file sink commit log)."""
+    return stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).toTable(table)
