@@ -16,6 +16,7 @@ from rivulet.operators.scan import Running, running_aggregates, time_bucket
 from rivulet.operators.topn import top_n
 from rivulet.operators.watermark import flag_late
 from rivulet.operators.windows import sessions, tumble_start
+from rivulet.session import spread_thin_input
 from rivulet.sources.clicks import clicks_of, decode_click_messages
 from rivulet.tables import read_table
 
@@ -27,7 +28,7 @@ WATERMARK_BUCKET_SECONDS = 5
 
 def decoded_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All messages with ``is_click`` and the decoded fields."""
-    return decode_click_messages(read_table(spark, data_dir, "click_msgs"))
+    return decode_click_messages(spread_thin_input(read_table(spark, data_dir, "click_msgs")))
 
 
 def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
