@@ -277,3 +277,13 @@ def event_tumble_per_user_stream(spark: SparkSession, data_dir: str) -> DataFram
                                    f"{base}/_checkpoint"))
     return window_totals(spark, f"{base}/state", "user STRING", 60).select(
         "user", "window_start", "window_end", F.col("total").alias("cnt"))
+
+
+def counts_retract_changelog_stream(messages: DataFrame) -> DataFrame:
+    """Stream form of :func:`counts_retract_changelog` over raw messages."""
+    from rivulet.streaming.stateful import count_changelog
+
+    clicks = clicks_of(decode_click_messages(messages), "msg_offset", "msg_time")
+    out = count_changelog(clicks.where(F.col("user").isNotNull()), "user", "url", ("msg_time", "msg_offset"),
+                          "msg_offset")
+    return out.select("msg_offset", "is_add", "user", "cnt")

@@ -179,3 +179,38 @@ def top_n_changelog(stream: DataFrame, key: str = "subject", value: str = "score
     keyed = stream.where(stream[key].isNotNull()).select(key, value, *[c for c in order if c not in (key, value)])
     return keyed.groupBy(key).applyInPandasWithState(fn, TOP_OUTPUT_SCHEMA.format(key=key), TOP_STATE_SCHEMA,
                                                     "append", GroupStateTimeout.NoTimeout)
+
+
+COUNT_STATE_SCHEMA = "rows long, cnt long"
+
+
+def count_changelog(stream: DataFrame, key: str, value: str, order: tuple[str, ...], position: str,
+                    out: str = "cnt") -> DataFrame:
+    """Retracting changelog of the running count of non-null ``value`` per
+    ``key``: a key's first row adds its count; a later row whose count differs
+    withdraws the old count and adds the new one. ``position`` names the row
+    that caused each change. State per key: a row counter and the count."""
+    ship_package(stream.sparkSession)
+    order = list(order)
+    schema = f"{position} long, is_add boolean, {key} string, {out} long"
+
+    def fn(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable")
+        rows, cnt = state.get if state.exists else (0, 0)
+        result = []
+        for pos, v in zip(pdf[position].tolist(), pdf[value].tolist()):
+            before = cnt
+            cnt += 0 if v is None or (isinstance(v, float) and np.isnan(v)) else 1
+            rows += 1
+            if rows == 1:
+                result.append((pos, True, k[0], cnt))
+            elif cnt != before:
+                result.append((pos, False, k[0], before))
+                result.append((pos, True, k[0], cnt))
+        state.update((rows, cnt))
+        yield pd.DataFrame(result, columns=[position, "is_add", key, out])
+
+    keyed = stream.where(stream[key].isNotNull()).select(key, value, *[c for c in {*order, position}
+                                                                      if c not in (key, value)])
+    return keyed.groupBy(key).applyInPandasWithState(fn, schema, COUNT_STATE_SCHEMA, "append",
+                                                    GroupStateTimeout.NoTimeout)
