@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.accumulators import MEAN, TOP_N_SCORES
 from rivulet.functions.pairs import pair_rows, parsed_pairs, register_score_pairs, sheet_is_bad
+from rivulet.operators.scan import Running, range_bucket, running_aggregates
 from rivulet.operators.topn import top_n
 from rivulet.tables import read_table
 
@@ -124,25 +125,44 @@ BAD_SHEETS_SQL = "WITH " + _PIECES_SQL + """
 SELECT id, scores FROM score_sheets WHERE id IN (SELECT id FROM bad)"""
 
 
-def top2_retract_changelog(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Stream the score rows through the running top-``n`` changelog operator
-    (:func:`rivulet.streaming.stateful.top_n_changelog`) until the input is
-    drained; return the changelog ``subject, change_no, is_add, rank, score``.
+# A total order on score rows standing in for their arrival order: the table
+# has no arrival column. Rows equal in all three are equal rows.
+SCORE_ROW_ORDER = ("student_id", "name", "score")
+STUDENT_BUCKET = 1 << 14
 
-    Adds minus withdrawals per subject leave exactly the final top ``n``.
+
+def top2_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changelog of each subject's running top two scores, rows taken in
+    ``SCORE_ROW_ORDER``: whenever a row changes the score at a rank, the old
+    score is withdrawn (``is_add`` false) and the new one added. Columns:
+    ``subject, student_id, is_add, rank, score`` (``student_id`` of the row
+    that caused the change).
+
+    Native and bucket-parallel: with ``r1(j)`` the largest score before row
+    ``j``, the running second-largest (repeats counted) after row ``i`` is
+    ``max(min(s_j, r1(j)))`` over ``j <= i``, so both ranks are prefix maxima
+    (:func:`rivulet.operators.scan.running_aggregates`), and a subject's rows
+    never meet in one task.
     """
-    from rivulet.session import fresh_dir
-    from rivulet.streaming.runner import run_available
-    from rivulet.streaming.stateful import top_n_changelog
-    from rivulet.streaming.sinks import write_batch
-    from rivulet.tables import stream_table
-
-    base = fresh_dir(spark, "score-changelog")
-    changes = top_n_changelog(stream_table(spark, data_dir, "exam_scores"), n=n)
-    run_available(changes.writeStream.option("checkpointLocation", f"{base}/_checkpoint")
-                  .foreachBatch(lambda b, i: write_batch(b, f"{base}/out", i)))
-    return (spark.read.schema("subject STRING, change_no BIGINT, is_add BOOLEAN, rank INT, score DOUBLE")
-            .parquet(f"{base}/out"))
+    order = list(SCORE_ROW_ORDER)
+    bucket = range_bucket("student_id", STUDENT_BUCKET)
+    s = exam_scores(spark, data_dir).where(F.col("score").isNotNull() & F.col("subject").isNotNull())
+    r = running_aggregates(s, ["subject"], order, bucket, [Running("top1", "max", "score")], previous=True)
+    r = r.withColumn("_m", F.when(F.col("top1_prev").isNotNull(), F.least("score", "top1_prev")))
+    r = running_aggregates(r, ["subject"], order, bucket, [Running("top2", "max", "_m")], previous=True)
+
+    def changes(rank: int, cur: str, prev: str):
+        changed = ~F.col(cur).eqNullSafe(F.col(prev))
+        withdraw = F.struct(F.lit(False).alias("is_add"), F.lit(rank).alias("rank"), F.col(prev).alias("score"))
+        add = F.struct(F.lit(True).alias("is_add"), F.lit(rank).alias("rank"), F.col(cur).alias("score"))
+        return (F.when(changed & F.col(prev).isNotNull(), F.array(withdraw, add))
+                .when(changed, F.array(add)).otherwise(F.array().cast("array<struct<is_add:boolean,rank:int,score:double>>")))
+
+    both = F.concat(changes(1, "top1", "top1_prev"), changes(2, "top2", "top2_prev"))
+    # withdrawals of a row come before its additions
+    ordered = F.array_sort(both, lambda a, b: F.when(a["is_add"] == b["is_add"], a["rank"] - b["rank"])
+                           .when(a["is_add"], F.lit(1)).otherwise(F.lit(-1)))
+    return r.select("subject", "student_id", F.inline(ordered))
 
 
 def _land_sheets(spark: SparkSession, data_dir: str, left: bool) -> DataFrame:

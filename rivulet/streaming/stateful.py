@@ -137,48 +137,46 @@ def keyed_sequence(stream: DataFrame, kind: str, key: str = "sensor_id", order:
                                                     GroupStateTimeout.NoTimeout)
 
 
-TOP_STATE_SCHEMA = "top string, changes long"
-TOP_OUTPUT_SCHEMA = "{key} string, change_no long, is_add boolean, rank int, score double"
+TOP_STATE_SCHEMA = "top string"
+TOP_OUTPUT_SCHEMA = "{key} string, {position} long, is_add boolean, rank int, {value} double"
 
 
 def top_n_changelog(stream: DataFrame, key: str = "subject", value: str = "score",
-                    order: tuple[str, ...] = ("student_id",), n: int = 2) -> DataFrame:
+                    order: tuple[str, ...] = ("student_id", "name", "score"), position: str = "student_id",
+                    n: int = 2) -> DataFrame:
     """Running top-``n`` values per key as a retracting changelog.
 
     Rows of a key are applied one at a time in ``order`` within each batch
-    (batches in arrival order). Whenever a row changes the ranked list, the
-    entries whose rank changed are withdrawn (``is_add`` false) and the new
-    entries added, all tagged with the key's running ``change_no``. Null
-    values are skipped; repeats count, so equal values can fill both ranks.
-    State per key: the ``n`` best values and the change counter.
+    (batches in arrival order). Whenever a row changes the value at a rank,
+    the old value is withdrawn (``is_add`` false) and the new one added,
+    withdrawals first; ``position`` names the row that caused the change.
+    Null values are skipped; repeats count, so equal values can fill both
+    ranks. State per key: the ``n`` best values.
     """
     ship_package(stream.sparkSession)
     order = list(order)
 
     def fn(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable")
-        top_json, changes = state.get if state.exists else ("[]", 0)
-        top = json.loads(top_json)
+        top = json.loads(state.get[0]) if state.exists else []
         out = []
-        for v in pdf[value].dropna().tolist():
-            if len(top) == n and v <= top[-1]:
+        for pos, v in zip(pdf[position].tolist(), pdf[value].tolist()):
+            if v is None or (isinstance(v, float) and np.isnan(v)):
                 continue
             new = sorted(top + [float(v)], reverse=True)[:n]
-            changes += 1
-            for r, (old_v, new_v) in enumerate(zip(top + [None] * (n - len(top)), new), start=1):
-                if old_v != new_v:
-                    if old_v is not None:
-                        out.append((k[0], changes, False, r, old_v))
-            for r, (old_v, new_v) in enumerate(zip(top + [None] * (n - len(top)), new), start=1):
-                if old_v != new_v:
-                    out.append((k[0], changes, True, r, new_v))
+            old = top + [None] * (n - len(top))
+            ranks = [r for r, (a, b) in enumerate(zip(old, new), start=1) if a != b]
+            out += [(k[0], pos, False, r, old[r - 1]) for r in ranks if old[r - 1] is not None]
+            out += [(k[0], pos, True, r, new[r - 1]) for r in ranks]
             top = new
-        state.update((json.dumps(top), changes))
-        yield pd.DataFrame(out, columns=[key, "change_no", "is_add", "rank", value])
-
-    keyed = stream.where(stream[key].isNotNull()).select(key, value, *[c for c in order if c not in (key, value)])
-    return keyed.groupBy(key).applyInPandasWithState(fn, TOP_OUTPUT_SCHEMA.format(key=key), TOP_STATE_SCHEMA,
-                                                    "append", GroupStateTimeout.NoTimeout)
+        state.update((json.dumps(top),))
+        yield pd.DataFrame(out, columns=[key, position, "is_add", "rank", value])
+
+    cols = [key, value] + [c for c in dict.fromkeys([*order, position]) if c not in (key, value)]
+    keyed = stream.where(stream[key].isNotNull()).select(*cols)
+    return keyed.groupBy(key).applyInPandasWithState(
+        fn, TOP_OUTPUT_SCHEMA.format(key=key, position=position, value=value), TOP_STATE_SCHEMA,
+        "append", GroupStateTimeout.NoTimeout)
 
 
 COUNT_STATE_SCHEMA = "rows long, cnt long"

@@ -69,8 +69,10 @@ def test_keyed_sequence_equals_batch(spark, small, kind):
     assert got == want
 
 
-def test_top_n_changelog_law(spark, small):
+def test_top_n_changelog_stream_equals_native_batch(spark, small):
     t = pq.read_table(f"{small}/exam_scores.parquet")
+    t = t.take(pc.sort_indices(t, sort_keys=[("student_id", "ascending"), ("name", "ascending"),
+                                             ("score", "ascending")]))
     base = tempfile.mkdtemp(prefix="rivulet-stream-")
     src = os.path.join(base, "src")
     os.makedirs(src)
@@ -78,10 +80,13 @@ def test_top_n_changelog_law(spark, small):
     stream = spark.readStream.schema(SCHEMAS["exam_scores"]).option("maxFilesPerTrigger", 1).parquet(src)
     out = os.path.join(base, "out")
     _collect(spark, top_n_changelog(stream), os.path.join(base, "ckpt"), out)
+    got = spark.read.parquet(out).drop("batch_id")
+    batch = scores.top2_retract_changelog(spark, small)
+    assert bag(got.collect()) == bag(batch.collect())
+    # law: adds minus withdrawals leave exactly the final top two per subject
     live = collections.Counter()
-    for r in spark.read.parquet(out).collect():
+    for r in batch.collect():
         live[(r.subject, r.rank, r.score)] += 1 if r.is_add else -1
-    final = {k for k, v in live.items() if v}
     assert all(v in (0, 1) for v in live.values())
     want = {(r.subject, r.rank, r.score) for r in scores.top2_per_subject(spark, small).collect()}
-    assert final == want
+    assert {k for k, v in live.items() if v} == want
