@@ -287,3 +287,19 @@ def counts_retract_changelog_stream(messages: DataFrame) -> DataFrame:
     out = count_changelog(clicks.where(F.col("user").isNotNull()), "user", "url", ("msg_time", "msg_offset"),
                           "msg_offset")
     return out.select("msg_offset", "is_add", "user", "cnt")
+
+
+def counts_retract_changelog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the stored topic through :func:`counts_retract_changelog_stream`;
+    return the changelog."""
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.runner import run_available
+    from rivulet.streaming.sinks import write_batch
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "click-changelog")
+    changes = counts_retract_changelog_stream(stream_table(spark, data_dir, "click_msgs"))
+    run_available(changes.writeStream.option("checkpointLocation", f"{base}/_checkpoint")
+                  .foreachBatch(lambda b, i: write_batch(b, f"{base}/out", i)))
+    return (spark.read.schema("msg_offset BIGINT, is_add BOOLEAN, user STRING, cnt BIGINT, batch_id BIGINT")
+            .parquet(f"{base}/out").drop("batch_id"))
