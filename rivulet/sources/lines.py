@@ -30,34 +30,38 @@ PRODUCT_LINE = [("product_id", "bigint"), ("name", "string")]
 ORDER_LINE = [("user", "string"), ("product_id", "bigint"), ("amount", "int"), ("order_ts", "timestamp")]
 
 
-def _convert(piece: Column, kind: str) -> tuple[Column, Column]:
-    """(value, ok) for one piece."""
+def _convert(piece: Column, kind: str) -> Column:
     if kind == "string":
-        return piece, piece.isNotNull()
+        return piece
     if kind in ("bigint", "int"):
-        value = F.when(piece.rlike(_SIGNED_DIGITS), piece.try_cast(kind))
-        return value, value.isNotNull()
+        return F.when(piece.rlike(_SIGNED_DIGITS), piece.try_cast(kind))
     if kind == "timestamp":
-        value = parse_strict_time(piece)
-        return value, value.isNotNull()
+        return parse_strict_time(piece)
     raise ValueError(f"unsupported field kind {kind!r}")
 
 
 def parse_delimited_lines(lines: DataFrame, fields: list[tuple[str, str]], line: str = "line",
                           flag: str = "is_parsed") -> DataFrame:
     """Add ``flag`` and one typed column per field (null where the line does
-    not parse)."""
-    parts = F.split(F.col(line), ",", -1)
-    n = F.size(parts)
-    out = lines
-    ok = F.col(line).isNotNull() & (n >= len(fields))
-    tmp = []
-    for i, (name, kind) in enumerate(fields):
-        value, good = _convert(F.when(n >= i + 1, F.get(parts, i)), kind)
-        out = out.withColumn(f"_{name}", value)
-        tmp.append(name)
-        ok = ok & good
-    out = out.withColumn(flag, F.coalesce(ok, F.lit(False)))
-    for name in tmp:
-        out = out.withColumn(name, F.when(F.col(flag), F.col(f"_{name}"))).drop(f"_{name}")
-    return out
+    not parse).
+
+    The line is split once and every piece converted once: the steps are
+    bound to lambda variables of one-element ``transform`` calls and the
+    result is expanded with ``inline``, so neither the validity check nor a
+    filter on ``flag`` repeats the conversions.
+    """
+    names = [n for n, _ in fields]
+
+    def convert(parts: Column) -> Column:
+        return F.struct(F.size(parts).alias("_n"),
+                        *[_convert(F.get(parts, i), kind).alias(name) for i, (name, kind) in enumerate(fields)])
+
+    def check(v: Column) -> Column:
+        ok = v["_n"] >= len(fields)
+        for name in names:
+            ok = ok & v[name].isNotNull()
+        ok = F.coalesce(ok, F.lit(False))
+        return F.struct(ok.alias(flag), *[F.when(ok, v[name]).alias(name) for name in names])
+
+    one = F.transform(F.transform(F.array(F.split(F.col(line), ",", -1)), convert), check)
+    return lines.select("*", F.inline(one))
