@@ -132,3 +132,42 @@ def row_numbers(df: DataFrame, keys: list[str], order: list[str | Column], bucke
     """Append the 1-based position of each row within its key in ``order``,
     computed bucket-parallel like :func:`running_aggregates`."""
     return running_aggregates(df, keys, order, bucket, [Running(out, "rows")])
+
+
+_WIDTHS: dict[tuple, float] = {}
+
+
+def bucket_seconds_for(df: DataFrame, keys: list[str], ts: str, target_rows: int = 1_000_000,
+                       probe_seconds: int = 60, min_seconds: float = 0.001, max_seconds: float = 3600,
+                       cache_key: str | None = None) -> float:
+    """A time-bucket width that keeps the densest key's buckets near
+    ``target_rows`` rows.
+
+    One aggregate (partially combined on every task, a few columns read)
+    finds the most rows any key has in one ``probe_seconds`` slice; the width
+    is scaled so that slice would hold ``target_rows``. Small inputs get wide
+    buckets (few, cheap prefix rows), large inputs narrow ones (bounded sort
+    per task). Results never depend on the width, only parallelism does.
+    """
+    densest = (df.groupBy(*keys, time_bucket(ts, probe_seconds).alias("_p"))
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n")).first()[0])
+    if not densest:
+        return max_seconds
+    width = probe_seconds * target_rows / densest
+    return float(max(min_seconds, min(max_seconds, width)))
+
+
+def range_width_for(df: DataFrame, keys: list[str], value: str, target_rows: int = 1_000_000,
+                    probe_width: int = 1 << 16, max_width: int = 1 << 40, cache_key: str | None = None) -> int:
+    """The same for range buckets of an integer order column (a sequence)."""
+    memo = (cache_key, tuple(keys), value, target_rows, probe_width) if cache_key else None
+    if memo in _WIDTHS:
+        return int(_WIDTHS[memo])
+    densest = (df.groupBy(*keys, range_bucket(value, probe_width).alias("_p"))
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n")).first()[0])
+    width = max_width if not densest else max(1, min(max_width, int(probe_width * target_rows / densest)))
+    if memo:
+        _WIDTHS[memo] = width
+    return width

@@ -12,20 +12,29 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import parse_strict_time, parse_time_or_epoch
 from rivulet.operators.changelog import retract_changelog
-from rivulet.operators.scan import Running, running_aggregates, time_bucket
+from rivulet.operators.scan import Running, bucket_seconds_for, running_aggregates, time_bucket
 from rivulet.operators.topn import top_n
 from rivulet.operators.watermark import flag_late
 from rivulet.operators.windows import sessions, tumble_start
 from rivulet.session import spread_thin_input
 from rivulet.sources.clicks import clicks_of, decode_click_messages
-from rivulet.tables import read_table
+from rivulet.tables import read_table, table_path
 
-# Width of the arrival-time buckets that keep per-user and global scans
-# parallel; one bucket's rows are sorted in one task.
-ARRIVAL_BUCKET_SECONDS = 60
+# Rows a per-user (or global) bucket of a scan should hold at most; widths
+# are derived from the data (see ``bucket_seconds_for``).
+BUCKET_TARGET_ROWS = 1_000_000
+# Bucket width of the global watermark scan inside one streaming micro-batch.
 WATERMARK_BUCKET_SECONDS = 5
 
 
+def _arrival_width(spark: SparkSession, data_dir: str) -> float:
+    """Bucket width from the densest arrival-time slice of the raw topic
+    (one column read, no decoding); it bounds every user's density."""
+    raw = read_table(spark, data_dir, "click_msgs").select("msg_time")
+    return bucket_seconds_for(raw, [], "msg_time", BUCKET_TARGET_ROWS,
+                              cache_key=table_path(data_dir, "click_msgs"))
+
+
 def decoded_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All messages with ``is_click`` and the decoded fields."""
     return decode_click_messages(spread_thin_input(read_table(spark, data_dir, "click_msgs")))
@@ -82,9 +91,9 @@ def event_tumble_per_user(spark: SparkSession, data_dir: str, window_seconds: in
     after the watermark passed their window (replayed in arrival order)."""
     clicks = clicks_of(decoded_clicks(spark, data_dir), "msg_offset", "msg_time")
     clicks = clicks.withColumn("eTime", parse_time_or_epoch("cTime"))
+    width = _arrival_width(spark, data_dir)
     flagged = flag_late(clicks, F.unix_micros("eTime"), ["msg_time", "msg_offset"],
-                        time_bucket("msg_time", WATERMARK_BUCKET_SECONDS),
-                        window_seconds, delay_seconds)
+                        time_bucket("msg_time", width), window_seconds, delay_seconds)
     kept = flagged.where(~F.col("late") & F.col("user").isNotNull())
     start = tumble_start("eTime", window_seconds)
     return (kept.groupBy("user", start.alias("window_start"))
@@ -99,7 +108,8 @@ def sessions_per_user(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
     clicks = clicks_of(decoded_clicks(spark, data_dir))
     timed = (clicks.withColumn("eTime", parse_strict_time("cTime"))
              .where(F.col("user").isNotNull() & F.col("eTime").isNotNull()))
-    out = sessions(timed, ["user"], "eTime", gap_minutes * 60, {"clicks": F.lit(1).cast("bigint")})
+    out = sessions(timed, ["user"], "eTime", gap_minutes * 60, {"clicks": F.lit(1).cast("bigint")},
+                   bucket_seconds=_arrival_width(spark, data_dir))
     return out.select("user", "session_start", "session_end", "clicks")
 
 
@@ -122,7 +132,7 @@ def counts_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = clicks.where(F.col("user").isNotNull())
     running = running_aggregates(
         clicks, ["user"], ["msg_time", "msg_offset"],
-        time_bucket("msg_time", ARRIVAL_BUCKET_SECONDS),
+        time_bucket("msg_time", _arrival_width(spark, data_dir)),
         [Running("cnt", "count", "url"), Running("_rn", "rows")], previous=True)
     out = retract_changelog(running, "_rn", "cnt", "cnt_prev")
     return out.select("msg_offset", "is_add", "user", "cnt")

@@ -14,16 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import band_join
-from rivulet.operators.scan import Running, range_bucket, running_aggregates
+from rivulet.operators.scan import Running, range_bucket, range_width_for, running_aggregates
 from rivulet.operators.topn import top_n
 from rivulet.operators.watermark import flag_late
 from rivulet.sources.orders import orders_of, parse_order_lines
-from rivulet.tables import read_table
+from rivulet.tables import read_table, table_path
 
-# Rows of the delivery sequence per bucket of the per-user running scan.
+# Rows a per-user (or global) sequence-range bucket should hold at most;
+# range widths are derived from the data (see ``range_width_for``).
+BUCKET_TARGET_ROWS = 1_000_000
+# Sequence-range width of the global watermark scan inside one micro-batch.
 SEQ_BUCKET_ROWS = 1 << 18
 
 
+def _seq_width(spark: SparkSession, data_dir: str) -> int:
+    """Sequence-range width from the densest range of the raw feed (one
+    column read, no parsing); it bounds every user's density."""
+    raw = read_table(spark, data_dir, "order_feed").select("seq")
+    return range_width_for(raw, [], "seq", BUCKET_TARGET_ROWS, cache_key=table_path(data_dir, "order_feed"))
+
+
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_order_lines(read_table(spark, data_dir, "order_feed"))
 
@@ -59,8 +69,9 @@ def product_join_ttl(spark: SparkSession, data_dir: str, ttl_seconds: int = 5) -
 
 def running_amount_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its user's running maximum and 64-bit running total."""
-    r = running_aggregates(line_parse(spark, data_dir).where(F.col("user").isNotNull()),
-                           ["user"], ["seq"], range_bucket("seq", SEQ_BUCKET_ROWS),
+    orders = line_parse(spark, data_dir).where(F.col("user").isNotNull())
+    width = _seq_width(spark, data_dir)
+    r = running_aggregates(orders, ["user"], ["seq"], range_bucket("seq", width),
                            [Running("max_amount", "max", "amount"), Running("total_amount", "sum", "amount")])
     return r.select("seq", "user", "amount", "max_amount", F.col("total_amount").cast("bigint"))
 
@@ -70,7 +81,8 @@ def window_top_products(spark: SparkSession, data_dir: str, n: int = 2, window_s
     """Per event-time window of orders, the ``n`` products with the largest
     total amount, after dropping orders that arrive behind the watermark."""
     orders = line_parse(spark, data_dir)
-    flagged = flag_late(orders, F.unix_micros("order_ts"), ["seq"], range_bucket("seq", SEQ_BUCKET_ROWS),
+    width = _seq_width(spark, data_dir)
+    flagged = flag_late(orders, F.unix_micros("order_ts"), ["seq"], range_bucket("seq", width),
                         window_seconds, delay_seconds)
     totals = (flagged.where(~F.col("late"))
               .groupBy("window_end_us", "product_id")

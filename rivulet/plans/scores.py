@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.accumulators import MEAN, TOP_N_SCORES
 from rivulet.functions.pairs import pair_rows, parsed_pairs, register_score_pairs, sheet_is_bad
-from rivulet.operators.scan import Running, range_bucket, running_aggregates
+from rivulet.operators.scan import Running, range_bucket, range_width_for, running_aggregates
 from rivulet.operators.topn import top_n
-from rivulet.tables import read_table
+from rivulet.tables import read_table, table_path
 
 
 def exam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ SELECT id, scores FROM score_sheets WHERE id IN (SELECT id FROM bad)"""
 # A total order on score rows standing in for their arrival order: the table
 # has no arrival column. Rows equal in all three are equal rows.
 SCORE_ROW_ORDER = ("student_id", "name", "score")
-STUDENT_BUCKET = 1 << 14
+BUCKET_TARGET_ROWS = 1_000_000
 
 
 def top2_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +145,9 @@ def top2_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     never meet in one task.
     """
     order = list(SCORE_ROW_ORDER)
-    bucket = range_bucket("student_id", STUDENT_BUCKET)
     s = exam_scores(spark, data_dir).where(F.col("score").isNotNull() & F.col("subject").isNotNull())
+    bucket = range_bucket("student_id", range_width_for(s.select("student_id"), [], "student_id", BUCKET_TARGET_ROWS,
+                                                        cache_key=table_path(data_dir, "exam_scores")))
     r = running_aggregates(s, ["subject"], order, bucket, [Running("top1", "max", "score")], previous=True)
     r = r.withColumn("_m", F.when(F.col("top1_prev").isNotNull(), F.least("score", "top1_prev")))
     r = running_aggregates(r, ["subject"], order, bucket, [Running("top2", "max", "_m")], previous=True)
@@ -156,7 +157,8 @@ def top2_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
         withdraw = F.struct(F.lit(False).alias("is_add"), F.lit(rank).alias("rank"), F.col(prev).alias("score"))
         add = F.struct(F.lit(True).alias("is_add"), F.lit(rank).alias("rank"), F.col(cur).alias("score"))
         return (F.when(changed & F.col(prev).isNotNull(), F.array(withdraw, add))
-                .when(changed, F.array(add)).otherwise(F.array().cast("array<struct<is_add:boolean,rank:int,score:double>>")))
+                .when(changed, F.array(add))
+                .otherwise(F.array().cast("array<struct<is_add:boolean,rank:int,score:double>>")))
 
     both = F.concat(changes(1, "top1", "top1_prev"), changes(2, "top2", "top2_prev"))
     # withdrawals of a row come before its additions

@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.changelog import retract_changelog
-from rivulet.operators.scan import Running, row_numbers, running_aggregates, time_bucket
+from rivulet.operators.scan import Running, bucket_seconds_for, row_numbers, running_aggregates, time_bucket
 from rivulet.operators.topn import top_n
 from rivulet.operators.watermark import flag_late
 from rivulet.operators.windows import sessions, tumble_start
-from rivulet.tables import read_table
+from rivulet.tables import read_table, table_path
 
 ARRIVAL_ORDER = ["arr", "seq"]
-# Width of arrival-time buckets for per-sensor scans and for the global
-# watermark scan. Smaller buckets mean more, smaller sort tasks.
-SENSOR_BUCKET_SECONDS = 60
+# Rows a per-sensor (or global) arrival-time bucket should hold at most; the
+# bucket width is derived from the data (see ``bucket_seconds_for``).
+BUCKET_TARGET_ROWS = 1_000_000
+# Bucket width of the global watermark scan in the streaming job, where each
+# micro-batch is small.
 WATERMARK_BUCKET_SECONDS = 5
 
 
@@ -37,28 +39,39 @@ def keyed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir).where(F.col("sensor_id").isNotNull())
 
 
-def _bucket():
-    return time_bucket("arr", SENSOR_BUCKET_SECONDS)
+def _width(spark: SparkSession, data_dir: str) -> float:
+    # Sized from the densest arrival-time slice over all sensors: reads one
+    # column, and bounds every single sensor's density from above.
+    path = table_path(data_dir, "sensor_readings")
+    return bucket_seconds_for(readings(spark, data_dir).select("arr"), [], "arr", BUCKET_TARGET_ROWS,
+                              cache_key=path)
+
+
+def _bucket(spark: SparkSession, data_dir: str):
+    return time_bucket("arr", _width(spark, data_dir))
 
 
 # --- running (OVER) aggregates in arrival order -------------------------------
 
 def running_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its sensor's running maximum temperature."""
-    r = running_aggregates(keyed_readings(spark, data_dir), ["sensor_id"], ARRIVAL_ORDER, _bucket(),
+    k = keyed_readings(spark, data_dir)
+    r = running_aggregates(k, ["sensor_id"], ARRIVAL_ORDER, _bucket(spark, data_dir),
                            [Running("max_temp", "max", "temp")])
     return r.select("seq", "sensor_id", "temp", "max_temp")
 
 
 def running_max_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its sensor's running maximum and 64-bit running sum."""
-    r = running_aggregates(keyed_readings(spark, data_dir), ["sensor_id"], ARRIVAL_ORDER, _bucket(),
+    k = keyed_readings(spark, data_dir)
+    r = running_aggregates(k, ["sensor_id"], ARRIVAL_ORDER, _bucket(spark, data_dir),
                            [Running("max_temp", "max", "temp"), Running("sum_temp", "sum", "temp")])
     return r.select("seq", "sensor_id", "temp", "max_temp", F.col("sum_temp").cast("bigint"))
 
 
 def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return row_numbers(keyed_readings(spark, data_dir), ["sensor_id"], ARRIVAL_ORDER, _bucket())
+    k = keyed_readings(spark, data_dir)
+    return row_numbers(k, ["sensor_id"], ARRIVAL_ORDER, _bucket(spark, data_dir))
 
 
 def rows_preceding_max(spark: SparkSession, data_dir: str, preceding: int = 2) -> DataFrame:
@@ -84,9 +97,9 @@ def rows_preceding_max(spark: SparkSession, data_dir: str, preceding: int = 2) -
 def max_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog of each sensor's running maximum: a raise withdraws the old
     maximum and adds the new one."""
-    r = running_aggregates(keyed_readings(spark, data_dir), ["sensor_id"], ARRIVAL_ORDER, _bucket(),
-                           [Running("max_temp", "max", "temp"), Running("_rn", "rows")],
-                           previous=True)
+    k = keyed_readings(spark, data_dir)
+    r = running_aggregates(k, ["sensor_id"], ARRIVAL_ORDER, _bucket(spark, data_dir),
+                           [Running("max_temp", "max", "temp"), Running("_rn", "rows")], previous=True)
     out = retract_changelog(r, "_rn", "max_temp", "max_temp_prev")
     return out.select("seq", "is_add", "sensor_id", "max_temp")
 
@@ -124,8 +137,8 @@ def count_slide(spark: SparkSession, data_dir: str, size: int = 8, every: int =
 
 def _flagged(spark: SparkSession, data_dir: str, window_seconds: int, delay_seconds: int) -> DataFrame:
     r = readings(spark, data_dir)
-    return flag_late(r, F.col("tp") * F.lit(1_000_000), ARRIVAL_ORDER,
-                     time_bucket("arr", WATERMARK_BUCKET_SECONDS), window_seconds, delay_seconds)
+    return flag_late(r, F.col("tp") * F.lit(1_000_000), ARRIVAL_ORDER, _bucket(spark, data_dir),
+                     window_seconds, delay_seconds)
 
 
 def event_tumble_count(spark: SparkSession, data_dir: str, window_seconds: int = 5,
@@ -246,8 +259,9 @@ def arrival_hop_count(spark: SparkSession, data_dir: str, slide: str = "2 second
 def arrival_session_count(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
     """Arrival-time sessions per sensor, built bucket-parallel so the hot
     sensor spreads over many tasks."""
-    out = sessions(keyed_readings(spark, data_dir), ["sensor_id"], "arr", gap_seconds,
-                   {"cnt": F.lit(1).cast("bigint")})
+    k = keyed_readings(spark, data_dir)
+    out = sessions(k, ["sensor_id"], "arr", gap_seconds, {"cnt": F.lit(1).cast("bigint")},
+                   bucket_seconds=_width(spark, data_dir))
     return out.select("sensor_id", "session_start", "session_end", "cnt")
 
 

@@ -132,7 +132,8 @@ def keyed_sequence(stream: DataFrame, kind: str, key: str = "sensor_id", order:
         state.update(new_state)
         yield out
 
-    keyed = stream.where(stream[key].isNotNull()).select(key, "seq", "temp", *[c for c in order if c not in (key, "seq", "temp")])
+    extra = [c for c in order if c not in (key, "seq", "temp")]
+    keyed = stream.where(stream[key].isNotNull()).select(key, "seq", "temp", *extra)
     return keyed.groupBy(key).applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append",
                                                     GroupStateTimeout.NoTimeout)
 

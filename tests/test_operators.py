@@ -101,3 +101,15 @@ def test_pairs_rules(spark):
     assert got == sorted([(0, "Chinese", 90), (0, "Math", 74), (0, "English", 100), (4, "Math", 1), (4, "Math", 2),
                           (9, "", 5)])
     assert sorted(r.id for r in rows if r.subject is None) == [1, 2, 3]
+
+
+def test_bucket_width_follows_density(spark):
+    from rivulet.operators.scan import bucket_seconds_for, range_width_for
+
+    # 6000 rows of one key inside one minute, and a sparse second key
+    dense = [("hot", T0 + dt.timedelta(milliseconds=10 * i), i) for i in range(6000)]
+    sparse = [("cold", T0 + dt.timedelta(minutes=i), i) for i in range(10)]
+    df = spark.createDataFrame(dense + sparse, "k string, ts timestamp, seq long")
+    assert bucket_seconds_for(df, ["k"], "ts", target_rows=600) == 6.0
+    assert bucket_seconds_for(df, ["k"], "ts", target_rows=10**9) == 3600.0
+    assert range_width_for(df, ["k"], "seq", target_rows=600, probe_width=6000) == 600
