@@ -40,3 +40,56 @@ def product_join_ttl_stream(order_lines: DataFrame, products: DataFrame, ttl_sec
     cond = ((F.col("o.product_id") == F.col("p.product_id"))
             & (F.col("p.arr") > F.col("o.arr") - bound) & (F.col("p.arr") < F.col("o.arr") + bound))
     return orders.join(prods, cond).select(*_join_columns())
+
+
+def _drain_to_folder(df: DataFrame, out: str, checkpoint: str):
+    from rivulet.streaming.runner import for_each_batch, run_available
+    from rivulet.streaming.sinks import write_batch
+
+    run_available(for_each_batch(df, lambda b, i: write_batch(b, out, i), checkpoint))
+
+
+def _quarantine_bad_lines(order_lines: DataFrame, root: str, checkpoint: str) -> None:
+    from rivulet.sources.orders import bad_lines_of
+
+    _drain_to_folder(bad_lines_of(parse_order_lines(order_lines)), root, checkpoint)
+
+
+JOIN_SCHEMA = ("order_seq BIGINT, user STRING, product_id BIGINT, amount INT, order_ts TIMESTAMP, "
+               "product_seq BIGINT, name STRING")
+
+
+def clicks_of_user_drain(spark, data_dir: str, who: str = "zeta_crawler") -> DataFrame:
+    """Run :func:`clicks_of_user_stream` over the stored topic in append mode
+    into a sink folder until drained; return the sink read back."""
+    from rivulet.session import fresh_dir
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "clicks-of-user")
+    _drain_to_folder(clicks_of_user_stream(stream_table(spark, data_dir, "click_msgs"), who),
+                     f"{base}/out", f"{base}/_checkpoint")
+    return spark.read.schema("user STRING, url STRING, cTime STRING, batch_id BIGINT") \
+        .parquet(f"{base}/out").drop("batch_id")
+
+
+def product_join_drain(spark, data_dir: str, ttl_seconds: int = 0) -> DataFrame:
+    """Join the stored order and product feeds as two streams (time-bounded
+    when ``ttl_seconds`` > 0), landing bad order lines in a quarantine; return
+    the joined rows."""
+    from rivulet.session import fresh_dir
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "order-product-join")
+    lines = stream_table(spark, data_dir, "order_feed")
+    products = stream_table(spark, data_dir, "product_feed")
+    joined = (product_join_ttl_stream(lines, products, ttl_seconds) if ttl_seconds > 0
+              else product_join_stream(lines, products))
+    _drain_to_folder(joined, f"{base}/out", f"{base}/_checkpoint")
+    _quarantine_bad_lines(stream_table(spark, data_dir, "order_feed"), f"{base}/quarantine",
+                          f"{base}/_checkpoint_quarantine")
+    return spark.read.schema(JOIN_SCHEMA + ", batch_id BIGINT").parquet(f"{base}/out").drop("batch_id")
+
+
+def product_join_ttl_drain(spark, data_dir: str, ttl_seconds: int = 5) -> DataFrame:
+    """:func:`product_join_drain` with the 5-second arrival bound."""
+    return product_join_drain(spark, data_dir, ttl_seconds)

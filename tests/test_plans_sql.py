@@ -82,3 +82,12 @@ STREAM_JOBS = [
 @pytest.mark.parametrize("job,sql", STREAM_JOBS, ids=[j.__name__ for j, _ in STREAM_JOBS])
 def test_stream_job_equals_sql_on_odd_tables(spark, duck, odd, job, sql):
     same(job(spark, odd), duck(odd), sql)
+
+
+def test_stream_drains_equal_sql(spark, duck, small):
+    from rivulet.streaming import joins
+
+    con = duck(small)
+    same(joins.clicks_of_user_drain(spark, small), con, clicks.CLICKS_OF_USER_SQL)
+    same(joins.product_join_drain(spark, small), con, orders.PRODUCT_JOIN_SQL)
+    same(joins.product_join_ttl_drain(spark, small), con, orders.PRODUCT_JOIN_TTL_SQL)
