@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.functions.text import concat_columns, register_sql_functions, substring_range
 from rivulet.tables import read_table
