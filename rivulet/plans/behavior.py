@@ -41,22 +41,18 @@ def event_tumble_counts(spark: SparkSession, data_dir: str, window_seconds: int
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def hot_items_sliding_topn(spark: SparkSession, data_dir: str, n: int = 3, size_minutes: int = 60,
-                           slide_minutes: int = 5) -> DataFrame:
-    """Every ``slide_minutes``, the ``n`` items with the most page views in the
-    past ``size_minutes`` of event time.
+def _pane_views(views: DataFrame, slide: int) -> DataFrame:
+    return (views.where(F.col("behavior") == "pv")
+            .groupBy(tumble_start("ts", slide).alias("pane"), "item_id")
+            .agg(F.count(F.lit(1)).alias("views")))
 
-    Views are first counted per (slide pane, item) - one aggregate per pane
-    instead of one copy of every row per window - and each pane count is then
-    added to the ``size / slide`` windows that contain the pane.
-    """
+
+def _rank_windows(panes: DataFrame, n: int, size_minutes: int, slide_minutes: int) -> DataFrame:
+    """Spread pane counts over the windows containing each pane, then rank."""
     if size_minutes % slide_minutes:
         raise ValueError("window size must be a multiple of the slide")
     panes_per_window = size_minutes // slide_minutes
     slide = slide_minutes * 60
-    views = behavior_log(spark, data_dir).where(F.col("behavior") == "pv")
-    panes = (views.groupBy(tumble_start("ts", slide).alias("pane"), "item_id")
-             .agg(F.count(F.lit(1)).alias("views")))
     spread = panes.select(
         "item_id", "views",
         F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))).alias("_k"), "pane")
@@ -69,6 +65,47 @@ def hot_items_sliding_topn(spark: SparkSession, data_dir: str, n: int = 3, size_
                          F.col("rank").cast("int"), "item_id", F.col("views").cast("bigint"))
 
 
+def hot_items_sliding_topn(spark: SparkSession, data_dir: str, n: int = 3, size_minutes: int = 60,
+                           slide_minutes: int = 5) -> DataFrame:
+    """Every ``slide_minutes``, the ``n`` items with the most page views in the
+    past ``size_minutes`` of event time.
+
+    Views are first counted per (slide pane, item) - one aggregate per pane
+    instead of one copy of every row per window - and each pane count is then
+    added to the ``size / slide`` windows that contain the pane.
+    """
+    panes = _pane_views(behavior_log(spark, data_dir), slide_minutes * 60)
+    return _rank_windows(panes, n, size_minutes, slide_minutes)
+
+
+def hot_items_pane_job(stream: DataFrame, root: str, checkpoint: str, slide_minutes: int = 5):
+    """Stream form: each micro-batch writes its page views per (pane, item)."""
+    from rivulet.streaming.partials import partial_sums_job
+
+    views = stream.where(F.col("behavior") == "pv")
+    return partial_sums_job(views, root, checkpoint,
+                            [tumble_start("ts", slide_minutes * 60).alias("pane"), F.col("item_id")],
+                            {"views": F.lit(1)})
+
+
+def hot_items_from_panes(spark: SparkSession, root: str, n: int = 3, size_minutes: int = 60,
+                         slide_minutes: int = 5) -> DataFrame:
+    from rivulet.streaming.partials import merged_sums
+
+    panes = merged_sums(spark, root, "pane TIMESTAMP, item_id BIGINT", ["views"])
+    return _rank_windows(panes, n, size_minutes, slide_minutes)
+
+
+def event_tumble_counts_job(stream: DataFrame, root: str, checkpoint: str, window_seconds: int = 60):
+    """Stream form of :func:`event_tumble_counts`: partial counts per batch."""
+    from rivulet.streaming.partials import partial_sums_job
+
+    rows = stream.where(F.col("behavior").isNotNull())
+    return partial_sums_job(rows, root, checkpoint,
+                            [tumble_start("ts", window_seconds).alias("window_start"), F.col("behavior")],
+                            {"cnt": F.lit(1)})
+
+
 def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 10) -> DataFrame:
     """Event-time sessions per user with their action and buy counts."""
     b = behavior_log(spark, data_dir)

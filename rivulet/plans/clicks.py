@@ -113,16 +113,41 @@ def sessions_per_user(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
     return out.select("user", "session_start", "session_end", "clicks")
 
 
+def _timed_urls(decoded: DataFrame) -> DataFrame:
+    clicks = clicks_of(decoded)
+    return (clicks.withColumn("eTime", parse_strict_time("cTime"))
+            .where(F.col("url").isNotNull() & F.col("eTime").isNotNull()))
+
+
+def _rank_urls(counts: DataFrame, n: int) -> DataFrame:
+    ranked = top_n(counts, ["window_start"], [F.col("cnt").desc(), F.col("url").asc()], n)
+    return ranked.select("window_start", F.col("rank").cast("int"), "url", "cnt")
+
+
 def url_topn_per_window(spark: SparkSession, data_dir: str, n: int = 3,
                         window_seconds: int = 60) -> DataFrame:
     """The ``n`` most clicked URLs of every event-time window."""
-    clicks = clicks_of(decoded_clicks(spark, data_dir))
-    timed = (clicks.withColumn("eTime", parse_strict_time("cTime"))
-             .where(F.col("url").isNotNull() & F.col("eTime").isNotNull()))
+    timed = _timed_urls(decoded_clicks(spark, data_dir))
     counts = (timed.groupBy(tumble_start("eTime", window_seconds).alias("window_start"), "url")
               .agg(F.count(F.lit(1)).alias("cnt")))
-    ranked = top_n(counts, ["window_start"], [F.col("cnt").desc(), F.col("url").asc()], n)
-    return ranked.select("window_start", F.col("rank").cast("int"), "url", "cnt")
+    return _rank_urls(counts, n)
+
+
+def url_counts_job(messages: DataFrame, root: str, checkpoint: str, window_seconds: int = 60):
+    """Stream form: each micro-batch writes its clicks per (window, url);
+    nothing is dropped as late."""
+    from rivulet.streaming.partials import partial_sums_job
+
+    timed = _timed_urls(decode_click_messages(messages))
+    return partial_sums_job(timed, root, checkpoint,
+                            [tumble_start("eTime", window_seconds).alias("window_start"), F.col("url")],
+                            {"cnt": F.lit(1)})
+
+
+def url_topn_from_counts(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    from rivulet.streaming.partials import merged_sums
+
+    return _rank_urls(merged_sums(spark, root, "window_start TIMESTAMP, url STRING", ["cnt"]), n)
 
 
 def counts_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,31 @@ def test_bid_top_rows_stream(spark, small):
     run_available(bids.top_rows_job(stream, f"{base}/state", f"{base}/ck"))
     got = bids.merged_top_rows(spark, f"{base}/state")
     assert bag(got.collect()) == bag(bids.window_top_rows(spark, small).collect())
+
+
+def _drain(spark, base, table, cuts, order, job):
+    _files(table, f"{base}/src", cuts, order)
+    stream = spark.readStream.schema(SCHEMAS[os.path.basename(table).split(".")[0]]) \
+        .option("maxFilesPerTrigger", 1).parquet(f"{base}/src")
+    run_available(job(stream, f"{base}/state", f"{base}/ck"))
+    return f"{base}/state"
+
+
+def test_partial_sum_streams(spark, small):
+    from rivulet.plans import behavior
+    from rivulet.streaming.partials import merged_sums
+
+    root = _drain(spark, tempfile.mkdtemp(prefix="rivulet-more-"), f"{small}/behavior_log.parquet",
+                  [0, 2, 3, 7, 8], None, behavior.hot_items_pane_job)
+    assert bag(behavior.hot_items_from_panes(spark, root).collect()) == \
+        bag(behavior.hot_items_sliding_topn(spark, small).collect())
+
+    root = _drain(spark, tempfile.mkdtemp(prefix="rivulet-more-"), f"{small}/behavior_log.parquet",
+                  [0, 1, 5, 6], None, behavior.event_tumble_counts_job)
+    got = merged_sums(spark, root, "window_start TIMESTAMP, behavior STRING", ["cnt"])
+    assert bag(got.collect()) == bag(behavior.event_tumble_counts(spark, small).collect())
+
+    root = _drain(spark, tempfile.mkdtemp(prefix="rivulet-more-"), f"{small}/click_msgs.parquet",
+                  [0, 3, 4, 9], None, clicks.url_counts_job)
+    assert bag(clicks.url_topn_from_counts(spark, root).collect()) == \
+        bag(clicks.url_topn_per_window(spark, small).collect())
