@@ -84,3 +84,27 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
         F.timestamp_micros(F.col("_end") + F.lit(gap)).alias("session_end"),
         *names,
     )
+
+
+def merge_sessions(parts: DataFrame, keys: list[str], gap_seconds: int, sums: list[str]) -> DataFrame:
+    """Merge sessions computed over separate parts of the input (for example
+    one per micro-batch) into the sessions of the whole input.
+
+    Each part's sessions are intervals ``[session_start, session_end - gap]``
+    of connected rows. Sorted by start, an interval opens a new session only
+    when it starts more than ``gap`` after the furthest end seen before it;
+    otherwise some row of the earlier intervals lies within ``gap`` of it.
+    The input is sessions, not rows, so it is small next to the rows.
+    """
+    gap = gap_seconds * 1_000_000
+    p = parts.select(*keys, F.unix_micros("session_start").alias("_s"),
+                     (F.unix_micros("session_end") - F.lit(gap)).alias("_l"), *sums)
+    w = Window.partitionBy(*keys).orderBy("_s", "_l")
+    reach = F.max("_l").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    p = p.withColumn("_new", F.when(reach.isNull() | (F.col("_s") - reach > gap), 1).otherwise(0))
+    p = p.withColumn("_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = p.groupBy(*keys, "_g").agg(F.min("_s").alias("_s"), F.max("_l").alias("_l"),
+                                        *[F.sum(n).alias(n) for n in sums])
+    return merged.select(*keys, F.timestamp_micros("_s").alias("session_start"),
+                         F.timestamp_micros(F.col("_l") + F.lit(gap)).alias("session_end"),
+                         *[F.col(n).cast("bigint").alias(n) for n in sums])

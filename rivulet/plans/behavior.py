@@ -152,3 +152,27 @@ WITH f AS (
 SELECT user_id, min(ts) AS session_start, max(ts) + INTERVAL 10 MINUTE AS session_end,
   count(*) AS actions, count(*) FILTER (WHERE behavior = 'buy') AS buys
 FROM n GROUP BY user_id, sid"""
+
+
+def user_sessions_job(stream: DataFrame, root: str, checkpoint: str, gap_minutes: int = 10):
+    """Stream form of :func:`user_sessions`: each micro-batch writes the
+    sessions of its own rows; :func:`user_sessions_from_parts` merges them."""
+    from rivulet.streaming.runner import for_each_batch
+    from rivulet.streaming.sinks import write_batch
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        part = sessions(batch, ["user_id"], "ts", gap_minutes * 60,
+                        {"actions": F.lit(1).cast("bigint"),
+                         "buys": F.when(F.col("behavior") == "buy", 1).otherwise(0).cast("bigint")},
+                        bucket_seconds=3600)
+        write_batch(part, f"{root}/parts", batch_id)
+
+    return for_each_batch(stream, step, checkpoint)
+
+
+def user_sessions_from_parts(spark: SparkSession, root: str, gap_minutes: int = 10) -> DataFrame:
+    from rivulet.operators.windows import merge_sessions
+
+    parts = spark.read.schema("user_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, actions BIGINT, "
+                              "buys BIGINT, batch_id BIGINT").parquet(f"{root}/parts")
+    return merge_sessions(parts, ["user_id"], gap_minutes * 60, ["actions", "buys"])

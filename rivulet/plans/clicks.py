@@ -338,3 +338,28 @@ def counts_retract_changelog_drain(spark: SparkSession, data_dir: str) -> DataFr
                   .foreachBatch(lambda b, i: write_batch(b, f"{base}/out", i)))
     return (spark.read.schema("msg_offset BIGINT, is_add BOOLEAN, user STRING, cnt BIGINT, batch_id BIGINT")
             .parquet(f"{base}/out").drop("batch_id"))
+
+
+def sessions_job(messages: DataFrame, root: str, checkpoint: str, gap_minutes: int = 30):
+    """Stream form of :func:`sessions_per_user`: each micro-batch writes the
+    sessions of its own clicks; :func:`sessions_from_parts` merges them.
+    Nothing is dropped as late."""
+    from rivulet.streaming.runner import for_each_batch
+    from rivulet.streaming.sinks import write_batch
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        timed = (clicks_of(batch).withColumn("eTime", parse_strict_time("cTime"))
+                 .where(F.col("user").isNotNull() & F.col("eTime").isNotNull()))
+        part = sessions(timed, ["user"], "eTime", gap_minutes * 60, {"clicks": F.lit(1).cast("bigint")},
+                        bucket_seconds=3600)
+        write_batch(part, f"{root}/parts", batch_id)
+
+    return for_each_batch(decode_click_messages(messages), step, checkpoint)
+
+
+def sessions_from_parts(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    from rivulet.operators.windows import merge_sessions
+
+    parts = spark.read.schema("user STRING, session_start TIMESTAMP, session_end TIMESTAMP, clicks BIGINT, "
+                              "batch_id BIGINT").parquet(f"{root}/parts")
+    return merge_sessions(parts, ["user"], gap_minutes * 60, ["clicks"])

@@ -73,3 +73,16 @@ def test_partial_sum_streams(spark, small):
                   [0, 3, 4, 9], None, clicks.url_counts_job)
     assert bag(clicks.url_topn_from_counts(spark, root).collect()) == \
         bag(clicks.url_topn_per_window(spark, small).collect())
+
+
+def test_session_streams(spark, small):
+    from rivulet.plans import behavior
+
+    root = _drain(spark, tempfile.mkdtemp(prefix="rivulet-more-"), f"{small}/click_msgs.parquet",
+                  [0, 3, 4, 8, 9], None, clicks.sessions_job)
+    assert bag(clicks.sessions_from_parts(spark, root).collect()) == \
+        bag(clicks.sessions_per_user(spark, small).collect())
+    root = _drain(spark, tempfile.mkdtemp(prefix="rivulet-more-"), f"{small}/behavior_log.parquet",
+                  [0, 1, 2, 6, 7], None, behavior.user_sessions_job)
+    assert bag(behavior.user_sessions_from_parts(spark, root).collect()) == \
+        bag(behavior.user_sessions(spark, small).collect())
