@@ -32,12 +32,20 @@ def product_join_ttl_stream(order_lines: DataFrame, products: DataFrame, ttl_sec
 
     Both arrival columns carry a watermark of ``ttl_seconds`` and the join
     condition bounds their distance, so Spark drops a row from join state once
-    no later row of the other side can match it."""
+    no later row of the other side can match it. As in the batch band join,
+    a time-band key (products copied to the neighbouring bands) is part of the
+    equi-join key, so a hot product's state spreads over many keys.
+    """
     delay = f"{ttl_seconds} seconds"
-    orders = orders_of(parse_order_lines(order_lines)).withWatermark("arr", delay).alias("o")
-    prods = products.withWatermark("arr", delay).alias("p")
+    width = ttl_seconds * 1_000_000
+    orders = (orders_of(parse_order_lines(order_lines)).withWatermark("arr", delay)
+              .withColumn("_band", F.floor(F.unix_micros("arr") / F.lit(width)).cast("bigint")).alias("o"))
+    prods = (products.withWatermark("arr", delay)
+             .withColumn("_b0", F.floor(F.unix_micros("arr") / F.lit(width)).cast("bigint"))
+             .withColumn("_band", F.explode(F.array(F.col("_b0") - 1, F.col("_b0"), F.col("_b0") + 1)))
+             .alias("p"))
     bound = F.expr(f"INTERVAL {ttl_seconds} SECONDS")
-    cond = ((F.col("o.product_id") == F.col("p.product_id"))
+    cond = ((F.col("o.product_id") == F.col("p.product_id")) & (F.col("o._band") == F.col("p._band"))
             & (F.col("p.arr") > F.col("o.arr") - bound) & (F.col("p.arr") < F.col("o.arr") + bound))
     return orders.join(prods, cond).select(*_join_columns())
 
