@@ -332,8 +332,10 @@ def counts_retract_changelog_drain(spark: SparkSession, data_dir: str) -> DataFr
     from rivulet.streaming.sinks import write_batch
     from rivulet.tables import stream_table
 
+    from rivulet.streaming.runner import stateful_session
+
     base = fresh_dir(spark, "click-changelog")
-    changes = counts_retract_changelog_stream(stream_table(spark, data_dir, "click_msgs"))
+    changes = counts_retract_changelog_stream(stream_table(stateful_session(spark), data_dir, "click_msgs"))
     run_available(changes.writeStream.option("checkpointLocation", f"{base}/_checkpoint")
                   .foreachBatch(lambda b, i: write_batch(b, f"{base}/out", i)))
     return (spark.read.schema("msg_offset BIGINT, is_add BOOLEAN, user STRING, cnt BIGINT, batch_id BIGINT")

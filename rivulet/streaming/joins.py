@@ -87,9 +87,12 @@ def product_join_drain(spark, data_dir: str, ttl_seconds: int = 0) -> DataFrame:
     from rivulet.session import fresh_dir
     from rivulet.tables import stream_table
 
+    from rivulet.streaming.runner import stateful_session
+
     base = fresh_dir(spark, "order-product-join")
-    lines = stream_table(spark, data_dir, "order_feed")
-    products = stream_table(spark, data_dir, "product_feed")
+    child = stateful_session(spark)
+    lines = stream_table(child, data_dir, "order_feed")
+    products = stream_table(child, data_dir, "product_feed")
     joined = (product_join_ttl_stream(lines, products, ttl_seconds) if ttl_seconds > 0
               else product_join_stream(lines, products))
     _drain_to_folder(joined, f"{base}/out", f"{base}/_checkpoint")

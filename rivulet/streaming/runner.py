@@ -11,10 +11,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+def stateful_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A child session for starting stateful streaming queries.
+
+    A stateful query (aggregation, stream-stream join, per-key state) fixes
+    its number of state partitions when it first starts, from
+    ``spark.sql.shuffle.partitions``; adaptive execution cannot coalesce them
+    later, and each one carries its own state files and commits. The child
+    session shares the application but sets that number to ``partitions``
+    (default: the cluster's task slots), leaving the caller's session as it is.
+    The number is recorded in the checkpoint, so restarts keep it.
+    """
+    child = spark.newSession()
+    n = partitions or spark.sparkContext.defaultParallelism
+    child.conf.set("spark.sql.shuffle.partitions", str(n))
+    return child
+
+
 def run_available(writer: DataStreamWriter, timeout_seconds: float = 600) -> StreamingQuery:
     """Start ``writer`` with an ``availableNow`` trigger and wait for it."""
     q = writer.trigger(availableNow=True).start()
