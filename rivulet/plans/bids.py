@@ -63,10 +63,10 @@ def merged_top_rows(spark: SparkSession, root: str, n: int = 2, window_minutes:
 def window_top_rows_stream(spark: SparkSession, data_dir: str, n: int = 2, window_minutes: int = 10) -> DataFrame:
     """Drain the bids as a stream through :func:`top_rows_job`; return the merged ranking."""
     from rivulet.session import fresh_dir
-    from rivulet.streaming.runner import run_available
+    from rivulet.streaming.runner import run_available, stream_session
     from rivulet.tables import stream_table
 
     base = fresh_dir(spark, "bid-top")
-    run_available(top_rows_job(stream_table(spark, data_dir, "bids"), f"{base}/state", f"{base}/_checkpoint",
-                               n, window_minutes))
+    bids = stream_table(stream_session(spark), data_dir, "bids")
+    run_available(top_rows_job(bids, f"{base}/state", f"{base}/_checkpoint", n, window_minutes))
     return merged_top_rows(spark, f"{base}/state", n, window_minutes)

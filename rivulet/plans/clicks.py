@@ -304,11 +304,11 @@ def event_tumble_per_user_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Drain the stored topic through :func:`event_tumble_job`; return the counts."""
     from rivulet.session import fresh_dir
     from rivulet.streaming.eventtime import window_totals
-    from rivulet.streaming.runner import run_available
+    from rivulet.streaming.runner import run_available, stream_session
     from rivulet.tables import stream_table
 
     base = fresh_dir(spark, "click-event-tumble")
-    run_available(event_tumble_job(stream_table(spark, data_dir, "click_msgs"), f"{base}/state",
+    run_available(event_tumble_job(stream_table(stream_session(spark), data_dir, "click_msgs"), f"{base}/state",
                                    f"{base}/_checkpoint"))
     return window_totals(spark, f"{base}/state", "user STRING", 60).select(
         "user", "window_start", "window_end", F.col("total").alias("cnt"))
@@ -332,10 +332,10 @@ def counts_retract_changelog_drain(spark: SparkSession, data_dir: str) -> DataFr
     from rivulet.streaming.sinks import write_batch
     from rivulet.tables import stream_table
 
-    from rivulet.streaming.runner import stateful_session
+    from rivulet.streaming.runner import stream_session
 
     base = fresh_dir(spark, "click-changelog")
-    changes = counts_retract_changelog_stream(stream_table(stateful_session(spark), data_dir, "click_msgs"))
+    changes = counts_retract_changelog_stream(stream_table(stream_session(spark), data_dir, "click_msgs"))
     run_available(changes.writeStream.option("checkpointLocation", f"{base}/_checkpoint")
                   .foreachBatch(lambda b, i: write_batch(b, f"{base}/out", i)))
     return (spark.read.schema("msg_offset BIGINT, is_add BOOLEAN, user STRING, cnt BIGINT, batch_id BIGINT")

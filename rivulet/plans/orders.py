@@ -158,12 +158,12 @@ def line_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     idempotent per micro-batch and resumable from the checkpoint. Returns the
     orders table read back."""
     from rivulet.session import fresh_dir
-    from rivulet.streaming.runner import for_each_batch, run_available
+    from rivulet.streaming.runner import for_each_batch, run_available, stream_session
     from rivulet.streaming.sinks import write_split
     from rivulet.tables import stream_table
 
     base = fresh_dir(spark, "order-lines")
-    parsed = parse_order_lines(stream_table(spark, data_dir, "order_feed"))
+    parsed = parse_order_lines(stream_table(stream_session(spark), data_dir, "order_feed"))
     cols = ["seq", "arr", "user", "product_id", "amount", "order_ts"]
     run_available(for_each_batch(
         parsed, lambda b, i: write_split(b, i, "is_order", cols, f"{base}/orders", ["seq", "line"],
@@ -198,11 +198,11 @@ def window_top_products_stream(spark: SparkSession, data_dir: str, n: int = 2,
     products of every window by their total."""
     from rivulet.session import fresh_dir
     from rivulet.streaming.eventtime import window_totals
-    from rivulet.streaming.runner import run_available
+    from rivulet.streaming.runner import run_available, stream_session
     from rivulet.tables import stream_table
 
     base = fresh_dir(spark, "order-window-top")
-    run_available(window_totals_job(stream_table(spark, data_dir, "order_feed"), f"{base}/state",
+    run_available(window_totals_job(stream_table(stream_session(spark), data_dir, "order_feed"), f"{base}/state",
                                     f"{base}/_checkpoint", window_seconds))
     totals = window_totals(spark, f"{base}/state", "product_id BIGINT", window_seconds)
     ranked = top_n(totals, ["window_start"], [F.col("total").desc(), F.col("product_id").asc()], n)

@@ -390,11 +390,11 @@ def event_count_job(stream: DataFrame, root: str, checkpoint: str, window_second
 
 def _drain_event_count(spark: SparkSession, data_dir: str) -> str:
     from rivulet.session import fresh_dir
-    from rivulet.streaming.runner import run_available
+    from rivulet.streaming.runner import run_available, stream_session
     from rivulet.tables import stream_table
 
     base = fresh_dir(spark, "sensor-event-count")
-    run_available(event_count_job(stream_table(spark, data_dir, "sensor_readings"), f"{base}/state",
+    run_available(event_count_job(stream_table(stream_session(spark), data_dir, "sensor_readings"), f"{base}/state",
                                   f"{base}/_checkpoint"))
     return f"{base}/state"
 

@@ -71,10 +71,11 @@ def clicks_of_user_drain(spark, data_dir: str, who: str = "zeta_crawler") -> Dat
     """Run :func:`clicks_of_user_stream` over the stored topic in append mode
     into a sink folder until drained; return the sink read back."""
     from rivulet.session import fresh_dir
+    from rivulet.streaming.runner import stream_session
     from rivulet.tables import stream_table
 
     base = fresh_dir(spark, "clicks-of-user")
-    _drain_to_folder(clicks_of_user_stream(stream_table(spark, data_dir, "click_msgs"), who),
+    _drain_to_folder(clicks_of_user_stream(stream_table(stream_session(spark), data_dir, "click_msgs"), who),
                      f"{base}/out", f"{base}/_checkpoint")
     return spark.read.schema("user STRING, url STRING, cTime STRING, batch_id BIGINT") \
         .parquet(f"{base}/out").drop("batch_id")
@@ -87,16 +88,16 @@ def product_join_drain(spark, data_dir: str, ttl_seconds: int = 0) -> DataFrame:
     from rivulet.session import fresh_dir
     from rivulet.tables import stream_table
 
-    from rivulet.streaming.runner import stateful_session
+    from rivulet.streaming.runner import stream_session
 
     base = fresh_dir(spark, "order-product-join")
-    child = stateful_session(spark)
+    child = stream_session(spark)
     lines = stream_table(child, data_dir, "order_feed")
     products = stream_table(child, data_dir, "product_feed")
     joined = (product_join_ttl_stream(lines, products, ttl_seconds) if ttl_seconds > 0
               else product_join_stream(lines, products))
     _drain_to_folder(joined, f"{base}/out", f"{base}/_checkpoint")
-    _quarantine_bad_lines(stream_table(spark, data_dir, "order_feed"), f"{base}/quarantine",
+    _quarantine_bad_lines(stream_table(stream_session(spark), data_dir, "order_feed"), f"{base}/quarantine",
                           f"{base}/_checkpoint_quarantine")
     return spark.read.schema(JOIN_SCHEMA + ", batch_id BIGINT").parquet(f"{base}/out").drop("batch_id")
 

@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def stateful_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
-    """A child session for starting stateful streaming queries.
-
-    A stateful query (aggregation, stream-stream join, per-key state) fixes
-    its number of state partitions when it first starts, from
-    ``spark.sql.shuffle.partitions``; adaptive execution cannot coalesce them
-    later, and each one carries its own state files and commits. The child
-    session shares the application but sets that number to ``partitions``
-    (default: the cluster's task slots), leaving the caller's session as it is.
-    The number is recorded in the checkpoint, so restarts keep it.
+def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A child session for starting streaming queries.
+
+    Streaming plans do not use adaptive execution: every shuffle of a
+    micro-batch (also inside ``foreachBatch``) has exactly
+    ``spark.sql.shuffle.partitions`` tasks, and a stateful query (aggregation,
+    stream-stream join, per-key state) fixes that many state partitions when
+    it first starts, each with its own state files and commits. The child
+    session shares the application but sets the number to ``partitions``
+    (default: the cluster's task slots), leaving the caller's session as it
+    is. The number of state partitions is recorded in the checkpoint, so
+    restarts keep it.
     """
     child = spark.newSession()
     n = partitions or spark.sparkContext.defaultParallelism
