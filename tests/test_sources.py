@@ -56,3 +56,13 @@ def test_csv_folder_stream(spark):
     run_available(stream.writeStream.option("checkpointLocation", os.path.join(base, "ck"))
                   .foreachBatch(lambda b, i: b.write.mode("append").parquet(out)))
     assert bag(spark.read.parquet(out).collect()) == bag([(100, "Lee, Ann", 10), (101, "Bo", 20)])
+
+
+def test_stream_session_leaves_caller_settings(spark):
+    from rivulet.streaming.runner import stream_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    child = stream_session(spark, partitions=3)
+    assert child.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert child.sparkContext is spark.sparkContext
