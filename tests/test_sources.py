@@ -66,3 +66,22 @@ def test_stream_session_leaves_caller_settings(spark):
     assert child.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert child.sparkContext is spark.sparkContext
+
+
+def test_stream_into_declared_table(spark):
+    from rivulet.sources.files import stream_into_table
+
+    base = tempfile.mkdtemp(prefix="rivulet-files-")
+    src = os.path.join(base, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.csv"), "w") as f:
+        f.write('100,"Lee, Ann",10\n101,,20\n')
+    name = "emp_stream_" + os.path.basename(base).replace("-", "_")
+    spark.sql(f"CREATE TABLE {name} (emp_id BIGINT, name STRING, dept_id INT) USING parquet "
+              f"LOCATION '{base}/table'")
+    stream = stream_csv_folder(spark, src, "emp_id BIGINT, name STRING, dept_id INT")
+    q = stream_into_table(stream, name, os.path.join(base, "ck"))
+    q.processAllAvailable()
+    q.stop()
+    assert bag(spark.table(name).collect()) == bag([(100, "Lee, Ann", 10), (101, None, 20)])
+    spark.sql(f"DROP TABLE {name}")
