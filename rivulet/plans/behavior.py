@@ -176,3 +176,24 @@ def user_sessions_from_parts(spark: SparkSession, root: str, gap_minutes: int =
     parts = spark.read.schema("user_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, actions BIGINT, "
                               "buys BIGINT, batch_id BIGINT").parquet(f"{root}/parts")
     return merge_sessions(parts, ["user_id"], gap_minutes * 60, ["actions", "buys"])
+
+
+def _drain(spark: SparkSession, data_dir: str, name: str, job) -> str:
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.runner import run_available, stream_session
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, name)
+    run_available(job(stream_table(stream_session(spark), data_dir, "behavior_log"), f"{base}/state",
+                      f"{base}/_checkpoint"))
+    return f"{base}/state"
+
+
+def user_sessions_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the behavior log through :func:`user_sessions_job`; return the merged sessions."""
+    return user_sessions_from_parts(spark, _drain(spark, data_dir, "behavior-sessions", user_sessions_job))
+
+
+def hot_items_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the behavior log through :func:`hot_items_pane_job`; rank the windows."""
+    return hot_items_from_panes(spark, _drain(spark, data_dir, "behavior-hot-items", hot_items_pane_job))

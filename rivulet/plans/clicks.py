@@ -365,3 +365,15 @@ def sessions_from_parts(spark: SparkSession, root: str, gap_minutes: int = 30) -
     parts = spark.read.schema("user STRING, session_start TIMESTAMP, session_end TIMESTAMP, clicks BIGINT, "
                               "batch_id BIGINT").parquet(f"{root}/parts")
     return merge_sessions(parts, ["user"], gap_minutes * 60, ["clicks"])
+
+
+def sessions_per_user_drain(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Drain the stored topic through :func:`sessions_job`; return the merged sessions."""
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.runner import run_available, stream_session
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "click-sessions")
+    run_available(sessions_job(stream_table(stream_session(spark), data_dir, "click_msgs"), f"{base}/state",
+                               f"{base}/_checkpoint", gap_minutes))
+    return sessions_from_parts(spark, f"{base}/state", gap_minutes)
