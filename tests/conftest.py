@@ -16,7 +16,11 @@ TABLES = ["sensor_readings", "click_msgs", "order_feed", "product_feed", "bids",
 def spark():
     from rivulet.session import build_session
 
-    s = build_session("local[4]", "rivulet-tests", {"spark.sql.shuffle.partitions": "8"})
+    scratch = tempfile.mkdtemp(prefix="rivulet-tests-home-")
+    s = build_session("local[4]", "rivulet-tests", {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+    })
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-tests-"))
     s.sparkContext.setLogLevel("ERROR")
