@@ -64,13 +64,15 @@ def exact_event_windows(stream: DataFrame, root: str, checkpoint: str, *, event_
             flagged = flag_late(rows, event_us, order, F.col("_b"), window_seconds, delay_seconds,
                                 seen_max_us=seen)
             flagged.persist(StorageLevel.MEMORY_AND_DISK)
-            kept = flagged.where(~F.col("late") & F.col("_counted"))
-            write_batch(kept.groupBy(*keys, "window_end_us").agg(F.sum("_value").cast("bigint").alias("total")),
-                        f"{root}/partials", batch_id)
-            write_batch(flagged.where(F.col("late") & F.col("_counted")).select(*late_columns, "window_end_us"),
-                        f"{root}/late", batch_id)
-            new_seen = flagged.agg(F.max(event_us).alias("m")).first()["m"]
-            flagged.unpersist()
+            try:
+                kept = flagged.where(~F.col("late") & F.col("_counted"))
+                totals = kept.groupBy(*keys, "window_end_us").agg(F.sum("_value").cast("bigint").alias("total"))
+                write_batch(totals, f"{root}/partials", batch_id)
+                late = flagged.where(F.col("late") & F.col("_counted")).select(*late_columns, "window_end_us")
+                write_batch(late, f"{root}/late", batch_id)
+                new_seen = flagged.agg(F.max(event_us).alias("m")).first()["m"]
+            finally:
+                flagged.unpersist()
             if seen is not None and (new_seen is None or seen > new_seen):
                 new_seen = seen
             write_batch(spark.createDataFrame([(new_seen,)], "seen_us BIGINT"), f"{root}/_seen", batch_id)
