@@ -112,7 +112,7 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 10) ->
     out = sessions(b, ["user_id"], "ts", gap_minutes * 60,
                    {"actions": F.lit(1).cast("bigint"),
                     "buys": F.when(F.col("behavior") == "buy", 1).otherwise(0).cast("bigint")},
-                   bucket_seconds=bucket_seconds_for(b.select("ts"), [], "ts",
+                   bucket_seconds=bucket_seconds_for(b.select("user_id", "ts"), ["user_id"], "ts",
                                                     cache_key=table_path(data_dir, "behavior_log")))
     return out.select("user_id", "session_start", "session_end", "actions", "buys")
 

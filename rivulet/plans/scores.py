@@ -146,8 +146,9 @@ def top2_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     order = list(SCORE_ROW_ORDER)
     s = exam_scores(spark, data_dir).where(F.col("score").isNotNull() & F.col("subject").isNotNull())
-    bucket = range_bucket("student_id", range_width_for(s.select("student_id"), [], "student_id", BUCKET_TARGET_ROWS,
-                                                        cache_key=table_path(data_dir, "exam_scores")))
+    width = range_width_for(s.select("subject", "student_id"), ["subject"], "student_id", BUCKET_TARGET_ROWS,
+                            cache_key=table_path(data_dir, "exam_scores"))
+    bucket = range_bucket("student_id", width)
     r = running_aggregates(s, ["subject"], order, bucket, [Running("top1", "max", "score")], previous=True)
     r = r.withColumn("_m", F.when(F.col("top1_prev").isNotNull(), F.least("score", "top1_prev")))
     r = running_aggregates(r, ["subject"], order, bucket, [Running("top2", "max", "_m")], previous=True)

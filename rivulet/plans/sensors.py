@@ -39,16 +39,17 @@ def keyed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir).where(F.col("sensor_id").isNotNull())
 
 
-def _width(spark: SparkSession, data_dir: str) -> float:
-    # Sized from the densest arrival-time slice over all sensors: reads one
-    # column, and bounds every single sensor's density from above.
+def _width(spark: SparkSession, data_dir: str, per_sensor: bool = True) -> float:
+    # Sized from the densest arrival-time slice of a single sensor (two
+    # columns read) for per-sensor scans, or of all rows for the global scan.
     path = table_path(data_dir, "sensor_readings")
-    return bucket_seconds_for(readings(spark, data_dir).select("arr"), [], "arr", BUCKET_TARGET_ROWS,
-                              cache_key=path)
+    keys = ["sensor_id"] if per_sensor else []
+    return bucket_seconds_for(readings(spark, data_dir).select("sensor_id", "arr"), keys, "arr",
+                              BUCKET_TARGET_ROWS, cache_key=path)
 
 
-def _bucket(spark: SparkSession, data_dir: str):
-    return time_bucket("arr", _width(spark, data_dir))
+def _bucket(spark: SparkSession, data_dir: str, per_sensor: bool = True):
+    return time_bucket("arr", _width(spark, data_dir, per_sensor))
 
 
 # --- running (OVER) aggregates in arrival order -------------------------------
@@ -137,7 +138,8 @@ def count_slide(spark: SparkSession, data_dir: str, size: int = 8, every: int =
 
 def _flagged(spark: SparkSession, data_dir: str, window_seconds: int, delay_seconds: int) -> DataFrame:
     r = readings(spark, data_dir)
-    return flag_late(r, F.col("tp") * F.lit(1_000_000), ARRIVAL_ORDER, _bucket(spark, data_dir),
+    bucket = _bucket(spark, data_dir, per_sensor=False)
+    return flag_late(r, F.col("tp") * F.lit(1_000_000), ARRIVAL_ORDER, bucket,
                      window_seconds, delay_seconds)
 
 
