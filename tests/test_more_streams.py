@@ -86,3 +86,29 @@ def test_session_streams(spark, small):
                   [0, 1, 2, 6, 7], None, behavior.user_sessions_job)
     assert bag(behavior.user_sessions_from_parts(spark, root).collect()) == \
         bag(behavior.user_sessions(spark, small).collect())
+
+
+def test_click_changelog_stream_restart(spark, small):
+    t = pq.read_table(f"{small}/click_msgs.parquet")
+    t = t.take(pc.sort_indices(t, sort_keys=[("msg_time", "ascending"), ("msg_offset", "ascending")]))
+    base = tempfile.mkdtemp(prefix="rivulet-more-")
+    src = f"{base}/src"
+    os.makedirs(src)
+    cuts = [0, t.num_rows // 4, t.num_rows // 2, t.num_rows]
+    out = f"{base}/out"
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["click_msgs"]).option("maxFilesPerTrigger", 1).parquet(src)
+        run_available(clicks.counts_retract_changelog_stream(stream).writeStream
+                      .option("checkpointLocation", f"{base}/ck")
+                      .foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch_id={i}")))
+
+    for i, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
+        p = os.path.join(src, f"part-{i:03d}.parquet")
+        pq.write_table(t.slice(lo, hi - lo), p)
+        os.utime(p, (time.time() - 100 + i,) * 2)
+        if i == 1:
+            run()
+    run()
+    got = spark.read.parquet(out).drop("batch_id")
+    assert bag(got.collect()) == bag(clicks.counts_retract_changelog(spark, small).collect())
