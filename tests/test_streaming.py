@@ -90,3 +90,22 @@ def test_top_n_changelog_stream_equals_native_batch(spark, small):
     assert all(v in (0, 1) for v in live.values())
     want = {(r.subject, r.rank, r.score) for r in scores.top2_per_subject(spark, small).collect()}
     assert {k for k, v in live.items() if v} == want
+
+
+def test_top_n_changelog_stream_restart(spark, small):
+    t = pq.read_table(f"{small}/exam_scores.parquet")
+    t = t.take(pc.sort_indices(t, sort_keys=[("student_id", "ascending"), ("name", "ascending"),
+                                             ("score", "ascending")]))
+    base = tempfile.mkdtemp(prefix="rivulet-stream-")
+    src = os.path.join(base, "src")
+    os.makedirs(src)
+    half = t.num_rows // 2
+    _write_chunks(t.slice(0, half), src, 2)
+    out = os.path.join(base, "out")
+    for first in (None, 2):
+        if first is not None:
+            _write_chunks(t.slice(half), src, 2, first=first)
+        stream = spark.readStream.schema(SCHEMAS["exam_scores"]).option("maxFilesPerTrigger", 1).parquet(src)
+        _collect(spark, top_n_changelog(stream), os.path.join(base, "ckpt"), out)
+    got = spark.read.parquet(out).drop("batch_id")
+    assert bag(got.collect()) == bag(scores.top2_retract_changelog(spark, small).collect())
