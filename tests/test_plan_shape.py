@@ -50,3 +50,14 @@ def test_scans_prune_columns_and_push_filters(spark, small):
     scan = next(l for l in plan.splitlines() if "FileScan parquet" in l)
     assert "ReadSchema: struct<seq:bigint,sensor_id:string,temp:int,arr:timestamp>" in scan
     assert "IsNotNull(sensor_id)" in scan
+
+
+def test_expiring_join_splits_keys_by_time_band(spark, small):
+    plan = _plan(orders.product_join_ttl(spark, small))
+    join = next(line for line in plan.splitlines() if "Join" in line and "product_id" in line)
+    assert "_band" in join, plan
+
+
+def test_top_n_is_a_window_group_limit(spark, small):
+    plan = _plan(bids.window_top_rows(spark, small))
+    assert "WindowGroupLimit" in plan, plan
