@@ -80,7 +80,7 @@ class _Table:
     """A hash table from 64-bit numbers to their positions, read by numpy."""
 
     def __init__(self, keys: np.ndarray):
-        self.bits = max(4, int(4 * len(keys)).bit_length())
+        self.bits = max(4, int(2 * len(keys)).bit_length())
         self.keys = np.full(1 << self.bits, np.iinfo(np.uint64).max, np.uint64)
         self.at = np.full(1 << self.bits, -1, np.int32)
         left, slot = np.arange(len(keys)), self._slot(keys)
@@ -219,12 +219,10 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Da
                 codes = contexts(data)
                 keep = np.ones(len(codes), bool)
                 keep[(starts[1:, None] - np.arange(1, ORDER + 1)).ravel()] = False
-                for i in range(0, len(codes), 4 * _AT_ONCE):
-                    part = slice(i, i + 4 * _AT_ONCE)
+                for i in range(0, len(codes), _AT_ONCE):
+                    part = slice(i, i + _AT_ONCE)
                     grams.append(np.unique(codes[part][keep[part]], return_counts=True))
-                if sum(len(k) for k, _ in grams) > 4 * _AT_ONCE:
-                    grams[:] = [_merge(grams)]
-                if len(words) + sum(len(k) for k, _ in grams) > 8 * _AT_ONCE:
+                if len(words) + sum(len(k) for k, _ in grams) > 2 * _AT_ONCE:
                     yield from out()
         yield from out()
 
@@ -273,7 +271,7 @@ def score_texts(docs: DataFrame, words: DataFrame, trie: Trie, id_col: str = "do
             for text in texts:
                 tokens = text.split()
                 found = [often.get(t, t) for t in tokens]
-                missing = [t for t in found if type(t) is bytes]
+                missing = np.array([xxhash.xxh64_intdigest(t, 42) for t in found if type(t) is bytes], np.uint64).astype(np.int64)
                 sizes.append(len(tokens) + 1)
                 known.append(len(tokens) - len(missing) + end[1])
                 base.append(sum(f[0] for f in found if type(f) is tuple) + end[0])
@@ -281,7 +279,7 @@ def score_texts(docs: DataFrame, words: DataFrame, trie: Trie, id_col: str = "do
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(range(row, row + len(texts)), pa.int64()), pa.array(sizes, pa.int64()), pa.array(known, pa.int64()),
                  pa.array(base, pa.float64()), pa.array(trie.score(texts)),
-                 pa.array([[_signed(xxhash.xxh64_intdigest(t, 42)) for t in r] for r in rare], pa.list_(pa.int64()))],
+                 pa.array(rare, pa.list_(pa.int64()))],
                 ["id", "row", "n_tokens", "known", "base", "score", "rare"])
             row += len(texts)
 
@@ -298,10 +296,6 @@ def score_texts(docs: DataFrame, words: DataFrame, trie: Trie, id_col: str = "do
                     "score"))
 
 
-def _signed(number: int) -> int:
-    return number - (1 << 64) if number >> 63 else number
-
-
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents, learned from six sevenths of them.
 
