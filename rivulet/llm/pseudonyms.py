@@ -103,8 +103,21 @@ def _address(value: Column, key: str, reverse: bool) -> Column:
     return let(permute_number(number, (1 << 16, 1 << 16), key, reverse), octets)
 
 
+def _security_number(value: Column, key: str, reverse: bool) -> Column:
+    """Permute the numbers that can be issued: area 001 to 899 without 666, group 01 to 99, serial 0001 to 9999."""
+    part = lambda start, size: F.substr(value, F.lit(start), F.lit(size)).cast("long")
+    area = part(1, 3) - F.when(part(1, 3) > 666, 2).otherwise(1)
+    number = (area * 99 + part(5, 2) - 1) * 9999 + part(8, 4) - 1
+
+    def written(n: Column) -> Column:
+        area = F.floor(n / (99 * 9999))
+        return F.format_string("%03d-%02d-%04d", area + F.when(area > 664, 2).otherwise(1), F.floor(n / 9999) % 99 + 1, n % 9999 + 1)
+
+    return let(permute_number(number, (898 * 99, 9999), key, reverse), written)
+
+
 def _date(value: Column, key: str, reverse: bool) -> Column:
-    day = F.datediff(F.expr("null").cast("date") if value is None else value.try_cast("date"), F.lit(_FIRST_DAY).cast("date"))
+    day = F.datediff(value.try_cast("date"), F.lit(_FIRST_DAY).cast("date"))
     return F.date_add(F.lit(_FIRST_DAY).cast("date"), permute_number(day, _DAYS, key, reverse).cast("int")).cast("string")
 
 
@@ -129,7 +142,7 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
                                                 F.lit("@"), F.substring_index(value, "@", -1)))
             .when(is_date, _date(value, key, reverse))
             .when(value.rlike(rf"^{octet}(?:\.{octet}){{3}}$"), _address(value, key, reverse))
-            .when(value.rlike(r"^\d{3}-\d\d-\d{4}$") & ~value.rlike(r"^(000|666|9)|-00-|-0000$"), permute_text(value, key, reverse))
+            .when(value.rlike(r"^\d{3}-\d\d-\d{4}$") & ~value.rlike(r"^(000|666|9)|-00-|-0000$"), _security_number(value, key, reverse))
             .when(value.rlike(r"^\d[\d \-]+$") & F.length(digits).between(13, 19) & F.call_function("luhn_check", digits), _card(value, key, reverse))
             .when(value.rlike(phone) & F.length(digits).between(8, 15), F.concat(
                 F.regexp_extract(value, phone, 1), permute_text(F.regexp_extract(value, phone, 2), key, reverse)))

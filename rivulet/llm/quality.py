@@ -23,6 +23,7 @@ TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 BUCKETS = 1 << 14
 #: Marked documents learned from at most: those with the smallest hashes of their ids.
 TRUSTED_DOCUMENTS = 20_000
+PRIOR = 1024
 THRESHOLD = -0.25
 
 
@@ -45,7 +46,8 @@ def trusted_ids(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: for each bucket, the log of its probability in
-    trusted documents over that in all documents, both smoothed by one count.
+    trusted documents over that in all documents. The first is smoothed by
+    ``PRIOR`` n-grams that are spread as in all documents.
 
     Every n-gram of every document is counted. ``trusted`` holds ``doc_id`` of
     at most ``TRUSTED_DOCUMENTS`` documents, which bounds what is broadcast.
@@ -59,8 +61,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
              .na.fill(0, ["raw", "good"]))
     one = every.agg(F.array_sort(F.collect_list(F.struct("bucket", "good", "raw"))).alias("b"),
                     F.sum("good").alias("all_good"), F.sum("raw").alias("all_raw"))
-    shift = F.log((F.col("all_raw") + BUCKETS) / (F.col("all_good") + BUCKETS))
-    return one.select(F.transform("b", lambda b: F.log((b["good"] + 1) / (b["raw"] + 1)) + shift).alias("ratios"))
+    share = lambda b: (b["raw"] + 1) / (F.col("all_raw") + BUCKETS)
+    return one.select(F.transform("b", lambda b: F.log(
+        (b["good"] / share(b) + PRIOR) / (F.col("all_good") + PRIOR))).alias("ratios"))
 
 
 def _repeated_words(words: Column) -> Column:
