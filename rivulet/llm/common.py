@@ -22,7 +22,7 @@ def land(df: DataFrame, name: str) -> DataFrame:
     executor costs its running tasks only, and the planner knows the size.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -2,16 +2,17 @@
 
 Put every set in one order, rare tokens first. Two sets that overlap enough
 then share a token among the first few of each, their prefixes. Single tokens
-make poor keys, though: short runs of common words meet by chance. So prefixes
-are extended by one token, in which such sets share two, and pairs of tokens
-are the keys. A token that only one set has in its prefix is left out first,
-which leaves most documents without any key.
+make poor keys, though: short runs of common words meet by chance, and quoted
+passages share several. So prefixes are extended by k - 1 tokens, in which such
+sets share k, and only sets with a common combination of k tokens are compared;
+k grows with the size of the sets. Combinations are not written out: the index
+holds single tokens, those that only one set has are left out, and the join
+counts how many of the others two sides have in common.
 
 Large sets are cut into parts by a hash of the token; two similar sets are as
-similar in at least one part, so the number of pairs grows with the size of a
-set and not with its square.
+similar in at least one part, so one part is enough to find them.
 
-Documents with equal sets are one node. Nodes with a common key are compared in
+Documents with equal sets are one node. Nodes are compared in
 cells of bounded size, so that a large family of near copies costs a few block
 comparisons instead of one row for each pair, and each block returns only the
 links that are needed to connect its nodes.
@@ -37,7 +38,7 @@ FREQUENT_SHARE = 2.0**-19
 #: Tokens in a part of a large set, at most, on average.
 PART_TOKENS = 512
 #: Tokens in a cell, about.
-CELL_TOKENS = 1 << 18
+CELL_TOKENS = 1 << 17
 _CHUNK = 1 << 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,6 +77,17 @@ def _node(tokens: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63) if len(tokens) else None
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """The lower six bytes of each hash, which tell the tokens of a block apart."""
+    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    tokens = np.zeros((len(data) // 6, 8), np.uint8)
+    tokens[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return tokens.view("<u8").ravel()
+
+
 def frequent_tokens(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
     """The frequent tokens, rarest first.
 
@@ -123,7 +135,7 @@ def _prefixes(tokens: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray
         order = np.lexsort((tokens, ranks, part))
         sizes = np.bincount(part, minlength=1 << bits)
         first = np.cumsum(sizes) - sizes
-        length = sizes + sizes * -percent // 100 + 2  # tokens that may be missing in a linked set, and two
+        length = sizes + sizes * -percent // 100 + 2 + min(size, 256) // 25  # tokens that may be missing in a linked set, and k
         part = part[order]
         used = np.arange(size) - first[part] < length[part]
         name = (part[used] + (bits << 15)).astype(np.uint64) << np.uint64(44)
@@ -200,33 +212,33 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.empty(0, np.int64)])))], ["id", "n", "node", "keys"])
 
     rows = land(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(index, f"id {kind}, n bigint, node bigint, keys array<bigint>"), "indexed-sets")
-    keyed = rows.where("node is not null").select("node", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key"))
+    # Linked sets are of the same size class or of neighbouring ones.
+    growth = 100.0 / min(percent, 99)
+    size_class = F.floor(F.log(F.col("n")) / F.log(F.lit(growth)) + 1e-9).cast("smallint")
+    keyed = rows.where("node is not null").select("node", size_class.alias("class"), F.explode("keys").alias("key"))
     repeated = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("key")
-    parts = (keyed.join(repeated, "key").groupBy("node", F.shiftrightunsigned("key", 44).alias("part"))
-             .agg(F.array_sort(F.collect_set("key")).alias("keys"), F.first("n").alias("n")).where(F.size("keys") > 1))
-    pairs = F.flatten(F.transform("keys", lambda a, i: F.transform(
-        F.slice("keys", i + 2, F.size("keys")), lambda b: F.xxhash64(a, b))))
-    shared = land(parts.select("node", "n", F.explode(pairs).alias("key")), "token-pairs")
-    repeated = shared.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("key")
-    shared = land(shared.join(repeated, "key"), "shared-pairs")
-
-    # A node's cell is its smallest shared key, split where many tokens meet, and its size
-    # class: linked sets are of the same class or of neighbouring ones.
-    size_class = F.floor(F.log(F.col("n")) / F.log(F.lit(100.0 / min(percent, 99))) + 1e-9)
-    nodes = shared.groupBy("node").agg(F.min("key").alias("anchor"), F.first("n").alias("n")).withColumn("class", size_class)
-    parts = nodes.groupBy("anchor", "class").agg(F.ceil(F.sum("n") / CELL_TOKENS).alias("parts"))
-    cells = land(nodes.join(parts, ["anchor", "class"]).select(
-        "node", "class", F.xxhash64("anchor", "class", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("cell")), "cells")
-    met = (shared.select("key", "node").join(cells, "node").groupBy("key", "class", "cell").agg(F.count(F.lit(1)).alias("nodes")))
-    up = met.select("key", (F.col("class") - 1).alias("class"), F.col("cell").alias("other"), F.lit(2).alias("own"))
-    same = met.select("key", "class", F.col("cell").alias("other"), F.col("nodes").alias("own"))
-    pairs = (met.select("key", "class", "cell").join(same.union(up), ["key", "class"])
-             .where("cell < other or own > 1")
-             .select(F.least("cell", "other").alias("cell"), F.greatest("cell", "other").alias("other")).distinct())
+    shared = land(keyed.join(repeated, "key").distinct(), "shared-tokens")
+
+    # k for the smallest set of a class, as in _prefixes.
+    common = 2 + F.floor(F.least(F.pow(F.lit(growth), F.col("class")) - 1e-6, F.lit(256.0)) / 25)
+
+    # A node's cell is its smallest shared token and its class, split where many tokens meet.
+    nodes = shared.groupBy("node", "class").agg(F.min("key").alias("anchor"), F.count(F.lit(1)).alias("keys")).where(F.col("keys") >= common)
+    split = nodes.groupBy("anchor", "class").agg(
+        F.ceil(F.count(F.lit(1)) * F.pow(F.lit(growth), F.col("class") + 1) / CELL_TOKENS).alias("splits"))
+    cells = land(nodes.join(split, ["anchor", "class"]).select(
+        "node", F.xxhash64("anchor", "class", F.pmod(F.xxhash64("node"), F.col("splits"))).alias("cell")), "cells")
+    met = shared.join(cells, "node").groupBy("key", "class", "cell").agg(F.count(F.lit(1)).alias("nodes"))
+    same = met.select("key", "class", F.col("cell").alias("other"), "nodes")
+    larger = met.select("key", (F.col("class") - 1).cast("smallint").alias("class"), F.col("cell").alias("other"), F.lit(0).alias("nodes"))
+    pairs = (met.select("key", "class", "cell").join(same.union(larger), ["key", "class"])
+             .where("cell < other and nodes > 0 or cell = other and nodes > 1 or nodes = 0")
+             .groupBy("class", "cell", "other").agg(F.count(F.lit(1)).alias("tokens")).where(F.col("tokens") >= common).select("cell", "other"))
     pairs = land(pairs, "cell-pairs")
 
-    # The sets themselves are computed again, for one document of each node that shares a key.
-    chosen = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("__id")).join(cells.select("node", "cell"), "node")
+    # The sets themselves are computed again, for one document of each node that is compared.
+    compared = cells.join(pairs.select(F.explode(F.array("cell", "other")).alias("cell")).distinct(), "cell")
+    chosen = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("__id")).join(compared, "node")
     texts = docs.select(F.col(id_col).alias("__doc"), F.col(text_col).alias("text"))
     texts = texts.join(chosen, F.col("__doc").eqNullSafe(F.col("__id"))).select("cell", "node", "text")
 
@@ -237,7 +249,7 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
             # Rows that share an id with the chosen one but have another text drop out here.
             own = [_node(s) == n for s, n in zip(sets, batch.column(1).to_pylist(), strict=True)]
             kept = batch.filter(pa.array(own, pa.bool_()))
-            yield pa.RecordBatch.from_arrays([kept.column(0), kept.column(1), pa.array([s.tobytes() for s, o in zip(sets, own, strict=True) if o], pa.binary())],
+            yield pa.RecordBatch.from_arrays([kept.column(0), kept.column(1), pa.array([_packed(s) for s, o in zip(sets, own, strict=True) if o], pa.binary())],
                                              ["cell", "node", "tokens"])
 
     members = land(texts.mapInArrow(tokens_of, "cell bigint, node bigint, tokens binary"), "cell-members")
@@ -258,7 +270,7 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
                 if pair != current:
                     close()
                     current = pair
-                block[node] = np.frombuffer(tokens, np.uint64)
+                block[node] = _unpacked(tokens)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
                 found = []
