@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _piece(p: Column) -> Column:
@@ -56,10 +56,10 @@ RETURN
       SELECT transform(filter(split(coalesce(s, ''), ',', -1), x -> x != ''),
         x -> named_struct(
           'subject', CASE WHEN instr(x, ':') > 0 THEN substring(x, 1, instr(x, ':') - 1) END,
-          'score', CASE WHEN substring(x, instr(x, ':') + 1) RLIKE '^[+-]?[0-9]+$'
+          'score', CASE WHEN substring(x, instr(x, ':') + 1) RLIKE '^[+-]?[0-9]+\\z'
                         THEN try_cast(substring(x, instr(x, ':') + 1) AS INT) END,
           'valid', instr(x, ':') > 0
-                   AND substring(x, instr(x, ':') + 1) RLIKE '^[+-]?[0-9]+$'
+                   AND substring(x, instr(x, ':') + 1) RLIKE '^[+-]?[0-9]+\\z'
                    AND try_cast(substring(x, instr(x, ':') + 1) AS INT) IS NOT NULL)) AS parsed
     )
   ) p

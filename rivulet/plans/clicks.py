@@ -2,7 +2,7 @@
 
 Every job starts from :func:`rivulet.sources.clicks.decode_click_messages`;
 the batch forms here read the stored topic as a table, the streaming forms in
-:mod:`rivulet.streaming.clickjobs` read it as a stream.
+:mod:`rivulet.plans.click_delivery` read it as a stream.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from rivulet.operators.scan import Running, bucket_seconds_for, running_aggregat
 from rivulet.operators.topn import top_n
 from rivulet.operators.watermark import flag_late
 from rivulet.operators.windows import sessions, tumble_start
-from rivulet.session import spread_thin_input
 from rivulet.sources.clicks import clicks_of, decode_click_messages
 from rivulet.tables import read_table, table_path
 
@@ -37,7 +36,7 @@ def _arrival_width(spark: SparkSession, data_dir: str) -> float:
 
 def decoded_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All messages with ``is_click`` and the decoded fields."""
-    return decode_click_messages(spread_thin_input(read_table(spark, data_dir, "click_msgs")))
+    return decode_click_messages(read_table(spark, data_dir, "click_msgs"))
 
 
 def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,16 @@ EMPLOYEE_SCHEMA = "emp_id BIGINT, name STRING, dept_id INT"
 
 
 def dept_filter_csv(spark: SparkSession, source_dir: str, sink_dir: str, dept: int = 10,
-                    source_table: str = "emp_source", sink_table: str = "emp_sink") -> DataFrame:
+                    source_table: str | None = None, sink_table: str | None = None) -> DataFrame:
     """Declare a CSV source table on ``source_dir`` and a CSV sink table of
     the same columns on ``sink_dir``, insert the employees of ``dept`` into the
     sink by column position, and return the sink folder read back.
 
-    A null department never matches; a malformed line fails the job.
+    A null department never matches; a malformed line fails the job. Tables
+    without a given name get a new one.
     """
+    run = uuid.uuid4().hex
+    source_table, sink_table = source_table or f"emp_source_{run}", sink_table or f"emp_sink_{run}"
     declare_table(spark, source_table, EMPLOYEE_SCHEMA, source_dir)
     declare_table(spark, sink_table, EMPLOYEE_SCHEMA, sink_dir)
     picked = spark.table(source_table).where(F.col("dept_id") == F.lit(dept))

@@ -76,7 +76,7 @@ def sheet_pairs_sql(spark: SparkSession, data_dir: str, left: bool = False) -> D
     register_score_pairs(spark)
     sheets = read_table(spark, data_dir, "score_sheets")
     bad = "exists(transform(filter(split(coalesce(scores, ''), ',', -1), x -> x != ''), " \
-          "x -> instr(x, ':') > 0 AND substring(x, instr(x, ':') + 1) RLIKE '^[+-]?[0-9]+$' " \
+          "x -> instr(x, ':') > 0 AND substring(x, instr(x, ':') + 1) RLIKE '^[+-]?[0-9]+\\\\z' " \
           "AND try_cast(substring(x, instr(x, ':') + 1) AS INT) IS NOT NULL), v -> NOT v)"
     join = "LEFT JOIN LATERAL score_pairs(s.scores) p ON true" if left else ", LATERAL score_pairs(s.scores) p"
     return spark.sql(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job in this library assumes: UTC wall clock so that
 # timestamps print as the instants they store, and adaptive execution so that
@@ -43,6 +43,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not root:
         root = tempfile.mkdtemp(prefix="rivulet-")
         spark.sparkContext.setCheckpointDir(root)
@@ -84,21 +86,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, base))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all task slots when its scan yields fewer
-    splits than the cluster can run at once.
-
-    A file with a single row group is read by one task; when the next step
-    is CPU-heavy per row (JSON decoding, line parsing), a round-robin
-    repartition lets every core work on it. Inputs with at least as many
-    splits as task slots - any large table - are returned unchanged, with
-    no extra shuffle. Streaming inputs are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

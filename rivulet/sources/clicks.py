@@ -38,8 +38,12 @@ def _string_or_null(value: Column) -> Column:
 def _decoded(payload: Column, w: Column) -> Column:
     """Struct ``<is_click, v>`` from the wrapped parse ``w``; ``v`` holds the
     three fields read as strings in one pass over the object."""
+    # A payload can close the array itself and go on (``{...},0] more``). It
+    # cannot close an object in the same way, so it must parse as a field too.
+    whole = ~payload.contains("]") | F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}"))).isNotNull()
     shape_ok = (
         payload.rlike(_OBJECT_START)
+        & whole
         & w.isNotNull()
         & (F.try_variant_get(w, "$[1]", "int") == 0)
         & F.try_variant_get(w, "$[2]", "variant").isNull()

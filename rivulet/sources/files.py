@@ -17,6 +17,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "header": "false",
+    "lineSep": "\n",
     "multiLine": "true",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
@@ -36,6 +37,16 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def check_every_line(spark: SparkSession) -> None:
+    """Make this session parse all of every CSV line.
+
+    By default, a pushed-down filter and unread columns let the reader skip
+    lines or fields that are malformed, and the job would not fail on them.
+    """
+    spark.conf.set("spark.sql.csv.filterPushdown.enabled", "false")
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+
+
 def read_csv_folder(spark: SparkSession, path: str, schema: str | StructType,
                     empty_as_null: bool = True) -> DataFrame:
     """Every file of ``path`` as rows of ``schema`` (no header, no inference).
@@ -44,6 +55,7 @@ def read_csv_folder(spark: SparkSession, path: str, schema: str | StructType,
     false, empty string fields read back as '' instead, for inputs whose
     fields are never null.
     """
+    check_every_line(spark)
     df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     if not empty_as_null:
         df = df.select(*[F.coalesce(F.col(n), F.lit("")).alias(n) if t == "string" else F.col(n)
@@ -77,9 +89,10 @@ def write_json_folder(df: DataFrame, path: str, mode: str = "append") -> None:
 def declare_table(spark: SparkSession, name: str, schema: str, path: str, fmt: str = "csv",
                   options: dict[str, str] | None = None) -> str:
     """Declare an external table ``name`` over the files at ``path`` in the
-    session catalog (schema, format and path; no data is moved)."""
+    session catalog (schema, format and path; no data is moved). Fails if a
+    table of that name exists."""
+    check_every_line(spark)
     opts = dict(CSV_OPTIONS if fmt == "csv" else {}, **(options or {}))
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt,
                               schema=StructType.fromDDL(schema), **opts)
     return name

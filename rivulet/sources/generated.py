@@ -1,38 +1,11 @@
-"""Synthetic and inline tables.
-
-:func:`generated_people` derives every field from a seeded hash of the row
-id, so a row's content does not depend on how the ids are partitioned, and
-the table can be as large as the cluster allows. :func:`rate_people` is the
-same as an unbounded stream at a fixed rate. :func:`values_table` builds a
-small inline table and casts each literal to its declared type.
-"""
+"""Inline tables: literal rows cast to declared types."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-PEOPLE_SCHEMA = "id BIGINT, name STRING, age INT"
-
-
-def _people(ids: Column, seed: int) -> list[Column]:
-    h = F.xxhash64(ids, F.lit(seed))
-    name = F.substring(F.sha2(F.concat_ws(":", ids.cast("string"), F.lit(str(seed))), 256), 1, 10)
-    return [ids.cast("bigint").alias("id"), name.alias("name"), (F.pmod(h, F.lit(100)) + 1).cast("int").alias("age")]
-
-
-def generated_people(spark: SparkSession, rows: int, seed: int = 0, partitions: int | None = None) -> DataFrame:
-    """``rows`` people: id, a 10-character name and an age in 1..100."""
-    ids = spark.range(0, rows, numPartitions=partitions) if partitions else spark.range(rows)
-    return ids.select(*_people(F.col("id"), seed))
-
-
-def rate_people(spark: SparkSession, rows_per_second: int = 5, seed: int = 0) -> DataFrame:
-    """The generated people as a stream of ``rows_per_second`` rows."""
-    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    return rate.select(*_people(F.col("value"), seed))
-
 
 def values_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """An inline table whose literals are cast to ``schema`` (so that 1 and

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import parse_strict_time
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 # Field lists of the line formats the feeds use.
 SENSOR_LINE = [("sensor_id", "string"), ("tp", "bigint"), ("temp", "int")]

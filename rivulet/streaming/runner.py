@@ -2,7 +2,7 @@
 
 Production jobs run with a processing-time trigger and never stop. For
 back-fills and tests, :func:`run_available` processes everything the source
-holds (``availableNow``), waits with a time limit, and re-raises a failure.
+holds (``availableNow``), waits until it is done, and re-raises a failure.
 Restarting with the same checkpoint location resumes after the last
 committed batch.
 """
@@ -34,11 +34,13 @@ def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkS
     return child
 
 
-def run_available(writer: DataStreamWriter, timeout_seconds: float = 600) -> StreamingQuery:
-    """Start ``writer`` with an ``availableNow`` trigger and wait for it."""
+def run_available(writer: DataStreamWriter, timeout_seconds: float | None = None) -> StreamingQuery:
+    """Start ``writer`` with an ``availableNow`` trigger and wait for it, without a
+    time limit unless one is given."""
     q = writer.trigger(availableNow=True).start()
-    finished = q.awaitTermination(timeout_seconds)
-    if not finished:
+    if timeout_seconds is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout_seconds):
         q.stop()
         raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_seconds}s")
     if q.exception() is not None:

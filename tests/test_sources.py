@@ -7,19 +7,11 @@ from pyspark.sql import functions as F
 
 from rivulet.sources.files import (read_csv_folder, read_json_folder, stream_csv_folder, write_csv_folder,
                                    write_json_folder)
-from rivulet.sources.generated import generated_people, values_table
+from rivulet.sources.generated import values_table
 from rivulet.streaming.runner import run_available
 from tests.helpers import bag
 
 
-def test_generated_rows_do_not_depend_on_partitioning(spark):
-    a = generated_people(spark, 5000, seed=7, partitions=1)
-    b = generated_people(spark, 5000, seed=7, partitions=13)
-    assert bag(a.collect()) == bag(b.collect())
-    stats = a.agg(F.min("age"), F.max("age"), F.min(F.length("name")), F.max(F.length("name"))).first()
-    assert (stats[0], stats[1], stats[2], stats[3]) == (1, 100, 10, 10)
-
-
 def test_values_are_cast_to_declared_types(spark):
     df = values_table(spark, [(1, "a", "90"), (2, "b", "86.5")], "id DECIMAL(10,2), name STRING, score DOUBLE")
     assert [(str(r.id), r.score) for r in df.collect()] == [("1.00", 90.0), ("2.00", 86.5)]
