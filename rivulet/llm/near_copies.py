@@ -216,14 +216,15 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     growth = 100.0 / min(percent, 99)
     size_class = F.floor(F.log(F.col("n")) / F.log(F.lit(growth)) + 1e-9).cast("smallint")
     keyed = rows.where("node is not null").select("node", size_class.alias("class"), F.explode("keys").alias("key"))
-    repeated = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("key")
+    repeated = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("holders")).where("first <> last").select("key", "holders")
     shared = land(keyed.join(repeated, "key").distinct(), "shared-tokens")
 
     # k for the smallest set of a class, as in _prefixes.
     common = 2 + F.floor(F.least(F.pow(F.lit(growth), F.col("class")) - 1e-6, F.lit(256.0)) / 25)
 
-    # A node's cell is its smallest shared token and its class, split where many tokens meet.
-    nodes = shared.groupBy("node", "class").agg(F.min("key").alias("anchor"), F.count(F.lit(1)).alias("keys")).where(F.col("keys") >= common)
+    # A node's cell is its most widely shared token and its class, split where many tokens meet:
+    # most of a family of near copies has the same one.
+    nodes = shared.groupBy("node", "class").agg(F.max(F.struct("holders", "key")).alias("anchor"), F.count(F.lit(1)).alias("keys")).where(F.col("keys") >= common)
     split = nodes.groupBy("anchor", "class").agg(
         F.ceil(F.count(F.lit(1)) * F.pow(F.lit(growth), F.col("class") + 1) / CELL_TOKENS).alias("splits"))
     cells = land(nodes.join(split, ["anchor", "class"]).select(
