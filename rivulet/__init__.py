@@ -10,7 +10,7 @@ Subpackages:
                   event- and arrival-time windows, sessions, top-N, changelogs,
                   watermark replay and time-bounded joins.
 * ``streaming`` - Structured Streaming forms of the operators: file or Kafka
-                  sources, stateful per-key operators and idempotent sinks.
+                  sources, jobs that carry state between batches and idempotent sinks.
 * ``plans``     - the end-to-end jobs over the click, sensor, order, bid,
                   score, profile, employee, behavior and word tables.
 """

@@ -92,13 +92,15 @@ def _merge(spec: Running, before: Column, inside: Column) -> Column:
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str | Column],
                        bucket: Column, specs: list[Running],
-                       previous: bool = False) -> DataFrame:
+                       previous: bool = False, carried: DataFrame | None = None) -> DataFrame:
     """Append each ``spec.out`` = the aggregate over the key's rows up to and
     including this one in ``order``. With ``previous``, also append
     ``<out>_prev`` = the same aggregate up to the row before (for ``rows`` and
     ``count`` 0, otherwise null, on a key's first row).
 
     ``order`` must be unique within a key and ``bucket`` monotone in it.
+    ``carried`` (keys and one column for each ``out``) holds what earlier rows
+    came to; see :func:`carry_totals`.
     """
     b = df.withColumn(_B, bucket)
     part = [*keys, _B]
@@ -113,6 +115,9 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str | Column]
 
     totals = (df.withColumn(_B, bucket).groupBy(*part)
               .agg(*[_total(s).alias(f"_tot_{s.out}") for s in specs]))
+    if carried is not None:
+        earlier = [F.lit(-(1 << 63)).alias(_B), *[F.col(s.out).alias(f"_tot_{s.out}") for s in specs]]
+        totals = totals.unionByName(carried.select(*keys, *earlier))
     over_buckets = (Window.partitionBy(*keys) if keys else Window).orderBy(_B) \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(*part, *[_prefix(s, f"_tot_{s.out}", over_buckets).alias(f"_pre_{s.out}")
@@ -127,19 +132,23 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str | Column]
     return joined.drop(*drop)
 
 
+def carry_totals(df: DataFrame, keys: list[str], specs: list[Running], carried: DataFrame) -> DataFrame:
+    """What ``carried`` and the rows of ``df`` come to per key: ``carried`` for the next rows."""
+    now = df.groupBy(*keys).agg(*[_total(s).alias(s.out) for s in specs])
+    merge = {"max": F.max, "min": F.min}
+    return (now.unionByName(carried.select(*keys, *[s.out for s in specs])).groupBy(*keys)
+            .agg(*[merge.get(s.fn, F.sum)(s.out).alias(s.out) for s in specs]))
+
+
 def row_numbers(df: DataFrame, keys: list[str], order: list[str | Column], bucket: Column,
-                out: str = "rn") -> DataFrame:
+                out: str = "rn", carried: DataFrame | None = None) -> DataFrame:
     """Append the 1-based position of each row within its key in ``order``,
     computed bucket-parallel like :func:`running_aggregates`."""
-    return running_aggregates(df, keys, order, bucket, [Running(out, "rows")])
-
-
-_WIDTHS: dict[tuple, float] = {}
+    return running_aggregates(df, keys, order, bucket, [Running(out, "rows")], carried=carried)
 
 
 def bucket_seconds_for(df: DataFrame, keys: list[str], ts: str, target_rows: int = 1_000_000,
-                       probe_seconds: int = 60, min_seconds: float = 0.001, max_seconds: float = 3600,
-                       cache_key: str | None = None) -> float:
+                       probe_seconds: int = 60, min_seconds: float = 0.001, max_seconds: float = 3600) -> float:
     """A time-bucket width that keeps the densest key's buckets near
     ``target_rows`` rows.
 
@@ -159,15 +168,9 @@ def bucket_seconds_for(df: DataFrame, keys: list[str], ts: str, target_rows: int
 
 
 def range_width_for(df: DataFrame, keys: list[str], value: str, target_rows: int = 1_000_000,
-                    probe_width: int = 1 << 16, max_width: int = 1 << 40, cache_key: str | None = None) -> int:
+                    probe_width: int = 1 << 16, max_width: int = 1 << 40) -> int:
     """The same for range buckets of an integer order column (a sequence)."""
-    memo = (cache_key, tuple(keys), value, target_rows, probe_width) if cache_key else None
-    if memo in _WIDTHS:
-        return int(_WIDTHS[memo])
     densest = (df.groupBy(*keys, range_bucket(value, probe_width).alias("_p"))
                .agg(F.count(F.lit(1)).alias("_n"))
                .agg(F.max("_n")).first()[0])
-    width = max_width if not densest else max(1, min(max_width, int(probe_width * target_rows / densest)))
-    if memo:
-        _WIDTHS[memo] = width
-    return width
+    return max_width if not densest else max(1, min(max_width, int(probe_width * target_rows / densest)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.scan import bucket_seconds_for
 from rivulet.operators.topn import top_n
 from rivulet.operators.windows import sessions, tumble_start
-from rivulet.tables import read_table, table_path
+from rivulet.tables import read_table
 
 
 def behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +112,7 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 10) ->
     out = sessions(b, ["user_id"], "ts", gap_minutes * 60,
                    {"actions": F.lit(1).cast("bigint"),
                     "buys": F.when(F.col("behavior") == "buy", 1).otherwise(0).cast("bigint")},
-                   bucket_seconds=bucket_seconds_for(b.select("user_id", "ts"), ["user_id"], "ts",
-                                                    cache_key=table_path(data_dir, "behavior_log")))
+                   bucket_seconds=bucket_seconds_for(b.select("user_id", "ts"), ["user_id"], "ts"))
     return out.select("user_id", "session_start", "session_end", "actions", "buys")
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import parse_strict_time, parse_time_or_epoch
 from rivulet.operators.changelog import retract_changelog
-from rivulet.operators.scan import Running, bucket_seconds_for, running_aggregates, time_bucket
+from rivulet.operators.scan import Running, bucket_seconds_for, carry_totals, running_aggregates, time_bucket
 from rivulet.operators.topn import top_n
 from rivulet.operators.watermark import flag_late
 from rivulet.operators.windows import sessions, tumble_start
 from rivulet.sources.clicks import clicks_of, decode_click_messages
-from rivulet.tables import read_table, table_path
+from rivulet.tables import read_table
 
 # Rows a per-user (or global) bucket of a scan should hold at most; widths
 # are derived from the data (see ``bucket_seconds_for``).
@@ -30,8 +30,7 @@ def _arrival_width(spark: SparkSession, data_dir: str) -> float:
     """Bucket width from the densest arrival-time slice of the raw topic
     (one column read, no decoding); it bounds every user's density."""
     raw = read_table(spark, data_dir, "click_msgs").select("msg_time")
-    return bucket_seconds_for(raw, [], "msg_time", BUCKET_TARGET_ROWS,
-                              cache_key=table_path(data_dir, "click_msgs"))
+    return bucket_seconds_for(raw, [], "msg_time", BUCKET_TARGET_ROWS)
 
 
 def decoded_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,32 +312,28 @@ def event_tumble_per_user_stream(spark: SparkSession, data_dir: str) -> DataFram
         "user", "window_start", "window_end", F.col("total").alias("cnt"))
 
 
-def counts_retract_changelog_stream(messages: DataFrame) -> DataFrame:
-    """Stream form of :func:`counts_retract_changelog` over raw messages."""
-    from rivulet.streaming.stateful import count_changelog
+COUNTS = [Running("cnt", "count", "url"), Running("_rn", "rows")]
 
-    clicks = clicks_of(decode_click_messages(messages), "msg_offset", "msg_time")
-    out = count_changelog(clicks.where(F.col("user").isNotNull()), "user", "url", ("msg_time", "msg_offset"),
-                          "msg_offset")
-    return out.select("msg_offset", "is_add", "user", "cnt")
 
+def counts_changelog_step(batch: DataFrame, state: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
+    """Changes of the per-user counts in one micro-batch of messages; carries
+    each user's count."""
+    clicks = keep(clicks_of(decode_click_messages(batch), "msg_offset", "msg_time").where(F.col("user").isNotNull()))
+    bucket = time_bucket("msg_time", bucket_seconds_for(clicks, ["user"], "msg_time", BUCKET_TARGET_ROWS))
+    running = running_aggregates(clicks, ["user"], ["msg_time", "msg_offset"], bucket, COUNTS, previous=True, carried=state)
+    changes = retract_changelog(running, "_rn", "cnt", "cnt_prev").select("msg_offset", "is_add", "user", "cnt")
+    return changes, carry_totals(clicks, ["user"], COUNTS, state)
 
-def counts_retract_changelog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the stored topic through :func:`counts_retract_changelog_stream`;
-    return the changelog."""
-    from rivulet.session import fresh_dir
-    from rivulet.streaming.runner import run_available
-    from rivulet.streaming.sinks import write_batch
-    from rivulet.tables import stream_table
 
-    from rivulet.streaming.runner import stream_session
+COUNTS_STATE = "user STRING, cnt BIGINT, _rn BIGINT"
+
+
+def counts_retract_changelog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`counts_retract_changelog` over the stored topic as a stream."""
+    from rivulet.streaming.carry import drain, results_of
 
-    base = fresh_dir(spark, "click-changelog")
-    changes = counts_retract_changelog_stream(stream_table(stream_session(spark), data_dir, "click_msgs"))
-    run_available(changes.writeStream.option("checkpointLocation", f"{base}/_checkpoint")
-                  .foreachBatch(lambda b, i: write_batch(b, f"{base}/out", i)))
-    return (spark.read.schema("msg_offset BIGINT, is_add BOOLEAN, user STRING, cnt BIGINT, batch_id BIGINT")
-            .parquet(f"{base}/out").drop("batch_id"))
+    root = drain(spark, data_dir, "click_msgs", COUNTS_STATE, counts_changelog_step)
+    return results_of(spark, root, "msg_offset BIGINT, is_add BOOLEAN, user STRING, cnt BIGINT")
 
 
 def sessions_job(messages: DataFrame, root: str, checkpoint: str, gap_minutes: int = 30):

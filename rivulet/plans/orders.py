@@ -18,7 +18,7 @@ from rivulet.operators.scan import Running, range_bucket, range_width_for, runni
 from rivulet.operators.topn import top_n
 from rivulet.operators.watermark import flag_late
 from rivulet.sources.orders import orders_of, parse_order_lines
-from rivulet.tables import read_table, table_path
+from rivulet.tables import read_table
 
 # Rows a per-user (or global) sequence-range bucket should hold at most;
 # range widths are derived from the data (see ``range_width_for``).
@@ -31,7 +31,7 @@ def _seq_width(spark: SparkSession, data_dir: str) -> int:
     """Sequence-range width from the densest range of the raw feed (one
     column read, no parsing); it bounds every user's density."""
     raw = read_table(spark, data_dir, "order_feed").select("seq")
-    return range_width_for(raw, [], "seq", BUCKET_TARGET_ROWS, cache_key=table_path(data_dir, "order_feed"))
+    return range_width_for(raw, [], "seq", BUCKET_TARGET_ROWS)
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.accumulators import MEAN, TOP_N_SCORES
 from rivulet.functions.pairs import pair_rows, parsed_pairs, register_score_pairs, sheet_is_bad
-from rivulet.operators.scan import Running, range_bucket, range_width_for, running_aggregates
+from rivulet.operators.scan import Running, bucket_seconds_for, carry_totals, running_aggregates, time_bucket
 from rivulet.operators.topn import top_n
-from rivulet.tables import read_table, table_path
+from rivulet.streaming.carry import drain, results_of
+from rivulet.tables import read_table
 
 
 def exam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,47 +126,58 @@ BAD_SHEETS_SQL = "WITH " + _PIECES_SQL + """
 SELECT id, scores FROM score_sheets WHERE id IN (SELECT id FROM bad)"""
 
 
-# A total order on score rows standing in for their arrival order: the table
-# has no arrival column. Rows equal in all three are equal rows.
-SCORE_ROW_ORDER = ("student_id", "name", "score")
+TOP2_RETRACT_CHANGELOG_SQL = """
+WITH a AS (
+  SELECT *, max(score) OVER w AS top1, max(score) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old1
+  FROM score_feed WHERE score IS NOT NULL AND subject IS NOT NULL WINDOW w AS (PARTITION BY subject ORDER BY arr, seq)
+), b AS (
+  SELECT *, CASE WHEN old1 IS NOT NULL THEN least(score, old1) END AS runner_up FROM a
+), c AS (
+  SELECT *, max(runner_up) OVER w AS top2, max(runner_up) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old2
+  FROM b WINDOW w AS (PARTITION BY subject ORDER BY arr, seq)
+)
+SELECT arr, seq, false AS is_add, subject, old1 AS score, 1 AS rank FROM c WHERE old1 <> top1
+UNION ALL SELECT arr, seq, true, subject, top1, 1 FROM c WHERE old1 IS DISTINCT FROM top1
+UNION ALL SELECT arr, seq, false, subject, old2, 2 FROM c WHERE old2 <> top2
+UNION ALL SELECT arr, seq, true, subject, top2, 2 FROM c WHERE old2 IS DISTINCT FROM top2"""
+
 BUCKET_TARGET_ROWS = 1_000_000
+TOP1, TOP2 = Running("top1", "max", "score"), Running("top2", "max", "runner_up")
+TOP2_STATE = "subject STRING, top1 DOUBLE, top2 DOUBLE"
 
 
-def top2_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changelog of each subject's running top two scores, rows taken in
-    ``SCORE_ROW_ORDER``: whenever a row changes the score at a rank, the old
-    score is withdrawn (``is_add`` false) and the new one added. Columns:
-    ``subject, student_id, is_add, rank, score`` (``student_id`` of the row
-    that caused the change).
-
-    Native and bucket-parallel: with ``r1(j)`` the largest score before row
-    ``j``, the running second-largest (repeats counted) after row ``i`` is
-    ``max(min(s_j, r1(j)))`` over ``j <= i``, so both ranks are prefix maxima
-    (:func:`rivulet.operators.scan.running_aggregates`), and a subject's rows
-    never meet in one task.
+def top2_changelog_step(batch: DataFrame, state: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
+    """Changes of each subject's running top two scores in one micro-batch;
+    carries the two scores.
+
+    The second largest score so far (repeats counted) is the largest of what each
+    row left over: the lower one of its score and the largest before it. So both
+    ranks are running maxima and a subject's rows never meet in one task.
     """
-    order = list(SCORE_ROW_ORDER)
-    s = exam_scores(spark, data_dir).where(F.col("score").isNotNull() & F.col("subject").isNotNull())
-    width = range_width_for(s.select("subject", "student_id"), ["subject"], "student_id", BUCKET_TARGET_ROWS,
-                            cache_key=table_path(data_dir, "exam_scores"))
-    bucket = range_bucket("student_id", width)
-    r = running_aggregates(s, ["subject"], order, bucket, [Running("top1", "max", "score")], previous=True)
-    r = r.withColumn("_m", F.when(F.col("top1_prev").isNotNull(), F.least("score", "top1_prev")))
-    r = running_aggregates(r, ["subject"], order, bucket, [Running("top2", "max", "_m")], previous=True)
-
-    def changes(rank: int, cur: str, prev: str):
-        changed = ~F.col(cur).eqNullSafe(F.col(prev))
-        withdraw = F.struct(F.lit(False).alias("is_add"), F.lit(rank).alias("rank"), F.col(prev).alias("score"))
-        add = F.struct(F.lit(True).alias("is_add"), F.lit(rank).alias("rank"), F.col(cur).alias("score"))
-        return (F.when(changed & F.col(prev).isNotNull(), F.array(withdraw, add))
-                .when(changed, F.array(add))
-                .otherwise(F.array().cast("array<struct<is_add:boolean,rank:int,score:double>>")))
-
-    both = F.concat(changes(1, "top1", "top1_prev"), changes(2, "top2", "top2_prev"))
-    # withdrawals of a row come before its additions
-    ordered = F.array_sort(both, lambda a, b: F.when(a["is_add"] == b["is_add"], a["rank"] - b["rank"])
-                           .when(a["is_add"], F.lit(1)).otherwise(F.lit(-1)))
-    return r.select("subject", "student_id", F.inline(ordered))
+    order = ["arr", "seq"]
+    s = batch.where("score is not null and subject is not null")
+    bucket = time_bucket("arr", bucket_seconds_for(s, ["subject"], "arr", BUCKET_TARGET_ROWS))
+    r = running_aggregates(s, ["subject"], order, bucket, [TOP1], previous=True, carried=state)
+    r = keep(r.withColumn("runner_up", F.when(F.col("top1_prev").isNotNull(), F.least("score", "top1_prev")))
+             .withColumnRenamed("top1", "now1").withColumnRenamed("top1_prev", "old1"))
+    ranked = running_aggregates(r, ["subject"], order, bucket, [TOP2], previous=True, carried=state)
+
+    def change(is_add: bool, rank: int, score: str, changed):
+        row = F.struct(F.lit(is_add).alias("is_add"), F.col("subject"), F.col(score).alias("score"), F.lit(rank).alias("rank"))
+        return F.when(changed & F.col(score).isNotNull(), row)
+
+    changed1, changed2 = ~F.col("old1").eqNullSafe(F.col("now1")), ~F.col("top2_prev").eqNullSafe(F.col("top2"))
+    changes = F.array(change(False, 1, "old1", changed1), change(False, 2, "top2_prev", changed2),
+                      change(True, 1, "now1", changed1), change(True, 2, "top2", changed2))
+    return (ranked.select("arr", "seq", F.inline(F.array_compact(changes))),
+            carry_totals(r, ["subject"], [TOP1, TOP2], state))
+
+
+def top2_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changelog of each subject's running top two scores over the score feed as a
+    stream: the old score at a rank is withdrawn, then the new one added."""
+    root = drain(spark, data_dir, "score_feed", TOP2_STATE, top2_changelog_step)
+    return results_of(spark, root, "arr TIMESTAMP, seq BIGINT, is_add BOOLEAN, subject STRING, score DOUBLE, rank INT")
 
 
 def _land_sheets(spark: SparkSession, data_dir: str, left: bool) -> DataFrame:

@@ -16,11 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.changelog import retract_changelog
-from rivulet.operators.scan import Running, bucket_seconds_for, row_numbers, running_aggregates, time_bucket
+from rivulet.operators.runs import rising_runs
+from rivulet.operators.scan import (
+    Running,
+    bucket_seconds_for,
+    carry_totals,
+    row_numbers,
+    running_aggregates,
+    time_bucket,
+)
 from rivulet.operators.topn import top_n
 from rivulet.operators.watermark import flag_late
 from rivulet.operators.windows import sessions, tumble_start
-from rivulet.tables import read_table, table_path
+from rivulet.streaming.carry import drain, last_state, results_of
+from rivulet.tables import read_table
 
 ARRIVAL_ORDER = ["arr", "seq"]
 # Rows a per-sensor (or global) arrival-time bucket should hold at most; the
@@ -42,10 +51,9 @@ def keyed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _width(spark: SparkSession, data_dir: str, per_sensor: bool = True) -> float:
     # Sized from the densest arrival-time slice of a single sensor (two
     # columns read) for per-sensor scans, or of all rows for the global scan.
-    path = table_path(data_dir, "sensor_readings")
     keys = ["sensor_id"] if per_sensor else []
     return bucket_seconds_for(readings(spark, data_dir).select("sensor_id", "arr"), keys, "arr",
-                              BUCKET_TARGET_ROWS, cache_key=path)
+                              BUCKET_TARGET_ROWS)
 
 
 def _bucket(spark: SparkSession, data_dir: str, per_sensor: bool = True):
@@ -83,15 +91,18 @@ def rows_preceding_max(spark: SparkSession, data_dir: str, preceding: int = 2) -
     rows (by row number) and each frame is one group - a bounded fan-out that
     spreads a hot sensor over many groups.
     """
-    numbered = _numbered(spark, data_dir)
+    return _preceding_frames(_numbered(spark, data_dir).withColumn("fresh", F.lit(True)), preceding)
+
+
+def _preceding_frames(numbered: DataFrame, preceding: int = 2) -> DataFrame:
     fanned = numbered.select(
-        "sensor_id", "seq", "temp",
+        "sensor_id", "seq", "temp", "fresh",
         F.explode(F.sequence(F.lit(0), F.lit(preceding))).alias("_off"), "rn")
     frames = (fanned.groupBy("sensor_id", (F.col("rn") + F.col("_off")).alias("_target"))
               .agg(F.max("temp").alias("max3"),
                    F.max(F.when(F.col("_off") == 0, F.col("seq"))).alias("seq"),
                    F.max(F.when(F.col("_off") == 0, F.col("temp"))).alias("temp"),
-                   F.max(F.when(F.col("_off") == 0, F.lit(True))).alias("_own")))
+                   F.max(F.when(F.col("_off") == 0, F.col("fresh"))).alias("_own")))
     return frames.where(F.col("_own")).select("seq", "sensor_id", "temp", "max3")
 
 
@@ -110,7 +121,10 @@ def max_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_tumble(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """One result per ``size`` consecutive readings of a sensor; a partial
     tail emits nothing."""
-    numbered = _numbered(spark, data_dir)
+    return _full_groups(_numbered(spark, data_dir), size)
+
+
+def _full_groups(numbered: DataFrame, size: int = 5) -> DataFrame:
     groups = (numbered.groupBy("sensor_id", ((F.col("rn") - 1) / size).cast("bigint").alias("_g"))
               .agg(F.count(F.lit(1)).alias("cnt"), F.sum("temp").alias("sum_temp")))
     return groups.where(F.col("cnt") == size).select(
@@ -121,7 +135,10 @@ def count_slide(spark: SparkSession, data_dir: str, size: int = 8, every: int =
     """The last ``size`` readings of a sensor, reported at rows size,
     size + every, ...; each reading joins the ceil(size / every) frames that
     contain it."""
-    numbered = _numbered(spark, data_dir)
+    return _full_slides(_numbered(spark, data_dir), size, every)
+
+
+def _full_slides(numbered: DataFrame, size: int = 8, every: int = 2) -> DataFrame:
     # frame ends r with r % every == size % every, rn <= r < rn + size
     first = F.col("rn") + F.pmod(F.lit(size) - F.col("rn"), F.lit(every))
     fanned = numbered.select(
@@ -419,3 +436,99 @@ def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _drain_event_count(spark, data_dir)
     return eventtime.late_rows(spark, root, "seq BIGINT, sensor_id STRING, tp BIGINT").select(
         "seq", "sensor_id", "tp", F.timestamp_micros("window_end_us").alias("window_end"))
+
+
+# --- per-sensor sequences as streams --------------------------------------------
+# Each micro-batch goes on from a few values or rows per sensor that the batch
+# before it left (see :mod:`rivulet.streaming.carry`).
+
+RUNNING = [Running("max_temp", "max", "temp"), Running("sum_temp", "sum", "temp")]
+RUNNING_STATE = "sensor_id STRING, max_temp INT, sum_temp BIGINT"
+RECENT_STATE = "sensor_id STRING, seq BIGINT, temp INT, rn BIGINT"
+RUN_STATE = ("sensor_id STRING, start STRUCT<arr: TIMESTAMP, seq: BIGINT>, end STRUCT<arr: TIMESTAMP, seq: BIGINT>, "
+             "n BIGINT, low INT, high INT")
+
+
+def _batch_bucket(rows: DataFrame):
+    return time_bucket("arr", bucket_seconds_for(rows, ["sensor_id"], "arr", BUCKET_TARGET_ROWS))
+
+
+def running_step(batch: DataFrame, state: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
+    """Running maximum and sum; carries both for each sensor."""
+    rows = batch.where("sensor_id is not null")
+    r = running_aggregates(rows, ["sensor_id"], ARRIVAL_ORDER, _batch_bucket(rows), RUNNING, carried=state)
+    return r.select("seq", "sensor_id", "temp", "max_temp", "sum_temp"), carry_totals(rows, ["sensor_id"], RUNNING, state)
+
+
+def recent_rows_step(frames, recent: int):
+    """Results of ``frames`` over numbered readings; carries each sensor's last ``recent`` readings.
+
+    That is one less than a frame holds, so no frame is complete twice.
+    """
+    def step(batch: DataFrame, state: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
+        rows = batch.where("sensor_id is not null")
+        before = state.groupBy("sensor_id").agg(F.max("rn").alias("rn"))
+        numbered = row_numbers(rows, ["sensor_id"], ARRIVAL_ORDER, _batch_bucket(rows), carried=before)
+        numbered = keep(numbered.select("sensor_id", "seq", "temp", "rn", F.lit(True).alias("fresh"))
+                        .unionByName(state.withColumn("fresh", F.lit(False))))
+        return frames(numbered), top_n(numbered, ["sensor_id"], [F.col("rn").desc()], recent).select("sensor_id", "seq", "temp", "rn")
+
+    return step
+
+
+def heating_step(batch: DataFrame, state: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
+    """Runs of rising temperature that are over; carries each sensor's open run."""
+    rows = batch.where("sensor_id is not null and temp is not null")
+    runs = keep(rising_runs(rows, ["sensor_id"], ARRIVAL_ORDER, "temp", _batch_bucket(rows), carried=state))
+    newest = runs.groupBy("sensor_id").agg(F.max("start").alias("start"))
+    return runs.join(newest, ["sensor_id", "start"], "left_anti"), runs.join(newest, ["sensor_id", "start"]).select(runs.columns)
+
+
+def running_max_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`running_max` over the readings as a stream."""
+    return running_max_sum_stream(spark, data_dir).drop("sum_temp")
+
+
+def running_max_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`running_max_sum` over the readings as a stream."""
+    root = drain(spark, data_dir, "sensor_readings", RUNNING_STATE, running_step)
+    return results_of(spark, root, "seq BIGINT, sensor_id STRING, temp INT, max_temp INT, sum_temp BIGINT")
+
+
+def rows_preceding_max_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`rows_preceding_max` over the readings as a stream."""
+    root = drain(spark, data_dir, "sensor_readings", RECENT_STATE, recent_rows_step(_preceding_frames, 2))
+    return results_of(spark, root, "seq BIGINT, sensor_id STRING, temp INT, max3 INT")
+
+
+def count_tumble_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`count_tumble` over the readings as a stream."""
+    root = drain(spark, data_dir, "sensor_readings", RECENT_STATE, recent_rows_step(_full_groups, 4))
+    return results_of(spark, root, "sensor_id STRING, window_no BIGINT, cnt BIGINT, sum_temp BIGINT")
+
+
+def count_slide_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`count_slide` over the readings as a stream."""
+    root = drain(spark, data_dir, "sensor_readings", RECENT_STATE, recent_rows_step(_full_slides, 7))
+    return results_of(spark, root, "sensor_id STRING, end_row BIGINT, cnt BIGINT, sum_temp BIGINT")
+
+
+def heating_alerts_of(spark: SparkSession, root: str, min_readings: int = 4) -> DataFrame:
+    """Every run of at least ``min_readings`` readings, those still open too."""
+    runs = results_of(spark, root, RUN_STATE).unionByName(last_state(spark, root, RUN_STATE))
+    return runs.where(F.col("n") >= min_readings).select(
+        "sensor_id", F.col("start.seq").alias("start_seq"), F.col("end.seq").alias("end_seq"), F.col("n").alias("readings"),
+        F.col("low").alias("start_temp"), F.col("high").alias("end_temp"))
+
+
+def heating_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of four readings or more in which a sensor keeps getting hotter."""
+    return heating_alerts_of(spark, drain(spark, data_dir, "sensor_readings", RUN_STATE, heating_step))
+
+
+HEATING_ALERTS_SQL = f"""
+WITH r AS (SELECT *, lag(temp) OVER ({_W}) AS before FROM {_KEYED} WHERE temp IS NOT NULL),
+g AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR temp <= before) OVER ({_W} ROWS UNBOUNDED PRECEDING) AS run FROM r)
+SELECT sensor_id, arg_min(seq, temp) AS start_seq, arg_max(seq, temp) AS end_seq, count(*) AS readings,
+  min(temp) AS start_temp, max(temp) AS end_temp
+FROM g GROUP BY sensor_id, run HAVING count(*) >= 4"""

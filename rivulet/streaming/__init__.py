@@ -1 +1 @@
-"""Structured Streaming forms: sources, stateful operators and idempotent sinks."""
+"""Structured Streaming forms: sources, carried state and idempotent sinks."""

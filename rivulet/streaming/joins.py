@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.sources.clicks import CLICK_FIELDS, decode_click_messages
-from rivulet.sources.orders import orders_of, parse_order_lines
+from rivulet.sources.orders import parse_order_lines
+
 
 def _join_columns() -> list:
     return [F.col("o.seq").alias("order_seq"), F.col("o.user"), F.col("o.product_id"), F.col("o.amount"),
@@ -19,15 +20,24 @@ def clicks_of_user_stream(messages: DataFrame, who: str) -> DataFrame:
     return decoded.where(F.col("is_click") & (F.col("user") == F.lit(who))).select(*CLICK_FIELDS)
 
 
-def product_join_stream(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+#: Copies of each product announcement; a product's orders spread over as many keys.
+PRODUCT_COPIES = 16
+
+
+def product_join_stream(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Stream-stream inner join of parsed orders and product announcements on
     the product id; either side may arrive first. Both sides stay in state
-    without limit, as the join has no time bound."""
-    orders = orders_of(parse_order_lines(order_lines)).alias("o")
-    return orders.join(products.alias("p"), F.col("o.product_id") == F.col("p.product_id")).select(*_join_columns())
+    without limit, as the join has no time bound.
+
+    Adaptive execution does not split a hot key on streams, so the few
+    announcements are copied and the orders of a product spread over the copies.
+    """
+    spread = orders.withColumn("copy", F.pmod("seq", F.lit(PRODUCT_COPIES)).cast("int")).alias("o")
+    copied = products.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_COPIES - 1)))).alias("p")
+    return spread.join(copied, (F.col("o.product_id") == F.col("p.product_id")) & (F.col("o.copy") == F.col("p.copy"))).select(*_join_columns())
 
 
-def product_join_ttl_stream(order_lines: DataFrame, products: DataFrame, ttl_seconds: int = 5) -> DataFrame:
+def product_join_ttl_stream(orders: DataFrame, products: DataFrame, ttl_seconds: int = 5) -> DataFrame:
     """The join restricted to rows arriving less than ``ttl_seconds`` apart.
 
     Both arrival columns carry a watermark of ``ttl_seconds`` and the join
@@ -38,7 +48,7 @@ def product_join_ttl_stream(order_lines: DataFrame, products: DataFrame, ttl_sec
     """
     delay = f"{ttl_seconds} seconds"
     width = ttl_seconds * 1_000_000
-    orders = (orders_of(parse_order_lines(order_lines)).withWatermark("arr", delay)
+    orders = (orders.withWatermark("arr", delay)
               .withColumn("_band", F.floor(F.unix_micros("arr") / F.lit(width)).cast("bigint")).alias("o"))
     prods = (products.withWatermark("arr", delay)
              .withColumn("_b0", F.floor(F.unix_micros("arr") / F.lit(width)).cast("bigint"))
@@ -57,12 +67,7 @@ def _drain_to_folder(df: DataFrame, out: str, checkpoint: str):
     run_available(for_each_batch(df, lambda b, i: write_batch(b, out, i), checkpoint))
 
 
-def _quarantine_bad_lines(order_lines: DataFrame, root: str, checkpoint: str) -> None:
-    from rivulet.sources.orders import bad_lines_of
-
-    _drain_to_folder(bad_lines_of(parse_order_lines(order_lines)), root, checkpoint)
-
-
+ORDER_SCHEMA = "seq BIGINT, arr TIMESTAMP, user STRING, product_id BIGINT, amount INT, order_ts TIMESTAMP"
 JOIN_SCHEMA = ("order_seq BIGINT, user STRING, product_id BIGINT, amount INT, order_ts TIMESTAMP, "
                "product_seq BIGINT, name STRING")
 
@@ -83,22 +88,27 @@ def clicks_of_user_drain(spark, data_dir: str, who: str = "zeta_crawler") -> Dat
 
 def product_join_drain(spark, data_dir: str, ttl_seconds: int = 0) -> DataFrame:
     """Join the stored order and product feeds as two streams (time-bounded
-    when ``ttl_seconds`` > 0), landing bad order lines in a quarantine; return
-    the joined rows."""
+    when ``ttl_seconds`` > 0); return the joined rows.
+
+    A first stream parses every line once, into a table of orders and a
+    quarantine of bad lines; the join reads the orders from there.
+    """
     from rivulet.session import fresh_dir
+    from rivulet.streaming.runner import for_each_batch, run_available, stream_session
+    from rivulet.streaming.sinks import write_split
     from rivulet.tables import stream_table
 
-    from rivulet.streaming.runner import stream_session
-
     base = fresh_dir(spark, "order-product-join")
     child = stream_session(spark)
-    lines = stream_table(child, data_dir, "order_feed")
+    columns = [c.split()[0] for c in ORDER_SCHEMA.split(", ")]
+    run_available(for_each_batch(
+        parse_order_lines(stream_table(child, data_dir, "order_feed")),
+        lambda b, i: write_split(b, i, "is_order", columns, f"{base}/orders", ["seq", "line"], f"{base}/quarantine"),
+        f"{base}/_checkpoint_lines"))
+    orders = child.readStream.schema(f"{ORDER_SCHEMA}, batch_id BIGINT").parquet(f"{base}/orders").drop("batch_id")
     products = stream_table(child, data_dir, "product_feed")
-    joined = (product_join_ttl_stream(lines, products, ttl_seconds) if ttl_seconds > 0
-              else product_join_stream(lines, products))
+    joined = product_join_ttl_stream(orders, products, ttl_seconds) if ttl_seconds > 0 else product_join_stream(orders, products)
     _drain_to_folder(joined, f"{base}/out", f"{base}/_checkpoint")
-    _quarantine_bad_lines(stream_table(stream_session(spark), data_dir, "order_feed"), f"{base}/quarantine",
-                          f"{base}/_checkpoint_quarantine")
     return spark.read.schema(JOIN_SCHEMA + ", batch_id BIGINT").parquet(f"{base}/out").drop("batch_id")
 
 

@@ -15,6 +15,7 @@ SCHEMAS: dict[str, str] = {
     "product_feed": "seq BIGINT, arr TIMESTAMP, product_id BIGINT, name STRING",
     "bids": "bid_id BIGINT, bidtime TIMESTAMP, price DECIMAL(10,2), item STRING, supplier STRING",
     "exam_scores": "student_id BIGINT, name STRING, subject STRING, score DOUBLE",
+    "score_feed": "seq BIGINT, arr TIMESTAMP, student_id BIGINT, name STRING, subject STRING, score DOUBLE",
     "score_sheets": "id DECIMAL(10,2), name STRING, scores STRING",
     "employees": "emp_id BIGINT, name STRING, dept_id INT",
     "member_profiles": "id DECIMAL(10,2), name STRING, age INT, introduction STRING",

@@ -8,7 +8,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ["sensor_readings", "click_msgs", "order_feed", "product_feed", "bids", "exam_scores",
+TABLES = ["sensor_readings", "click_msgs", "order_feed", "product_feed", "bids", "exam_scores", "score_feed",
           "score_sheets", "employees", "member_profiles", "behavior_log", "word_counts"]
 
 

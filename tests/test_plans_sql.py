@@ -3,7 +3,7 @@ tables and on the tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from rivulet.plans import behavior, bids, click_delivery, clicks, employees, orders, profiles, scores, sensors
+from rivulet.plans import behavior, bids, click_delivery, clicks, employees, orders, profiles, reports, scores, sensors
 from tests.helpers import same
 
 JOBS = [
@@ -60,6 +60,12 @@ JOBS = [
     (profiles.intro_substring_inclusive, profiles.INTRO_SUBSTRING_INCLUSIVE_SQL),
     (profiles.intro_substring_sql, profiles.INTRO_SUBSTRING_RANGE_SQL),
     (profiles.concat_profile_columns, profiles.CONCAT_PROFILE_COLUMNS_SQL),
+    (reports.also_bought, reports.ALSO_BOUGHT_SQL),
+    (reports.conversion_funnel, reports.CONVERSION_FUNNEL_SQL),
+    (reports.cumulative_visitors, reports.CUMULATIVE_VISITORS_SQL),
+    (reports.page_flow, reports.PAGE_FLOW_SQL),
+    (reports.hourly_sales, reports.HOURLY_SALES_SQL),
+    (reports.minute_series, reports.MINUTE_SERIES_SQL),
     (employees.metastore_functions, employees.METASTORE_FUNCTIONS_SQL),
 ]
 
@@ -72,6 +78,14 @@ def test_job_equals_sql(spark, duck, data_root, scale, job, sql):
 
 
 STREAM_JOBS = [
+    (sensors.running_max_stream, sensors.RUNNING_MAX_SQL),
+    (sensors.running_max_sum_stream, sensors.RUNNING_MAX_SUM_SQL),
+    (sensors.rows_preceding_max_stream, sensors.ROWS_PRECEDING_MAX_SQL),
+    (sensors.count_tumble_stream, sensors.COUNT_TUMBLE_SQL),
+    (sensors.count_slide_stream, sensors.COUNT_SLIDE_SQL),
+    (sensors.heating_alerts_stream, sensors.HEATING_ALERTS_SQL),
+    (scores.top2_retract_changelog, scores.TOP2_RETRACT_CHANGELOG_SQL),
+    (clicks.counts_retract_changelog_drain, clicks.COUNTS_RETRACT_CHANGELOG_SQL),
     (sensors.event_tumble_count_stream, sensors.EVENT_TUMBLE_COUNT_SQL),
     (sensors.late_rows_stream, sensors.LATE_ROWS_SQL),
     (clicks.event_tumble_per_user_stream, clicks.EVENT_TUMBLE_PER_USER_SQL),

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from rivulet.plans import clicks, orders
+from rivulet.sources.orders import orders_of, parse_order_lines
 from rivulet.streaming.joins import clicks_of_user_stream, product_join_stream, product_join_ttl_stream
 from rivulet.streaming.runner import run_available
 from rivulet.tables import SCHEMAS
@@ -48,11 +49,11 @@ def test_product_joins_stream(spark, small):
     base = tempfile.mkdtemp(prefix="rivulet-sj-")
     _feed(f"{small}/order_feed.parquet", f"{base}/orders", 3, ["arr", "seq"])
     _feed(f"{small}/product_feed.parquet", f"{base}/products", 3, ["arr", "seq"])
-    plain = _drain(spark, product_join_stream(_stream(spark, f"{base}/orders", "order_feed"),
+    plain = _drain(spark, product_join_stream(orders_of(parse_order_lines(_stream(spark, f"{base}/orders", "order_feed"))),
                                               _stream(spark, f"{base}/products", "product_feed")),
                    os.path.join(base, "plain"))
     assert bag(plain.collect()) == bag(orders.product_join(spark, small).collect())
-    ttl = _drain(spark, product_join_ttl_stream(_stream(spark, f"{base}/orders", "order_feed"),
+    ttl = _drain(spark, product_join_ttl_stream(orders_of(parse_order_lines(_stream(spark, f"{base}/orders", "order_feed"))),
                                                 _stream(spark, f"{base}/products", "product_feed")),
                  os.path.join(base, "ttl"))
     assert bag(ttl.collect()) == bag(orders.product_join_ttl(spark, small).collect())

@@ -2,6 +2,7 @@
 after a restart from the checkpoint."""
 
 import collections
+import datetime
 import os
 import tempfile
 import time
@@ -10,19 +11,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import scores, sensors
+from rivulet.plans import clicks, scores, sensors
+from rivulet.streaming.carry import carried_job, results_of
 from rivulet.streaming.runner import run_available
-from rivulet.streaming.stateful import keyed_sequence, top_n_changelog
 from rivulet.tables import SCHEMAS
-from tests.helpers import bag
-
-KIND_TO_BATCH = {
-    "running": lambda s, d: sensors.running_max_sum(s, d),
-    "rows_preceding": lambda s, d: sensors.rows_preceding_max(s, d),
-    "count_tumble": lambda s, d: sensors.count_tumble(s, d),
-    "count_slide": lambda s, d: sensors.count_slide(s, d),
-    "max_changelog": lambda s, d: sensors.max_retract_changelog(s, d),
-}
+from tests.helpers import same
 
 
 def _write_chunks(table, folder, n, first=0):
@@ -38,74 +31,72 @@ def _write_chunks(table, folder, n, first=0):
     return paths
 
 
-def _ordered_sensors(data_dir):
-    t = pq.read_table(f"{data_dir}/sensor_readings.parquet")
-    idx = pc.sort_indices(t, sort_keys=[("arr", "ascending"), ("seq", "ascending")])
-    return t.take(idx)
-
-
-def _collect(spark, df, checkpoint, out):
-    def sink(batch, batch_id):
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    run_available(df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
+def _source(spark, name, folder):
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-@pytest.mark.parametrize("kind", sorted(KIND_TO_BATCH))
-def test_keyed_sequence_equals_batch(spark, small, kind):
-    table = _ordered_sensors(small)
+def _in_batches(spark, data_dir, name, order, state_schema, step):
+    """Run a table in five micro-batches, with a restart before the last two."""
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    table = table.take(pc.sort_indices(table, sort_keys=[(c, "ascending") for c in order]))
     base = tempfile.mkdtemp(prefix="rivulet-stream-")
     src = os.path.join(base, "src")
     os.makedirs(src)
-    _write_chunks(table.slice(0, table.num_rows * 2 // 3), src, 3)
-    stream = (spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(src))
-    out = os.path.join(base, "out")
-    _collect(spark, keyed_sequence(stream, kind), os.path.join(base, "ckpt"), out)
-    # restart from the checkpoint after more input arrived
-    _write_chunks(table.slice(table.num_rows * 2 // 3), src, 2, first=3)
-    stream = (spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(src))
-    _collect(spark, keyed_sequence(stream, kind), os.path.join(base, "ckpt"), out)
-    got = bag(spark.read.parquet(out).drop("batch_id").collect())
-    want = bag(KIND_TO_BATCH[kind](spark, small).collect())
-    assert got == want
-
-
-def test_top_n_changelog_stream_equals_native_batch(spark, small):
-    t = pq.read_table(f"{small}/exam_scores.parquet")
-    t = t.take(pc.sort_indices(t, sort_keys=[("student_id", "ascending"), ("name", "ascending"),
-                                             ("score", "ascending")]))
-    base = tempfile.mkdtemp(prefix="rivulet-stream-")
-    src = os.path.join(base, "src")
-    os.makedirs(src)
-    _write_chunks(t, src, 4)
-    stream = spark.readStream.schema(SCHEMAS["exam_scores"]).option("maxFilesPerTrigger", 1).parquet(src)
-    out = os.path.join(base, "out")
-    _collect(spark, top_n_changelog(stream), os.path.join(base, "ckpt"), out)
-    got = spark.read.parquet(out).drop("batch_id")
-    batch = scores.top2_retract_changelog(spark, small)
-    assert bag(got.collect()) == bag(batch.collect())
-    # law: adds minus withdrawals leave exactly the final top two per subject
-    live = collections.Counter()
-    for r in batch.collect():
-        live[(r.subject, r.rank, r.score)] += 1 if r.is_add else -1
-    assert all(v in (0, 1) for v in live.values())
-    want = {(r.subject, r.rank, r.score) for r in scores.top2_per_subject(spark, small).collect()}
-    assert {k for k, v in live.items() if v} == want
+    cut = table.num_rows * 2 // 3
+    for rows, files, first in ((table.slice(0, cut), 3, 0), (table.slice(cut), 2, 3)):
+        _write_chunks(rows, src, files, first)
+        run_available(carried_job(_source(spark, name, src), base, f"{base}/checkpoint", state_schema, step))
+    assert len([f for f in os.listdir(f"{base}/out") if f.startswith("batch_id=")]) == 5
+    return base
+
+
+SENSOR_STEPS = {
+    "running": (sensors.RUNNING_STATE, sensors.running_step, sensors.RUNNING_MAX_SUM_SQL,
+                "seq BIGINT, sensor_id STRING, temp INT, max_temp INT, sum_temp BIGINT"),
+    "preceding": (sensors.RECENT_STATE, sensors.recent_rows_step(sensors._preceding_frames, 2), sensors.ROWS_PRECEDING_MAX_SQL,
+                  "seq BIGINT, sensor_id STRING, temp INT, max3 INT"),
+    "tumble": (sensors.RECENT_STATE, sensors.recent_rows_step(sensors._full_groups, 4), sensors.COUNT_TUMBLE_SQL,
+               "sensor_id STRING, window_no BIGINT, cnt BIGINT, sum_temp BIGINT"),
+    "slide": (sensors.RECENT_STATE, sensors.recent_rows_step(sensors._full_slides, 7), sensors.COUNT_SLIDE_SQL,
+              "sensor_id STRING, end_row BIGINT, cnt BIGINT, sum_temp BIGINT"),
+}
 
 
-def test_top_n_changelog_stream_restart(spark, small):
-    t = pq.read_table(f"{small}/exam_scores.parquet")
-    t = t.take(pc.sort_indices(t, sort_keys=[("student_id", "ascending"), ("name", "ascending"),
-                                             ("score", "ascending")]))
-    base = tempfile.mkdtemp(prefix="rivulet-stream-")
-    src = os.path.join(base, "src")
-    os.makedirs(src)
-    half = t.num_rows // 2
-    _write_chunks(t.slice(0, half), src, 2)
-    out = os.path.join(base, "out")
-    for first in (None, 2):
-        if first is not None:
-            _write_chunks(t.slice(half), src, 2, first=first)
-        stream = spark.readStream.schema(SCHEMAS["exam_scores"]).option("maxFilesPerTrigger", 1).parquet(src)
-        _collect(spark, top_n_changelog(stream), os.path.join(base, "ckpt"), out)
-    got = spark.read.parquet(out).drop("batch_id")
-    assert bag(got.collect()) == bag(scores.top2_retract_changelog(spark, small).collect())
+@pytest.mark.parametrize("kind", SENSOR_STEPS)
+def test_sensor_sequences_carry_on_across_batches_and_restarts(spark, duck, small, kind):
+    state, step, sql, schema = SENSOR_STEPS[kind]
+    root = _in_batches(spark, small, "sensor_readings", ("arr", "seq"), state, step)
+    same(results_of(spark, root, schema), duck(small), sql)
+
+
+def test_open_runs_carry_on_across_batches_and_restarts(spark, duck, small):
+    root = _in_batches(spark, small, "sensor_readings", ("arr", "seq"), sensors.RUN_STATE, sensors.heating_step)
+    same(sensors.heating_alerts_of(spark, root), duck(small), sensors.HEATING_ALERTS_SQL)
+
+
+def test_running_sums_stay_exact_integers(spark):
+    state = spark.createDataFrame([("a", 1, 2**53)], sensors.RUNNING_STATE)
+    now = datetime.datetime(2025, 1, 1)
+    batch = spark.createDataFrame([(1, "a", 0, 1, now), (2, "a", 0, None, now)], SCHEMAS["sensor_readings"])
+    results, after = sensors.running_step(batch, state, lambda df: df)
+    assert [r.sum_temp for r in results.orderBy("seq").collect()] == [2**53 + 1] * 2
+    assert after.first().sum_temp == 2**53 + 1
+
+
+def test_top_two_changes_carry_on_and_leave_the_final_top_two(spark, duck, small):
+    root = _in_batches(spark, small, "score_feed", ("arr", "seq"), scores.TOP2_STATE, scores.top2_changelog_step)
+    got = results_of(spark, root, "arr TIMESTAMP, seq BIGINT, is_add BOOLEAN, subject STRING, score DOUBLE, rank INT")
+    same(got, duck(small), scores.TOP2_RETRACT_CHANGELOG_SQL)
+    live = collections.Counter()
+    for r in got.collect():
+        live[r.subject, r.rank, r.score] += 1 if r.is_add else -1
+    best = collections.defaultdict(list)
+    for r in spark.read.parquet(f"{small}/score_feed.parquet").where("score is not null").collect():
+        best[r.subject] = sorted([*best[r.subject], r.score], reverse=True)[:2]
+    assert {k: n for k, n in live.items() if n} == {(s, i + 1, v): 1 for s, top in best.items() for i, v in enumerate(top)}
+
+
+def test_click_count_changes_carry_on_across_batches_and_restarts(spark, duck, small):
+    root = _in_batches(spark, small, "click_msgs", ("msg_time", "msg_offset"), clicks.COUNTS_STATE, clicks.counts_changelog_step)
+    same(results_of(spark, root, "msg_offset BIGINT, is_add BOOLEAN, user STRING, cnt BIGINT"), duck(small),
+         clicks.COUNTS_RETRACT_CHANGELOG_SQL)
