@@ -24,8 +24,21 @@ from rivulet.llm.common import let, read_corpus
 ROUNDS = 8
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 TOKEN = r"(?i:token|secret|password|api_?key)\s?[=:]\s?\"[^\"\s]{8,}\""
-#: Seven to nineteen digits, with at most two separators between neighbours.
-NUMBER = r"(?<![\w.])(?:\+|\()?\d(?:[ ().\-/]{0,2}\d){3,18}(?![\w])"
+_BEGIN, _STOP = r"(?<![\w.])", r"(?!\w)"
+#: The time of a timestamp may follow its date.
+DATE = r"\d{4}-\d\d-\d\d(?:(?!\w)|(?=[Tt]\d\d))"
+ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d|\w)"
+SECURITY_NUMBER = r"\d{3}-\d\d-\d{4}(?!-?\d|\w)"
+#: In one piece, or in the groups printed on cards: 4-4-4-4, 4-4-4-4-3, 4-6-5 and 4-6-4.
+CARD = r"(?:\d{13,19}|\d{4}(?:[ \-]\d{4}){3}(?:[ \-]\d{3}(?![\d/:]))?|\d{4}[ \-]\d{6}[ \-]\d{4,5})(?!\w)"
+_EXACT = f"{DATE}|{ADDRESS}|{SECURITY_NUMBER}|{CARD}"
+#: What follows a telephone number after a separator and is no part of it: another
+#: value, a time, a fraction, or a single last digit.
+_NEXT = rf"(?:{_EXACT}|\d\d?[:/]\d|\d(?![ .\-]?\d))"
+#: With a country code or a bracketed area code: ten digits as in North America, or 8 to 15 in any groups.
+TELEPHONE = (rf"(?:(?:\+1[ .\-]?)?\(\d{{3}}\)[ .\-]?|\+1[ .\-]?\d{{3}}[ .\-]?)\d{{3}}[ .\-]?\d{{4}}{_STOP}"
+             rf"|[+(]\d(?:(?:[ ().\-/]{{1,2}}(?!{_NEXT}))?\d){{7,14}}{_STOP}")
+NUMBER = f"{_BEGIN}(?:{_EXACT}|{TELEPHONE})"
 FOUND = f"{EMAIL}|{TOKEN}|{NUMBER}"
 
 #: The dates that are permuted among themselves: 1900-01-01 to 2099-12-31, 17 x 4297 days.
@@ -88,13 +101,32 @@ def permute_text(value: Column, key: str, reverse: bool = False, hexadecimal: bo
     return F.aggregate(_rounds(reverse), start, step, lambda x: F.concat(x["l"], x["r"]))
 
 
+def _checksum(digits: Column) -> Column:
+    """The sum of a card number's digits that its check digit makes a multiple of ten."""
+    one_by_one = F.reverse(F.split(F.regexp_replace(digits, r"\D", ""), ""))
+    return F.aggregate(F.transform(one_by_one, lambda c, i: let(
+        c.cast("int") * F.when(i % 2 == 1, 2).otherwise(1), lambda d: F.when(d > 9, d - 9).otherwise(d))), F.lit(0), lambda a, d: a + d)
+
+
 def _card(value: Column, key: str, reverse: bool) -> Column:
-    """Permute all digits but the last, which is the check digit, and compute that anew."""
+    """Permute all digits but the last, and choose that so that the checksum's last digit stays."""
     head = permute_text(F.regexp_extract(value, r"^(.*)\d$", 1), key, reverse)
-    digits = lambda h: F.reverse(F.split(F.regexp_replace(h, r"\D", ""), ""))
-    total = lambda h: F.aggregate(F.transform(digits(h), lambda c, i: let(
-        c.cast("int") * F.when(i % 2 == 0, 2).otherwise(1), lambda d: F.when(d > 9, d - 9).otherwise(d))), F.lit(0), lambda a, d: a + d)
-    return let(head, lambda h: F.concat(h, F.pmod(-total(h), F.lit(10)).cast("string")))
+    return let(head, lambda h: F.concat(h, F.pmod(_checksum(value) - _checksum(F.concat(h, F.lit("0"))), F.lit(10)).cast("string")))
+
+
+def _long_card(value: Column, key: str, reverse: bool) -> Column:
+    """Sixteen digits in groups and three more: a card number and its security
+    code, or a card number of 19 digits.
+
+    The first sixteen keep their checksum, so it is told in the same way from
+    the pseudonym which of the two it is.
+    """
+    first, rest = F.substr(value, F.lit(1), F.lit(19)), F.substr(value, F.lit(20))
+    valid = lambda number: _checksum(number) % 10 == 0
+    tail = F.concat(F.substr(rest, F.lit(1), F.lit(1)), permute_text(F.substr(rest, F.lit(2), F.lit(2)), key, reverse))
+    checked = lambda head: let(head, lambda h: F.concat(h, F.pmod(-_checksum(F.concat(h, F.lit("0"))), F.lit(10)).cast("string")))
+    return F.when(valid(first) | valid(value), let(_card(first, key, reverse), lambda start: F.when(
+        valid(start), F.concat(start, rest)).otherwise(checked(F.concat(start, tail))))).otherwise(value)
 
 
 def _address(value: Column, key: str, reverse: bool) -> Column:
@@ -143,6 +175,7 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
             .when(is_date, _date(value, key, reverse))
             .when(value.rlike(rf"^{octet}(?:\.{octet}){{3}}$"), _address(value, key, reverse))
             .when(value.rlike(r"^\d{3}-\d\d-\d{4}$") & ~value.rlike(r"^(000|666|9)|-00-|-0000$"), _security_number(value, key, reverse))
+            .when(value.rlike(r"^\d{4}(?:[ \-]\d{4}){3}[ \-]\d{3}$"), _long_card(value, key, reverse))
             .when(value.rlike(r"^\d[\d \-]+$") & F.length(digits).between(13, 19) & F.call_function("luhn_check", digits), _card(value, key, reverse))
             .when(value.rlike(phone) & F.length(digits).between(8, 15), F.concat(
                 F.regexp_extract(value, phone, 1), permute_text(F.regexp_extract(value, phone, 2), key, reverse)))

@@ -86,6 +86,22 @@ def test_pseudonyms_keep_format_and_links_and_can_be_reversed(spark):
     assert [r.text for r in pseudonyms.pseudonymize(docs, "other").orderBy("doc_id").collect()] != out
 
 
+def test_neighbouring_values_are_each_replaced(spark):
+    # Made-up personal data; each part in brackets is one value, the rest must stay.
+    marked = [
+        "[+1 (017) 555-7713] [97.51.17.173]", "[078-05-1120]. 3 [1984-02-29]", "[4845168114407329] 12/27", "[4845 1681 1440 7329] 12/27",
+        "[4845-1681-1440-7329] 123", "[2020-01-01] 10:30:00", "[2020-01-01]T10:30", "[+49 30 1234567] [2020-01-01] [078-05-1120]",
+        "[+33 1 42 68 53 00] 3 [(017) 555-7713] [(018) 555-7714] 10:30", "[6212 3456 7890 1234 569]", "[3782 822463 10005] [4845168114407329]",
+    ]
+    texts = [re.sub(r"[\[\]]", "", m) for m in marked]
+    hidden = pseudonyms.pseudonymize(_docs(spark, texts), "key")
+    for m, after in zip(marked, [r.text for r in hidden.orderBy("doc_id").collect()], strict=True):
+        shape = "".join(f"({re.sub(r'[0-9]+', '[0-9]+', re.escape(p))})" if i % 2 else re.escape(p) for i, p in enumerate(re.split(r"[\[\]]", m)))
+        found = re.fullmatch(shape, after)
+        assert found and not set(found.groups()) & set(re.findall(r"\[(.*?)\]", m)), (m, after)
+    assert [r.text for r in pseudonyms.pseudonymize(hidden, "key", reverse=True).orderBy("doc_id").collect()] == texts
+
+
 def test_number_permutation_is_one_to_one(spark):
     found = spark.range(17 * 23).select(pseudonyms.permute_number(F.col("id"), (17, 23), "k").alias("p"))
     assert sorted(r.p for r in found.collect()) == list(range(17 * 23))
