@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rivulet.llm import decontamination, near_copies, repeated_bytes, sentence_spans
 
 SCHEMA = "doc_id long, text string, id string, node string"
@@ -132,3 +133,19 @@ def test_skipping_search_finds_what_a_full_search_finds():
                 scores[item] += weight
         found = dict(index.search(terms, 0.4))
         assert found.keys() >= {i for i, s in scores.items() if s > 0.4 + 1e-9} and all(s >= 0.4 - 1e-9 for s in found.values())
+
+
+def test_clean_documents_stay_when_ids_are_null_or_repeated(spark, tmp_path):
+    rng = random.Random(10)
+    text = lambda n: " ".join(_words(rng, n))
+    copy, item, clean = text(60), text(20) + ". " + text(8) + ".", [text(50) for _ in range(3)]
+    rows = [(1, copy, "a"), (None, copy, "a"), (None, clean[0], "a"), (5, copy, "b"), (5, clean[1], "a"), (None, None, "a"),
+            (None, clean[2], "a"), (None, clean[2], "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([(1, copy), (None, clean[0]), (5, clean[1]), (None, None), (None, clean[2])])
+
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, text(40) + " " + item), (None, clean[0]), (7, item), (7, clean[1]), (None, None)]
+    left = corpus_pipeline.drop_benchmark_items(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([rows[1], rows[3], rows[4]])
