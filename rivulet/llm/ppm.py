@@ -11,6 +11,11 @@ The trie is learned once and does not change while texts are scored. What is
 ruled out at a context then depends on the next longer one only, which lets
 numpy score all bytes of many texts together.
 
+The trie has every sequence of the corpus and grows with it, so it is kept in
+parts. All longer contexts that end with the same three bytes are in one part;
+sequences of up to three bytes are few and known to every task. Bytes are
+scored where their part is, except those after the most frequent contexts.
+
 A plain word model (counts plus one) is scored beside it for comparison.
 """
 
@@ -21,19 +26,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rivulet.llm.common import land, read_corpus, text_bucket
 from rivulet.session import ship_package
 
 #: Bytes of the longest context.
 ORDER = 6
-#: A trie node is kept if it saw at least this share of all training bytes, so
-#: a trie has at most 2**21 nodes on each level, however large the corpus is.
-NODE_SHARE = 2.0**-21
+#: Sequences of so many bytes and fewer are known to every task.
+SHORT = 3
+#: So many of the most frequent sequences are scored in each task, without their part.
+OFTEN = 1 << 20
+#: Parts of the trie for each shuffle partition.
+PARTS = 8
 #: Words with a larger share of all training words than this are looked up in
 #: each task; there are at most 2**17 of them. All others are joined.
 WORD_SHARE = 2.0**-17
@@ -41,6 +52,7 @@ WORD_SHARE = 2.0**-17
 ESCAPE = 1.0
 _END = b"\xff"
 _AT_ONCE = 1 << 20
+_MODEL = "word binary, gram bigint, n bigint, part int, parts int, grams binary, counts binary, often binary, scores binary"
 
 
 def contexts(data: np.ndarray) -> np.ndarray:
@@ -109,53 +121,75 @@ class _Table:
         return found
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, the highest byte of each first."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
+
+
+def _part(codes: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each byte: by the ``SHORT`` bytes before it."""
+    ends = codes >> np.uint64(8 * (ORDER - SHORT)) & np.uint64((1 << 8 * SHORT) - 1)
+    return ((ends * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+
+
+def levels(keys: np.ndarray, counts: np.ndarray, lengths: range, longest: int = ORDER + 1) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Counts of the sequences of each of ``lengths`` bytes, from those of the ``longest``."""
+    return [_merge([(keys >> np.uint64(8 * (longest - n)), counts)]) for n in lengths]
+
+
 class Trie:
     """Byte contexts with counts, prepared for scoring.
 
-    ``levels[k]`` has the sequences of k + 1 bytes (a context of k bytes and
-    the byte that followed, on top) and their counts.
+    ``levels`` go on from those of ``shorter``. Level k has the sequences of
+    k + 1 bytes (a context of k bytes and the byte that followed, on top) and
+    their counts.
     """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.grams, self.contexts = [], []
-        self.first, self.count = [], []  # log10 of: probability without exclusions, count
-        self.escape, self.rest, self.again = [], [], []  # per context, see below
-        before = None  # of the next shorter contexts: counts dropped and kept, escape weights
-        for k, (keys, counts) in enumerate(levels):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], shorter: Trie | None = None):
+        old = shorter.__dict__ if shorter else {}
+        self.grams, self.contexts = [*old.get("grams", [])], [*old.get("contexts", [])]
+        # log10 of: probability without exclusions, count
+        self.first, self.count = [*old.get("first", [])], [*old.get("count", [])]
+        # Per context, see below.
+        self.escape, self.rest, self.again = [*old.get("escape", [])], [*old.get("rest", [])], [*old.get("again", [])]
+        self.last = old.get("last")  # of the longest level: counts, and per context their sum and escape weight
+        for k, (keys, counts) in enumerate(levels, len(self.grams)):
             context, of = np.unique(keys & np.uint64((1 << 8 * k) - 1), return_inverse=True)
-            kept, kinds = np.bincount(of, counts), np.bincount(of) * ESCAPE
+            seen, kinds = np.bincount(of, counts), np.bincount(of) * ESCAPE
             self.grams.append(_Table(keys))
             self.contexts.append(_Table(context))
-            # What followed a context too rarely to be kept makes an escape likelier.
-            seen = np.append(levels[k - 1][1], 0)[self.grams[k - 1].find(context)] if k else np.array([float(sum(counts))])
-            dropped = np.maximum(seen - kept, 0)
-            total = kept + dropped + kinds
             self.count.append(np.log10(counts))
-            self.first.append(np.log10(counts / total[of]))
-            self.escape.append(np.log10((dropped + kinds) / total))
+            self.first.append(np.log10(counts / (seen + kinds)[of]))
+            self.escape.append(np.log10(kinds / (seen + kinds)))
             # After an escape from here, the shorter context lacks the bytes seen here.
-            if before:
-                same = self.grams[k - 1].find(keys >> np.uint64(8))
+            if self.last:
+                before, before_seen, before_kinds = self.last
                 parent = self.contexts[k - 1].find(context >> np.uint64(8))
-                left = before[1][parent] - np.bincount(of, levels[k - 1][1][same])
-                again = before[0][parent] + np.maximum(before[2][parent] - kinds, ESCAPE)
+                left = before_seen[parent] - np.bincount(of, before[self.grams[k - 1].find(keys >> np.uint64(8))])
+                again = np.maximum(before_kinds[parent] - kinds, ESCAPE)
             else:
                 left, again = np.zeros(len(context)), 256 - np.bincount(of).astype(float)
             self.rest.append(np.log10(np.maximum(left + again, 1e-9)))
             self.again.append(np.where(left > 0, np.log10(again / np.maximum(left + again, 1e-9)), 0.0))
-            before = dropped, kept, kinds
+            self.last = counts, seen, kinds
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """log10 of the probability of each byte after its context."""
         out = np.zeros(len(codes))
         if not self.grams:
             return out - np.log10(256)
-        at, escaped = np.arange(len(codes)), np.full(len(codes), -1, np.int32)
-        for k in range(ORDER, -1, -1):
+        at, escaped, longest = np.arange(len(codes)), np.full(len(codes), -1, np.int32), len(self.grams) - 1
+        for k in range(longest, -1, -1):
             keys = codes >> np.uint64(8 * (ORDER - k))
             gram = self.grams[k].find(keys)
             hit = gram >= 0
-            if k == ORDER:
+            if k == longest:
                 out[hit] = self.first[k][gram[hit]]
             else:
                 here, from_ = gram[hit], escaped[hit]
@@ -165,7 +199,7 @@ class Trie:
             context = self.contexts[k].find(keys[miss] & np.uint64((1 << 8 * k) - 1))
             known = context >= 0
             cost = self.escape[k][context]
-            if k < ORDER:
+            if k < longest:
                 cost = np.where(escaped < 0, cost, self.again[k + 1][escaped])
             out[at] += np.where(known, cost, 0.0)
             escaped = np.where(known, context, escaped)
@@ -174,26 +208,27 @@ class Trie:
         out[at] -= self.rest[0][escaped]
         return out
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each text."""
-        scores = []
-        for group in _groups(texts):
-            data, starts = _joined(group)
-            codes = contexts(data)
-            values = np.concatenate([self.log10(codes[i : i + _AT_ONCE]) for i in range(0, len(codes), _AT_ONCE)])
-            ends = np.append(starts[1:], len(data)) - ORDER
-            total = np.add.reduceat(values, np.stack([starts, ends], axis=1).ravel()[:-1])[::2]
-            scores.append(total)
-        return np.concatenate(scores) if scores else np.zeros(0)
+
+def _text_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The code of every byte of the texts and of their ends, and the text it is in."""
+    data, starts = _joined(texts)
+    codes, keep = contexts(data), np.ones(len(data) - ORDER, bool)
+    keep[(starts[1:, None] - np.arange(1, ORDER + 1)).ravel()] = False
+    return codes[keep], np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
 
 
 def count_corpus(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Word counts (``word``, ``n``) and counts of byte sequences (``gram``, ``n``).
+    """Word counts (``word``, ``n``) and the trie.
 
+    The trie's table has the counts of sequences of ``SHORT`` bytes (``gram``,
+    ``n``) and a row for each part: ``n`` sequences of ``ORDER`` + 1 bytes,
+    their counts, and the most frequent ones with their scores.
     ASCII letters count in lower case. Each text adds one end: the null word,
     and the mark after its last byte. A null text is an empty one.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
+    parts = PARTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[bytes | None] = Counter()
@@ -201,11 +236,13 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Da
 
         def out() -> Iterator[pa.RecordBatch]:
             if words:
-                yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.nulls(len(words), pa.int64()),
-                                                  pa.array(words.values(), pa.int64())], ["word", "gram", "n"])
+                places = [xxhash.xxh32_intdigest(w or b"") % parts for w in words]
+                yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(words.keys(), pa.binary()), pa.nulls(len(words), pa.int64()),
+                                                  pa.array(words.values(), pa.int64())], ["part", "word", "gram", "n"])
             if grams:
                 keys, counts = _merge(grams)
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.binary()), pa.array(keys.astype(np.int64)), pa.array(counts)], ["word", "gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(_part(keys, parts)), pa.nulls(len(keys), pa.binary()), pa.array(keys.astype(np.int64)),
+                                                  pa.array(counts)], ["part", "word", "gram", "n"])
             words.clear()
             grams.clear()
 
@@ -215,59 +252,109 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Da
                 for text in group:
                     words.update(text.split())
                 words[None] += len(group)
-                data, starts = _joined(group)
-                codes = contexts(data)
-                keep = np.ones(len(codes), bool)
-                keep[(starts[1:, None] - np.arange(1, ORDER + 1)).ravel()] = False
+                codes, _ = _text_codes(group)
                 for i in range(0, len(codes), _AT_ONCE):
-                    part = slice(i, i + _AT_ONCE)
-                    grams.append(np.unique(codes[part][keep[part]], return_counts=True))
+                    grams.append(np.unique(codes[i : i + _AT_ONCE], return_counts=True))
                 if len(words) + sum(len(k) for k, _ in grams) > 2 * _AT_ONCE:
                     yield from out()
         yield from out()
 
-    rows = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "word binary, gram bigint, n bigint")
-    counts = land(rows.groupBy("word", "gram").agg(F.sum("n").alias("n")), "corpus-counts")
-    return counts.where("gram is null").select("word", "n"), counts.where("gram is not null").select("gram", "n")
-
-
-def build_trie(grams: DataFrame) -> Trie:
-    """The trie of all sequences that saw their share of the training bytes."""
-    total = grams.agg(F.sum("n")).first()[0]
-    if not total:
-        return Trie([])
-    levels = []
-    for k in range(ORDER + 1):
-        gram = F.shiftrightunsigned("gram", 8 * (ORDER - k))
-        found = grams.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n")).where(F.col("n") >= total * NODE_SHARE).toArrow()
-        keys = found.column("gram").to_numpy().astype(np.uint64)
-        order = np.argsort(keys)
-        levels.append((keys[order], found.column("n").to_numpy()[order].astype(np.float64)))
-    return Trie(levels)
-
-
-def score_texts(docs: DataFrame, words: DataFrame, trie: Trie, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def merge(rows: pa.Table) -> pa.Table:
+        is_word = rows["gram"].is_null()
+        words = rows.filter(is_word).group_by("word").aggregate([("n", "sum")])
+        out = [{"word": words["word"], "n": words["n_sum"]}]
+        rows = rows.filter(pyarrow.compute.invert(is_word))
+        if len(rows):
+            keys, counts = _merge([(rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy())])
+            (short, n), = levels(keys, counts, range(SHORT, SHORT + 1))
+            out.append({"gram": short.astype(np.int64), "n": n})
+            _, of = np.unique(keys & np.uint64((1 << 8 * ORDER) - 1), return_inverse=True)
+            scores = np.log10(counts / (np.bincount(of, counts) + np.bincount(of) * ESCAPE)[of])
+            often = np.argsort(-counts, kind="stable")[: max(1, OFTEN // parts)]
+            out.append({"n": [len(keys)], "part": rows["part"][:1], "parts": [parts], "grams": [_packed(np.diff(keys, prepend=np.uint64(0)))],
+                        "counts": [_packed(counts)], "often": [keys[often].tobytes()], "scores": [scores[often].tobytes()]})
+        return pa.concat_tables([_table(columns, kinds) for columns in out])
+
+    kinds = to_arrow_schema(StructType.fromDDL(_MODEL))
+    rows = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "part int, word binary, gram bigint, n bigint")
+    model = land(rows.groupBy("part").applyInArrow(merge, _MODEL), "corpus-counts")
+    return model.where("gram is null and part is null").select("word", "n"), model.where("gram is not null or part is not null").drop("word")
+
+
+def _table(columns: dict, kinds: pa.Schema) -> pa.Table:
+    """A table with these columns, and nulls in all others of ``kinds``."""
+    size = len(next(iter(columns.values())))
+    made = []
+    for kind in kinds:
+        values = columns.get(kind.name)
+        if values is None:
+            values = pa.nulls(size, kind.type)
+        made.append(values.cast(kind.type) if isinstance(values, pa.Array | pa.ChunkedArray) else pa.array(values, kind.type))
+    return pa.table(made, schema=kinds)
+
+
+def short_trie(model: DataFrame) -> Trie:
+    """The levels of the trie that every task knows."""
+    found = model.where("part is null").groupBy("gram").agg(F.sum("n").alias("n")).orderBy("gram").toArrow()
+    keys, counts = found["gram"].to_numpy().astype(np.uint64), found["n"].to_numpy()
+    return Trie(levels(keys, counts, range(1, SHORT + 1), SHORT) if len(keys) else [])
+
+
+def part_trie(n: int, grams: bytes, counts: bytes, shorter: Trie) -> Trie:
+    """One part of the trie, on top of the levels that every task knows."""
+    return Trie(levels(np.cumsum(_unpacked(grams, n), dtype=np.uint64), _unpacked(counts, n).astype(np.int64), range(SHORT + 1, ORDER + 2)), shorter)
+
+
+def score_texts(docs: DataFrame, words: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` and ``score``.
 
-    ``score`` is the trie's log10 probability of the text, ``base_score`` that
-    of the word model. A null text is an empty one and has its end only. Rows
-    with equal or null ids are scored one by one.
+    ``words`` and ``model`` are from ``count_corpus``. ``score`` is the trie's
+    log10 probability of the text, ``base_score`` that of the word model. A
+    null text is an empty one and has its end only. Rows with equal or null ids
+    are scored one by one.
     """
     spark = docs.sparkSession
     ship_package(spark)
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     often = {r.word and bytes(r.word): r.n for r in words.where((F.col("n") > n * WORD_SHARE) | F.col("word").isNull()).collect()}
-    model = spark.sparkContext.broadcast((trie, {w: (float(np.log10(c + 1)), 1) for w, c in often.items()}))
+    found = model.where("part is not null").select("parts", "often", "scores").toArrow()
+    parts = found["parts"][0].as_py() if len(found) else 1
+    known_grams = np.frombuffer(b"".join(found["often"].to_pylist()), np.uint64)
+    known_scores = np.frombuffer(b"".join(found["scores"].to_pylist()), np.float64)
+    near = spark.sparkContext.broadcast((known_grams, known_scores, {w: (float(np.log10(c + 1)), 1) for w, c in often.items()}))
+    shorter = spark.sparkContext.broadcast(short_trie(model))
     kind = docs.schema[id_col].dataType.simpleString()
+    text_schema = f"row bigint, id {kind}, n_tokens bigint, known bigint, base double, score double, rare array<bigint>"
+    sent_schema = f"part int, {text_schema}, n bigint, codes binary, rows binary"
+    text_kinds, sent_kinds = (to_arrow_schema(StructType.fromDDL(s)) for s in (text_schema, sent_schema))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, often = model.value
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, scores, often = near.value
+        table = _Table(grams)
         row = TaskContext.get().partitionId() << 33
         end = often.get(None, (0.0, 0))
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def send() -> Iterator[pa.RecordBatch]:
+            codes, rows = (np.concatenate(x) for x in zip(*held, strict=True))
+            held.clear()
+            if not len(codes):
+                return
+            places = _part(codes, parts)
+            order = np.lexsort((codes, places))
+            codes, rows, places = codes[order], rows[order], places[order]
+            starts = np.flatnonzero(np.diff(places, prepend=-1))
+            ends = np.append(starts[1:], len(codes))
+            first = int(rows.min())
+            yield from _table({
+                "part": places[starts], "row": np.full(len(starts), first), "n": ends - starts,
+                "codes": [_packed(np.diff(codes[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends, strict=True)],
+                "rows": [_packed(rows[a:b] - first) for a, b in zip(starts, ends, strict=True)]}, sent_kinds).to_batches()
+
         for batch in batches:
             texts = [(t or "").encode().lower() for t in batch.column(1).to_pylist()]
-            sizes, known, base, rare = [], [], [], []
+            sizes, known, base, rare, sums = [], [], [], [], []
             for text in texts:
                 tokens = text.split()
                 found = [often.get(t, t) for t in tokens]
@@ -276,24 +363,54 @@ def score_texts(docs: DataFrame, words: DataFrame, trie: Trie, id_col: str = "do
                 known.append(len(tokens) - len(missing) + end[1])
                 base.append(sum(f[0] for f in found if type(f) is tuple) + end[0])
                 rare.append(missing)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(range(row, row + len(texts)), pa.int64()), pa.array(sizes, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(trie.score(texts)),
-                 pa.array(rare, pa.list_(pa.int64()))],
-                ["id", "row", "n_tokens", "known", "base", "score", "rare"])
+            at = row
+            for group in _groups(texts):
+                codes, of = _text_codes(group)
+                place = table.find(codes)
+                hit = place >= 0
+                sums.append(np.bincount(of[hit], scores[place[hit]], len(group)))
+                held.append((codes[~hit], of[~hit] + at))
+                at += len(group)
+                if sum(len(c) for c, _ in held) > _AT_ONCE:
+                    yield from send()
+            yield from _table({
+                "part": np.arange(row, row + len(texts)) % parts, "row": np.arange(row, row + len(texts)), "id": batch.column(0), "n_tokens": sizes, "known": known,
+                "base": base, "score": np.concatenate([*sums, np.empty(0)]), "rare": rare}, sent_kinds).to_batches()
             row += len(texts)
-
-    rows = land(docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(
-        score, f"id {kind}, row bigint, n_tokens bigint, known bigint, base double, score double, rare array<bigint>"), "scored-texts")
+        if held:
+            yield from send()
+
+    def score(trie: pa.Table, sent: pa.Table) -> pa.Table:
+        asked = sent.filter(sent["codes"].is_valid())
+        out = [sent.filter(sent["codes"].is_null()).select(text_kinds.names).cast(text_kinds)]
+        if len(asked):
+            own = shorter.value
+            if len(trie):
+                own = part_trie(*(trie[c][0].as_py() for c in ("n", "grams", "counts")), own)
+            sizes = asked["n"].to_pylist()
+            codes = np.concatenate([np.cumsum(_unpacked(c, n), dtype=np.uint64) for c, n in zip(asked["codes"].to_pylist(), sizes, strict=True)])
+            rows = np.concatenate([_unpacked(r, n).astype(np.int64) + first for r, n, first in zip(asked["rows"].to_pylist(), sizes, asked["row"].to_pylist(), strict=True)])
+            codes, of = np.unique(codes, return_inverse=True)
+            scores = np.concatenate([own.log10(codes[i : i + _AT_ONCE]) for i in range(0, len(codes), _AT_ONCE)])
+            rows, at = np.unique(rows, return_inverse=True)
+            out.append(_table({"row": rows, "score": np.bincount(at, scores[of])}, text_kinds))
+        return pa.concat_tables(out)
+
+    sent = docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(read, sent_schema)
+    trie = model.where("part is not null").select("part", "n", "grams", "counts")
+    rows = land(trie.groupBy("part").cogroup(sent.groupBy("part")).applyInArrow(score, text_schema), "scored-texts")
+    texts = rows.where("n_tokens is not null")
     # The hash of a word is the same here as in the tasks above.
     seldom = words.where(F.col("n") <= n * WORD_SHARE).groupBy(F.xxhash64("word").alias("hash")).agg(F.sum("n").alias("n"))
-    more = (rows.select("row", F.explode("rare").alias("hash")).join(seldom, "hash")
-            .groupBy(F.col("row").alias("__row")).agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain")))
-    return (rows.drop("rare").join(more, F.col("row") == F.col("__row"), "left")
+    more = (texts.select("row", F.explode("rare").alias("hash")).join(seldom, "hash")
+            .select("row", F.lit(1).alias("more"), F.log10(F.col("n") + 1).alias("gain"), F.lit(0.0).alias("bytes"))
+            .union(rows.where("n_tokens is null").select("row", F.lit(0), F.lit(0.0), "score"))
+            .groupBy(F.col("row").alias("__row")).agg(F.sum("more").alias("more"), F.sum("gain").alias("gain"), F.sum("bytes").alias("bytes")))
+    return (texts.drop("rare").join(more, F.col("row") == F.col("__row"), "left")
             .select(F.col("id").alias(id_col), "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
                     F.lit(n).cast("long").alias("train_tokens"),
                     (F.col("base") + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(n + v + 1))).alias("base_score"),
-                    "score"))
+                    (F.col("score") + F.coalesce("bytes", F.lit(0.0))).alias("score")))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,6 +419,6 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ``held_out`` marks the seventh that was not learned from.
     """
     docs = read_corpus(spark, data_dir, "documents")
-    words, grams = count_corpus(docs.where(text_bucket("doc_id", 7) != 2))
-    return score_texts(docs, words, build_trie(grams)).select(
+    words, model = count_corpus(docs.where(text_bucket("doc_id", 7) != 2))
+    return score_texts(docs, words, model).select(
         "doc_id", (text_bucket("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -37,8 +37,22 @@ def test_conversations_read_back_as_they_were(spark):
 @pytest.fixture(scope="module")
 def model(spark):
     docs = spark.createDataFrame([(1, "The cat sat on the mat"), (2, None), (3, "the haté"), (4, "the the the cat")], "doc_id long, text string")
-    words, grams = ppm.count_corpus(docs.repartition(2))
-    return docs, words, grams, ppm.build_trie(grams)
+    words, parts = ppm.count_corpus(docs.repartition(2))
+    return docs, words, parts, _whole_trie([r.text for r in docs.collect()])
+
+
+def _whole_trie(texts):
+    """The trie of all sequences, in one piece and from a plain count."""
+    data = [b"\xff" * ppm.ORDER + (t or "").lower().encode() + b"\xff" for t in texts]
+    levels = []
+    for k in range(1, ppm.ORDER + 2):
+        counts = Counter(int.from_bytes(d[i - k : i], "little") for d in data for i in range(ppm.ORDER + 1, len(d) + 1))
+        levels.append((np.array(sorted(counts), np.uint64), np.array([counts[c] for c in sorted(counts)])))
+    return ppm.Trie(levels)
+
+
+def _score(trie, text):
+    return trie.log10(ppm.contexts(np.frombuffer(b"\xff" * ppm.ORDER + text.encode() + b"\xff", np.uint8))).sum()
 
 
 def test_next_byte_probabilities_add_up_to_one(model):
@@ -49,26 +63,36 @@ def test_next_byte_probabilities_add_up_to_one(model):
 
 
 def test_scores_and_word_model(spark, model):
-    docs, words, _, trie = model
+    docs, words, parts, trie = model
     tokens = lambda t: [*(t or "").lower().split(), None]
     counts = Counter(w for r in docs.collect() for w in tokens(r.text))
     n, v = sum(counts.values()), len(counts)
     asked = spark.createDataFrame([(7, "the cat"), (8, None), (8, ""), (None, "quite other words"), (9, "the cat sat " * 9000)], "doc_id long, text string")
-    rows = ppm.score_texts(asked, words, trie).collect()
+    rows = ppm.score_texts(asked, words, parts).collect()
     assert len(rows) == 5
     texts = {7: "the cat", 8: "", None: "quite other words", 9: "the cat sat " * 9000}
     for r in rows:
         own = tokens(texts[r.doc_id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), n)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in own))
-        assert r.score == pytest.approx(trie.score([texts[r.doc_id].encode()])[0]) and r.score < 0
+        assert r.score == pytest.approx(_score(trie, texts[r.doc_id])) and r.score < 0
     by_id = {r.doc_id: r.score for r in rows}
     assert by_id[7] > by_id[None]
 
 
+def test_a_rare_sequence_counts_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(ppm, "OFTEN", 1)
+    texts = ["a common line of words " * 20000] * 6 + ["seldom zyxwvut"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = {1: "zyxwvut", 2: "a common zyxwvu", 3: "vutzyx"}
+    rows = ppm.score_texts(spark.createDataFrame(list(asked.items()), "doc_id long, text string"), *ppm.count_corpus(docs)).collect()
+    trie = _whole_trie(texts)
+    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: _score(trie, t) for i, t in asked.items()})
+
+
 def test_an_empty_corpus_predicts_every_byte_alike(spark, model):
-    words, grams = ppm.count_corpus(model[0].limit(0))
-    row = ppm.score_texts(model[0].where("doc_id = 3"), words, ppm.build_trie(grams)).first()
+    words, parts = ppm.count_corpus(model[0].limit(0))
+    row = ppm.score_texts(model[0].where("doc_id = 3"), words, parts).first()
     assert row.score == pytest.approx(-10 * math.log10(256)) and row.train_tokens == 0 and row.n_known == 0
 
 
