@@ -8,6 +8,7 @@ others lose every sentence that such a run covers.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,46 +19,74 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import land, read_corpus
 from rivulet.session import ship_package
 
-#: A run has at least so many sentences and words. Longer sentences count as
-#: several, so that a passage of 50 words always holds a whole run.
-SENTENCES, WORDS, LONGEST = 3, 12, 16
+#: A run has three whole sentences and at least so many words, or ``LONG`` words.
+SENTENCES, WORDS, LONG = 3, 12, 22
+#: Of so many neighbouring words of a sentence, one at least ends a piece. A
+#: passage then has its first common cut within ``WINDOW`` words, its last one as
+#: near to its end, and a run of less than ``LONG + WINDOW`` between them: one of
+#: 50 words always holds a whole run, wherever it begins.
+WINDOW = 10
 _SENTENCE = re.compile(r"[^.!?\n。！？]*[.!?\n。！？]+\s*|[^.!?\n。！？]+")
-_PIECE = re.compile(r"\s*(?:\S+\s+){%d}" % LONGEST)
+_WORD = re.compile(r"\S+\s*")
+_CLOSED = re.compile(r"[.!?\n。！？]\s*\Z")
 
 
 def sentences(text: str) -> list[str]:
-    """The text cut after sentence ends, line ends, and every 16th word of a
-    sentence. Joined, the pieces are the text."""
+    """The text cut after sentence ends and line ends, and in each ``WINDOW``
+    words of a sentence after that with the smallest hash. Joined, the pieces
+    are the text."""
     out = []
     for sentence in _SENTENCE.findall(text):
         at = 0
-        if len(sentence) > 2 * LONGEST:
-            while (m := _PIECE.match(sentence, at)) and m.end() < len(sentence):
-                out.append(sentence[at : m.end()])
-                at = m.end()
+        if len(sentence) >= 2 * WINDOW - 1:
+            words = list(_WORD.finditer(sentence))
+            # Of equal words, the last one counts.
+            order = [(zlib.crc32(m[0].rstrip().lower().encode()) << 32) - i for i, m in enumerate(words)]
+            for i in sorted({-min(order[k : k + WINDOW]) & 0xFFFFFFFF for k in range(len(words) - WINDOW + 1)}):
+                if (end := words[i].end()) < len(sentence):
+                    out.append(sentence[at:end])
+                    at = end
         out.append(sentence[at:])
     return out
 
 
 def spans(pieces: list[str]) -> Iterator[tuple[int, int, bytes]]:
-    """(first sentence, sentence after the last, hash) of every run.
+    """(first piece, piece after the last, hash) of every run.
 
-    Case and white space do not count; sentences without a word are skipped
-    over but belong to the run around them.
+    Case and white space do not count; pieces without a word are skipped over
+    but belong to the run around them. A run begins at every piece; others end
+    with a sentence whose end would be left over.
     """
     words = [p.lower().split() for p in pieces]
     real = [i for i, w in enumerate(words) if w]
     sizes = [len(words[i]) for i in real]
     joined = [" ".join(words[i]) for i in real]
-    last, held = 0, 0
+    closed = [_CLOSED.search(pieces[i]) is not None for i in real]
+    if real:
+        closed[-1] = True
+    run = lambda k, last: (real[k], real[last - 1] + 1, xxhash.xxh3_128_digest(" ".join(joined[k:last])))
+    last, held, ends = 0, 0, 0
+    begun: dict[int, int] = {}  # end of a run -> its latest start
     for k in range(len(real)):
-        while last < len(real) and (last - k < SENTENCES or held < WORDS):
+        needed = SENTENCES + (k > 0 and not closed[k - 1])
+        while last < len(real) and held < LONG and (ends < needed or held < WORDS):
             held += sizes[last]
+            ends += closed[last]
             last += 1
-        if last - k < SENTENCES or held < WORDS:
-            return
-        yield real[k], real[last - 1] + 1, xxhash.xxh3_128_digest("\n".join(joined[k:last]))
+        if held < LONG and (ends < needed or held < WORDS):
+            break
+        begun[last] = k
+        yield run(k, last)
         held -= sizes[k]
+        ends -= closed[k]
+    start, held = 0, 0
+    for last in range(1, len(real) + 1):
+        held += sizes[last - 1]
+        while held - sizes[start] >= LONG:
+            held -= sizes[start]
+            start += 1
+        if closed[last - 1] and held >= LONG and begun.get(last, -1) < start:
+            yield run(start, last)
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

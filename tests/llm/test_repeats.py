@@ -108,6 +108,18 @@ def test_a_repeated_passage_stays_in_its_first_place_only(spark):
     assert sorted(r.n_removed for r in sentence_spans.remove_repeated_spans(twice).collect()) in ([0, len(passage), len(passage)], [0, 0, len(passage)])
 
 
+def test_a_passage_of_fifty_words_holds_a_run_wherever_it_begins():
+    rng = random.Random(11)
+    for _ in range(400):
+        ends = rng.choice([0, 5, 12, 25])
+        passage = " ".join(w + "." * (ends > 0 and rng.randrange(ends) == 0) for w in _words(rng, 50))
+        found = []
+        for _ in range(2):
+            text = " ".join([*_words(rng, rng.randrange(40)), passage, *_words(rng, rng.randrange(40))])
+            found.append({digest for *_, digest in sentence_spans.spans(sentence_spans.sentences(text))})
+        assert found[0] & found[1], passage
+
+
 def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     rng = random.Random(8)
     items = [" ".join(_words(rng, 20)) + ". " + " ".join(_words(rng, 8)) + "." for _ in range(60)] + [None, "", "word"]
