@@ -16,13 +16,14 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import read_corpus
+from rivulet.llm.common import land, read_corpus
 from rivulet.session import ship_package
 
 #: Share of an item's own BM25 score that a passage must reach, and share of
@@ -49,26 +50,41 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return only[: len(only) - len(only) // 3], only[len(only) - len(only) // 3 :]
 
 
+class Statistics(NamedTuple):
+    """Of all items: how many there are, their mean and largest number of terms,
+    and in how many items a term is, if in more than one."""
+
+    items: int
+    mean: float
+    longest: int
+    shared: dict[tuple[str, str], int]
+
+
 class ItemIndex:
-    """An inverted index whose weights are shares of each item's own score."""
+    """An inverted index whose weights are shares of each item's own score.
+
+    ``whole`` describes the benchmark that ``items`` are a part of.
+    """
 
-    def __init__(self, items: list[tuple[object, str | None]]):
+    def __init__(self, items: list[tuple[object, str | None]], whole: Statistics | None = None):
         tokens = [self._terms(words((text or "").lower())) for _, text in items]
         self.ids = [i for i, _ in items]
         self.parts = [tuple(_sequences(p) for p in question_and_answer(text or "")) for _, text in items]
-        mean = sum(map(len, tokens)) / max(1, len(tokens)) or 1
-        df = Counter(t for words_ in tokens for t in set(words_))
+        if whole is None:
+            whole = Statistics(len(items), sum(map(len, tokens)) / max(1, len(tokens)), max(map(len, tokens), default=0),
+                               Counter(t for words_ in tokens for t in set(words_)))
+        mean, df = whole.mean or 1, whole.shared
         postings: dict[tuple[str, str], list[tuple[int, float]]] = {}
         for item, own in enumerate(tokens):
             norm = K1 * (1 - B + B * len(own) / mean)
-            weights = {t: log(1 + (len(items) - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + norm) for t, n in Counter(own).items()}
+            weights = {t: log(1 + (whole.items - df.get(t, 1) + 0.5) / (df.get(t, 1) + 0.5)) * n * (K1 + 1) / (n + norm) for t, n in Counter(own).items()}
             total = sum(weights.values())
             for t, w in weights.items():
                 postings.setdefault(t, []).append((item, w / total))
         self.terms = {t: k for k, t in enumerate(postings)}
         self.lists = [([i for i, _ in p], [w for _, w in p], [max(w for _, w in p[k : k + POSTINGS_BLOCK]) for k in range(0, len(p), POSTINGS_BLOCK)]) for p in postings.values()]
         self.largest = np.array([max(b) for _, _, b in self.lists] + [0.0])
-        self.passage = max(64, 2 * max(map(len, tokens), default=0))
+        self.passage = max(64, 2 * whole.longest)
 
     @staticmethod
     def _terms(tokens: list[str]) -> list[tuple[str, str]]:
@@ -149,6 +165,18 @@ class ItemIndex:
         return len(part & (there if n == 3 else _sequences(tokens, n))) / len(part)
 
 
+def _item_terms(items: DataFrame) -> DataFrame:
+    """``block``, ``size`` (number of terms) and ``terms`` (each once) of every item."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = [ItemIndex._terms(words((t or "").lower())) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, terms), pa.int64()), pa.array([[" ".join(t) for t in set(own)] for own in terms], pa.list_(pa.string()))],
+                                             ["block", "size", "terms"])
+
+    return land(items.select("block", "text").mapInArrow(split, "block bigint, size bigint, terms array<string>"), "item-terms")
+
+
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
     """One row for every document and benchmark item found in it.
@@ -158,7 +186,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     and text. Null texts and items of
     fewer than two words match nothing. Every row of
     ``docs`` is searched, repeated ones too. A benchmark of more than
-    ``INDEX_CHARS`` is searched in blocks, each with a pass over ``docs``.
+    ``INDEX_CHARS`` is searched in blocks, each with a pass over ``docs``; the
+    weights are those of the whole benchmark.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col), F.col(text_col))
@@ -167,9 +196,20 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     asked = items.select("item_id", "text").where(F.col("text").rlike(r"[\p{L}\p{N}_]"))
     chars = asked.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // INDEX_CHARS + 1
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    if blocks > 1:
+        terms = _item_terms(asked)
+        sizes = terms.agg(F.count(F.lit(1)), F.avg("size"), F.max("size")).first()
+        # A term of several items, once for each block that has it.
+        single = terms.select("block", F.explode("terms").alias("term"))
+        shared = land(single.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.collect_set("block").alias("blocks")).where("n > 1"), "shared-terms")
 
     def search(block: int) -> DataFrame:
-        index = ItemIndex([tuple(r) for r in asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()])
+        whole = None
+        if blocks > 1:
+            own = shared.where(F.array_contains("blocks", F.lit(block).cast("long"))).select("term", "n").collect()
+            whole = Statistics(*sizes, {tuple(r.term.split(" ")): r.n for r in own})
+        index = ItemIndex([tuple(r) for r in asked.where(F.col("block") == block).select("item_id", "text").orderBy("item_id", "text").collect()], whole)
         kind = pa.array(index.ids[:1]).type if index.ids else pa.int64()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

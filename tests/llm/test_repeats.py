@@ -133,6 +133,20 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     assert decontamination.find_items(_docs(spark, texts), bench.where(F.lit(False))).count() == 0
 
 
+def test_scores_do_not_depend_on_the_number_of_blocks(spark, monkeypatch):
+    rng = random.Random(12)
+    start = " ".join(_words(rng, 12))
+    items = [f"{start} {' '.join(_words(rng, rng.randrange(5, 60)))}. {' '.join(_words(rng, 6))}." for _ in range(40)]
+    docs = _docs(spark, [" ".join(_words(rng, 100)) + " " + i for i in items[:9]])
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = lambda: {(r.doc_id, r.item_id): (r.score, r.question_overlap, r.answer_overlap) for r in decontamination.find_items(docs, bench, threshold=0.1, overlap=0.0).collect()}
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_CHARS", sum(map(len, items)) // 3)
+    blocks = found()
+    assert whole.keys() == blocks.keys() and len(whole) >= 9
+    assert all(abs(a - b) < 1e-9 for k in whole for a, b in zip(whole[k], blocks[k], strict=True))
+
+
 def test_skipping_search_finds_what_a_full_search_finds():
     rng = random.Random(9)
     items = [(i, " ".join(rng.choice("abcdef") for _ in range(rng.randrange(2, 30)))) for i in range(200)]
