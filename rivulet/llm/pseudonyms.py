@@ -31,7 +31,11 @@ ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d|\w)"
 SECURITY_NUMBER = r"\d{3}-\d\d-\d{4}(?!-?\d|\w)"
 #: In one piece, or in the groups printed on cards: 4-4-4-4, 4-4-4-4-3, 4-6-5 and 4-6-4.
 CARD = r"(?:\d{13,19}|\d{4}(?:[ \-]\d{4}){3}(?:[ \-]\d{3}(?![\d/:]))?|\d{4}[ \-]\d{6}[ \-]\d{4,5})(?!\w)"
-_EXACT = f"{DATE}|{ADDRESS}|{SECURITY_NUMBER}|{CARD}"
+#: Day, month and year, or month, day and year.
+NUMERIC_DATE = r"(?:\d\d?/\d\d?/|\d\d?\.\d\d?\.|\d\d?-\d\d?-)\d{4}(?![\w/]|[.\-]\d)"
+#: Area code, exchange and number, as written within North America.
+NATIONAL = r"[2-9]\d\d[ .\-][2-9]\d\d[ .\-]\d{4}(?!-?\d|\w)"
+_EXACT = f"{DATE}|{NUMERIC_DATE}|{NATIONAL}|{ADDRESS}|{SECURITY_NUMBER}|{CARD}"
 #: What follows a telephone number after a separator and is no part of it: another
 #: value, a time, a fraction, or a single last digit.
 _NEXT = rf"(?:{_EXACT}|\d\d?[:/]\d|\d(?![ .\-]?\d))"
@@ -153,16 +157,55 @@ def _date(value: Column, key: str, reverse: bool) -> Column:
     return F.date_add(F.lit(_FIRST_DAY).cast("date"), permute_number(day, _DAYS, key, reverse).cast("int")).cast("string")
 
 
+def _numeric_date(value: Column, key: str, reverse: bool) -> Column:
+    """Permute dates with the day or the month first; those that can be read both ways have the day first.
+
+    A date is permuted again until it is one that is read and written in the
+    same way, so the pseudonym can be reversed. Half of all dates are, or more.
+    """
+    part = lambda i: F.regexp_extract(value, r"^(\d+)(\D)(\d+)\D(\d+)$", i)
+    first, second = part(1).cast("int"), part(3).cast("int")
+    short = F.length(value) < 10
+    month_first = second > 12
+    start = F.make_date(part(4).cast("int"), F.when(month_first, first).otherwise(second), F.when(month_first, second).otherwise(first))
+    written = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+
+    def step(x: Column, _: Column) -> Column:
+        moved = let(permute_number(x["day"], _DAYS, key, reverse).cast("int"), lambda n: let(F.date_add(F.lit(_FIRST_DAY).cast("date"), n), lambda d: F.struct(
+            n.alias("day"), ((~month_first | (F.day(d) > 12)) & (~short | (F.day(d) < 10) | (F.month(d) < 10))).alias("done"))))
+        return F.when(x["done"], x).otherwise(moved)
+
+    def text(x: Column) -> Column:
+        return let(F.date_add(F.lit(_FIRST_DAY).cast("date"), x["day"]), lambda d: F.concat(
+            written(F.when(month_first, F.month(d)).otherwise(F.day(d))), part(2), written(F.when(month_first, F.day(d)).otherwise(F.month(d))),
+            part(2), F.lpad(F.year(d).cast("string"), 4, "0")))
+
+    day = F.datediff(start, F.lit(_FIRST_DAY).cast("date"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(80)), F.struct(day.alias("day"), F.lit(False).alias("done")), step, text)
+
+
+def _national_number(value: Column, key: str, reverse: bool) -> Column:
+    """Permute the numbers whose area code and exchange start with 2 to 9."""
+    part = lambda start, size: F.substr(value, F.lit(start), F.lit(size))
+    number = ((part(1, 3).cast("long") - 200) * 800 + part(5, 3).cast("long") - 200) * 10000 + part(9, 4).cast("long")
+    return let(permute_number(number, (80000, 80000), key, reverse), lambda n: F.concat(
+        (F.floor(n / 8000000) + 200).cast("string"), part(4, 1), (F.floor(n / 10000) % 800 + 200).cast("string"), part(8, 1), F.lpad((n % 10000).cast("string"), 4, "0")))
+
+
 def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     """The pseudonym of one found value; the value itself if it fails its check.
 
     Checks: the card number's check digit, octets up to 255, an existing day
-    from 1900 to 2099, a telephone number with a country code or an area code
-    in brackets, and a social security number's group rules.
+    from 1900 to 2099, a telephone number with a country code, an area code in
+    brackets or the form of a North American one, and a social security number's group rules.
     """
     digits = F.regexp_replace(value, r"\D", "")
     octet = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
     is_date = value.rlike(r"^\d{4}-\d\d-\d\d$") & value.try_cast("date").between("1900-01-01", "2099-12-31")
+    # Both numbers with two digits, or both without a leading zero.
+    numeric = value.rlike(r"^(?:\d\d\D\d\d|[1-9]\d?\D[1-9]\d?)\D(?:19|20)\d\d$")
+    ordered = lambda order: F.regexp_replace(value, r"^(\d+)\D(\d+)\D(\d+)$", order).try_cast("date").isNotNull()
+    is_numeric_date = numeric & (ordered("$3-$2-$1") | ordered("$3-$1-$2"))
     phone = r"^(\+\d{1,3}[ .\-]?(?=[(\d])|(?=\())(.*)$"
     quoted = r"^([^\"]*\")(.*)\"$"
     secret = F.regexp_extract(value, quoted, 2)
@@ -173,6 +216,8 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
             .when(value.contains("@"), F.concat(permute_text(F.substring_index(value, "@", 1), key, reverse),
                                                 F.lit("@"), F.substring_index(value, "@", -1)))
             .when(is_date, _date(value, key, reverse))
+            .when(is_numeric_date, _numeric_date(value, key, reverse))
+            .when(value.rlike(f"^{NATIONAL}$"), _national_number(value, key, reverse))
             .when(value.rlike(rf"^{octet}(?:\.{octet}){{3}}$"), _address(value, key, reverse))
             .when(value.rlike(r"^\d{3}-\d\d-\d{4}$") & ~value.rlike(r"^(000|666|9)|-00-|-0000$"), _security_number(value, key, reverse))
             .when(value.rlike(r"^\d{4}(?:[ \-]\d{4}){3}[ \-]\d{3}$"), _long_card(value, key, reverse))

@@ -102,6 +102,20 @@ def test_neighbouring_values_are_each_replaced(spark):
     assert [r.text for r in pseudonyms.pseudonymize(hidden, "key", reverse=True).orderBy("doc_id").collect()] == texts
 
 
+def test_numeric_dates_and_national_telephone_numbers_are_replaced(spark):
+    # Made-up personal data.
+    values = ["12/05/1984", "12.05.1984", "31.12.1999", "12/31/1999", "02/29/2000", "5/12/1984", "5/31/1984", "3-4-2001", "212-555-0147", "212 555 0147", "212.555.0147"]
+    plain = ["31/02/1984", "13/13/2000", "112-555-0147", "12/05/1784", "1.2.2000.4"]
+    texts = [*(f"on {v}, {v} 10:30" for v in values), *plain]
+    hidden = pseudonyms.pseudonymize(_docs(spark, texts), "key")
+    out = [r.text for r in hidden.orderBy("doc_id").collect()]
+    assert out[len(values):] == plain
+    for v, after in zip(values, out, strict=False):
+        new = re.fullmatch(r"on (.*), \1 10:30", after)[1]
+        assert new != v and len(re.split(r"\d+", new)) == 4 and re.findall(r"\D", new) == re.findall(r"\D", v)
+    assert [r.text for r in pseudonyms.pseudonymize(hidden, "key", reverse=True).orderBy("doc_id").collect()] == texts
+
+
 def test_number_permutation_is_one_to_one(spark):
     found = spark.range(17 * 23).select(pseudonyms.permute_number(F.col("id"), (17, 23), "k").alias("p"))
     assert sorted(r.p for r in found.collect()) == list(range(17 * 23))
