@@ -23,14 +23,19 @@ def string_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at, np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
 
 
+def follows_letter(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a visible character ends at each position of UTF-8 ``data``."""
+    last, second, third = (data[np.maximum(at - i, 0)] for i in (1, 2, 3))
+    # Two- and three-byte characters of the ranges that hold no white space.
+    wide = (last >= 0x80) & ((second >= 0xC3) | (second >= 0x80) & (third >= 0xE4))
+    return (last > 0x20) & (last < 0x7F) | wide
+
+
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Positions of the spaces in UTF-8 ``data`` at which a word begins."""
     at = np.flatnonzero(data == 0x20)
     at = at[at > 0]
-    last, second, third = (data[np.maximum(at - i, 0)] for i in (1, 2, 3))
-    # Two- and three-byte characters of the ranges that hold letters only, no white space.
-    letter = (last >= 0x80) & ((second >= 0xC3) | (second < 0xC0) & (second >= 0x80) & (third >= 0xE4))
-    return at[(last > 0x20) & (last < 0x7F) | letter]
+    return at[follows_letter(data, at)]
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
