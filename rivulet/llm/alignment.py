@@ -31,8 +31,10 @@ from rivulet.session import ship_package
 FRAGMENT = 1 << 18
 #: Neighbouring fragments that one step joins.
 FAN_IN = 64
+#: Bytes of whole documents whose distinct words are encoded together.
+BLOCK = 1 << 23
 #: Words encoded at once, and words of documents looked at together.
-_ENCODE_WORDS, _DOCUMENT_WORDS = 1 << 15, 1 << 20
+_ENCODE_WORDS, _DOCUMENT_WORDS = 1 << 15, 1 << 18
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -216,15 +218,23 @@ def _align_texts(texts: pa.Array, a: Tokens, b: Tokens, digest: bool) -> tuple[l
     return rows, (words.pairs.tobytes(), _packed(docs))
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of at most about ``BLOCK`` bytes of text."""
+    at, _ = string_parts(batch.column(3))
+    first = 0
+    while first < batch.num_rows:
+        after = max(first + 1, int(np.searchsorted(at, at[first] + BLOCK, "right")) - 1)
+        yield batch.slice(first, after - first)
+        first = after
+
+
 def _align(batches: Iterator[pa.RecordBatch], tokens: tuple[str, str], whole: bool) -> Iterator[pa.RecordBatch]:
-    """Rows of texts, and one row for each block with its pairs. A block is a batch
-    of whole documents, or one part of a long one."""
+    """Rows of texts, and one row for each block with its pairs. A block is some
+    whole documents, or one part of a long one."""
     a, b = byte_tokens(tokens[0]), sentence_pieces(tokens[1])
     block = (TaskContext.get().partitionId() << 32) + (0 if whole else 1 << 62)
     for batch in batches:
-        for one in [batch] if whole else [batch.slice(i, 1) for i in range(batch.num_rows)]:
-            if not one.num_rows:
-                continue
+        for one in _blocks(batch) if whole else (batch.slice(i, 1) for i in range(batch.num_rows)):
             row, doc_id, part, text = one.columns
             rows, about = _align_texts(text, a, b, whole)
             kinds = [pa.bool_(), *[pa.int64()] * 4, *[pa.binary()] * 3]
