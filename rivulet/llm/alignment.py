@@ -363,7 +363,11 @@ def align(docs: DataFrame, tokens_a: str, tokens_b: str, fragment: int = FRAGMEN
     found = aligned.where("good is not null")
     # A long document without tokens in one part has none at all.
     bad = found.where("not good and row is not null").select("row").distinct()
-    found, blocks = found.join(bad, "row", "left_anti"), aligned.where("pairs is not null").join(bad, "row", "left_anti")
+    def usable(rows: DataFrame) -> DataFrame:
+        # Only long documents have a row number; the others stay where they are.
+        return rows.where("row is null").union(rows.where("row is not null").join(bad, "row", "left_anti").select(rows.columns))
+
+    found, blocks = usable(found), usable(aligned.where("pairs is not null"))
 
     pairs = blocks.select("block", "row", "pairs", "docs").mapInArrow(_pair_rows, "block bigint, slot bigint, pair bigint, docs bigint, row bigint")
     once = pairs.where("row is not null").select("row", "pair").distinct().select("pair", F.lit(1).cast("bigint").alias("docs"))
