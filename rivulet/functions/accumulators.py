@@ -132,3 +132,77 @@ TOP_N_SCORES = TableAggregate(
     emit=_top_emit,
     emit_schema="score double, rank int",
 )
+
+
+# --- aggregates kept by streams ------------------------------------------------
+
+@dataclass(frozen=True)
+class Accumulator:
+    """An aggregate of a user's own, for results that are kept up to date.
+
+    ``accumulate(state, values)`` folds a pandas Series of values into a state,
+    ``merge`` combines two states and ``emit(state)`` gives one value for each of
+    ``columns``. States must be JSON-serialisable and bounded in size. The values
+    come in no fixed order.
+    """
+
+    columns: str
+    create: Callable[[], Any]
+    accumulate: Callable[[Any, pd.Series], Any]
+    merge: Callable[[Any, Any], Any]
+    emit: Callable[[Any], tuple]
+
+
+#: Groups whose states a task holds before it sends them on.
+_HELD_GROUPS = 100_000
+
+
+def partial_states(df: DataFrame, keys: list[str], value: str, aggregates: list[Accumulator]) -> DataFrame:
+    """``keys`` and ``states``: what the rows of each task come to per group.
+
+    A group may have several rows; :func:`merged_states` combines them. No group's
+    rows have to meet.
+    """
+    ship_package(df.sparkSession)
+    types = dict(df.dtypes)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple, list] = {}
+
+        def sent() -> pd.DataFrame:
+            return pd.DataFrame([(*k, json.dumps(s)) for k, s in held.items()], columns=[*keys, "states"])
+
+        for pdf in batches:
+            for key, values in pdf.groupby(keys, dropna=False, sort=False)[value]:
+                states = held.get(key) or [a.create() for a in aggregates]
+                held[key] = [a.accumulate(s, values) for a, s in zip(aggregates, states, strict=True)]
+            if len(held) > _HELD_GROUPS:
+                yield sent()
+                held.clear()
+        if held:
+            yield sent()
+
+    return df.select(*keys, value).mapInPandas(partial, ", ".join([*[f"`{k}` {types[k]}" for k in keys], "states string"]))
+
+
+def merged_states(states: DataFrame, keys: list[str], aggregates: list[Accumulator]) -> DataFrame:
+    """One row per group: ``keys`` and the columns of every aggregate."""
+    ship_package(states.sparkSession)
+    types = dict(states.dtypes)
+    names = [c.split()[0] for a in aggregates for c in a.columns.split(",")]
+
+    def final(pdf: pd.DataFrame) -> pd.DataFrame:
+        merged = [a.create() for a in aggregates]
+        for states in pdf["states"]:
+            merged = [a.merge(m, s) for a, m, s in zip(aggregates, merged, json.loads(states), strict=True)]
+        values = [v for a, m in zip(aggregates, merged, strict=True) for v in a.emit(m)]
+        return pd.DataFrame([(*pdf[keys].iloc[0], *values)], columns=[*keys, *names])
+
+    schema = ", ".join([*[f"`{k}` {types[k]}" for k in keys], *[a.columns for a in aggregates]])
+    return states.groupBy(*keys).applyInPandas(final, schema)
+
+
+COUNT = Accumulator("students BIGINT", int, lambda s, v: s + int(v.count()), lambda a, b: a + b, lambda s: (s,))
+AVERAGE = Accumulator("avg_score DOUBLE", MEAN.create, MEAN.accumulate, MEAN.merge, lambda s: (MEAN.emit(s),))
+TOP_TWO = Accumulator("best_score DOUBLE, second_score DOUBLE", list, lambda s, v: _top_accumulate(s, v, 2),
+                      lambda a, b: _top_merge(a, b, 2), lambda s: tuple((s + [None, None])[:2]))

@@ -16,7 +16,7 @@ from rivulet.operators.scan import Running, bucket_seconds_for, carry_totals, ru
 from rivulet.operators.topn import top_n
 from rivulet.operators.watermark import flag_late
 from rivulet.operators.windows import sessions, tumble_start
-from rivulet.sources.clicks import clicks_of, decode_click_messages
+from rivulet.sources.clicks import clicks_of, decode_click_messages, quarantine_of
 from rivulet.tables import read_table
 
 # Rows a per-user (or global) bucket of a scan should hold at most; widths
@@ -316,9 +316,9 @@ COUNTS = [Running("cnt", "count", "url"), Running("_rn", "rows")]
 
 
 def counts_changelog_step(batch: DataFrame, state: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
-    """Changes of the per-user counts in one micro-batch of messages; carries
-    each user's count."""
-    clicks = keep(clicks_of(decode_click_messages(batch), "msg_offset", "msg_time").where(F.col("user").isNotNull()))
+    """Changes of the per-user counts in one micro-batch of decoded messages;
+    carries each user's count."""
+    clicks = keep(clicks_of(batch, "msg_offset", "msg_time").where(F.col("user").isNotNull()))
     bucket = time_bucket("msg_time", bucket_seconds_for(clicks, ["user"], "msg_time", BUCKET_TARGET_ROWS))
     running = running_aggregates(clicks, ["user"], ["msg_time", "msg_offset"], bucket, COUNTS, previous=True, carried=state)
     changes = retract_changelog(running, "_rn", "cnt", "cnt_prev").select("msg_offset", "is_add", "user", "cnt")
@@ -332,10 +332,74 @@ def counts_retract_changelog_drain(spark: SparkSession, data_dir: str) -> DataFr
     """:func:`counts_retract_changelog` over the stored topic as a stream."""
     from rivulet.streaming.carry import drain, results_of
 
-    root = drain(spark, data_dir, "click_msgs", COUNTS_STATE, counts_changelog_step)
+    root = drain(spark, data_dir, "click_msgs", COUNTS_STATE, counts_changelog_step, decode_click_messages)
     return results_of(spark, root, "msg_offset BIGINT, is_add BOOLEAN, user STRING, cnt BIGINT")
 
 
+IDLE_STATE = "user STRING, last TIMESTAMP, cnt BIGINT, base BIGINT"
+
+
+def idle_counts_step(ttl_seconds: int = 5):
+    """Running click counts that start again once a user was idle for
+    ``ttl_seconds`` or longer (0: never); drops users who are.
+
+    A count is the running total less the total before its first click, so a busy
+    user's clicks never meet in one task.
+    """
+    seen = [Running("last", "max", "msg_time"), Running("cnt", "count", "url")]
+    begun = Running("base", "max", "begun")
+
+    def step(batch: DataFrame, state: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
+        order = ["msg_time", "msg_offset"]
+        clicks = keep(clicks_of(batch, *order).where(F.col("user").isNotNull()))
+        bucket = time_bucket("msg_time", bucket_seconds_for(clicks, ["user"], "msg_time", BUCKET_TARGET_ROWS))
+        idle = F.col("last_prev").isNull()
+        if ttl_seconds:
+            limit = F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
+            idle = idle | (F.col("msg_time") >= F.col("last_prev") + limit)
+        totals = keep(running_aggregates(clicks, ["user"], order, bucket, seen, previous=True, carried=state)
+                      .withColumn("begun", F.when(idle, F.col("cnt_prev"))))
+        counts = running_aggregates(totals, ["user"], order, bucket, [begun], carried=state)
+        after = carry_totals(totals, ["user"], [*seen, begun], state)
+        newest = batch.agg(F.max("msg_time")).first()[0]
+        if ttl_seconds and newest is not None:
+            after = after.where(F.col("last") + limit > F.lit(newest))
+        return counts.select("msg_offset", "user", (F.col("cnt") - F.col("base")).alias("cnt")), after
+
+    return step
+
+
+def idle_counts_job(messages: DataFrame, root: str, checkpoint: str, ttl_seconds: int = 5):
+    """Streaming writer of :func:`idle_counts_step`; undecodable messages go to ``root/quarantine``."""
+    from rivulet.streaming.carry import carried_job
+    from rivulet.streaming.sinks import write_batch
+
+    return carried_job(decode_click_messages(messages), root, checkpoint, IDLE_STATE, idle_counts_step(ttl_seconds), sweep=ttl_seconds > 0,
+                       side=lambda batch, i: write_batch(quarantine_of(batch), f"{root}/quarantine", i))
+
+
+def count_idle_expiry(spark: SparkSession, data_dir: str, ttl_seconds: int = 5) -> DataFrame:
+    """For every click of the topic as a stream, its user's clicks since they were last idle."""
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.carry import results_of
+    from rivulet.streaming.runner import run_available, stream_session
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "click-idle-counts")
+    run_available(idle_counts_job(stream_table(stream_session(spark), data_dir, "click_msgs"), base, f"{base}/_checkpoint", ttl_seconds))
+    return results_of(spark, base, "msg_offset BIGINT, user STRING, cnt BIGINT")
+
+
+COUNT_IDLE_EXPIRY_SQL = "WITH " + DECODED_CLICKS_SQL + """,
+f AS (
+  SELECT *, coalesce(msg_time - lag(msg_time) OVER w < INTERVAL 5 SECOND, false) AS goes_on FROM clicks WHERE "user" IS NOT NULL
+  WINDOW w AS (PARTITION BY "user" ORDER BY msg_time, msg_offset)
+), n AS (
+  SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY "user" ORDER BY msg_time, msg_offset ROWS UNBOUNDED PRECEDING) AS part FROM f
+)
+SELECT msg_offset, "user", count(url) OVER (PARTITION BY "user", part ORDER BY msg_time, msg_offset ROWS UNBOUNDED PRECEDING) AS cnt FROM n"""
+
+
 def sessions_job(messages: DataFrame, root: str, checkpoint: str, gap_minutes: int = 30):
     """Stream form of :func:`sessions_per_user`: each micro-batch writes the
     sessions of its own clicks; :func:`sessions_from_parts` merges them.

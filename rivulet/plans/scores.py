@@ -11,11 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.accumulators import MEAN, TOP_N_SCORES
+from rivulet.functions.accumulators import (
+    AVERAGE,
+    COUNT,
+    MEAN,
+    TOP_N_SCORES,
+    TOP_TWO,
+    Accumulator,
+    merged_states,
+    partial_states,
+)
 from rivulet.functions.pairs import pair_rows, parsed_pairs, register_score_pairs, sheet_is_bad
 from rivulet.operators.scan import Running, bucket_seconds_for, carry_totals, running_aggregates, time_bucket
 from rivulet.operators.topn import top_n
-from rivulet.streaming.carry import drain, results_of
+from rivulet.streaming.carry import current_results, drain, key_bucket, results_of
 from rivulet.tables import read_table
 
 
@@ -180,6 +189,51 @@ def top2_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return results_of(spark, root, "arr TIMESTAMP, seq BIGINT, is_add BOOLEAN, subject STRING, score DOUBLE, rank INT")
 
 
+# --- standings that follow corrections ------------------------------------------
+
+CURRENT_SCORES = "subject STRING, student_id BIGINT, arr TIMESTAMP, seq BIGINT, score DOUBLE"
+CURRENT_KEYS = ["subject", "student_id"]
+STANDINGS = [COUNT, AVERAGE, TOP_TWO]
+
+
+def standings_step(aggregates: list[Accumulator]):
+    """Each student's newest score per subject, and what ``aggregates`` make of them.
+
+    A correction takes an earlier score out again, which a mean or a top two
+    cannot do. So they are accumulated anew, but only over the buckets of students
+    that the batch touches; a subject's result is merged from all buckets.
+    """
+    def step(batch: DataFrame, state: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
+        entries = batch.where("score is not null").select(*state.columns).unionByName(state)
+        newest = F.max_by(F.struct("arr", "seq", "score"), F.struct("arr", "seq"))
+        current = keep(entries.groupBy(*CURRENT_KEYS).agg(newest.alias("e")).select(*CURRENT_KEYS, "e.*"))
+        by_bucket = current.withColumn("bucket", key_bucket(CURRENT_KEYS))
+        return partial_states(by_bucket, ["bucket", "subject"], "score", aggregates), current
+
+    return step
+
+
+def standings_of(spark: SparkSession, root: str, aggregates: list[Accumulator]) -> DataFrame:
+    states = current_results(spark, root, "bucket INT, subject STRING, states STRING")
+    return merged_states(states.select("subject", "states"), ["subject"], aggregates)
+
+
+def live_standings(spark: SparkSession, data_dir: str, aggregates: list[Accumulator] | None = None) -> DataFrame:
+    """One row per subject over the score feed as a stream: number of students,
+    mean and two best of their current scores, or what other ``aggregates`` give."""
+    aggregates = aggregates or STANDINGS
+    root = drain(spark, data_dir, "score_feed", CURRENT_SCORES, standings_step(aggregates), keys=CURRENT_KEYS, results_replace=True)
+    return standings_of(spark, root, aggregates)
+
+
+LIVE_STANDINGS_SQL = """
+WITH newest AS (
+  SELECT subject, arg_max(score, (arr, seq)) AS score FROM score_feed WHERE score IS NOT NULL GROUP BY subject, student_id
+), r AS (SELECT *, row_number() OVER (PARTITION BY subject ORDER BY score DESC) AS n FROM newest)
+SELECT subject, count(*) AS students, avg(score) AS avg_score, max(score) AS best_score, max(score) FILTER (WHERE n = 2) AS second_score
+FROM r GROUP BY subject"""
+
+
 def _land_sheets(spark: SparkSession, data_dir: str, left: bool) -> DataFrame:
     from pyspark import StorageLevel
 

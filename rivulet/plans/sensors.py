@@ -12,7 +12,7 @@ tenth of all rows and must not be processed in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.changelog import retract_changelog
@@ -532,3 +532,43 @@ g AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR temp <= before) OVER ({
 SELECT sensor_id, arg_min(seq, temp) AS start_seq, arg_max(seq, temp) AS end_seq, count(*) AS readings,
   min(temp) AS start_temp, max(temp) AS end_temp
 FROM g GROUP BY sensor_id, run HAVING count(*) >= 4"""
+
+
+# --- readings far off the ones before them ----------------------------------------
+
+HISTORY, MAX_DIFF = 9, 10
+#: Readings of a sensor that are looked at together; the last few are also given to the next ones.
+HISTORY_ROWS = 1 << 14
+
+
+def _far_off(numbered: DataFrame, history: int, max_diff: int) -> DataFrame:
+    part = ((F.col("rn") - 1) / HISTORY_ROWS).cast("bigint")
+    near_end = F.col("rn") > (part + 1) * HISTORY_ROWS - history
+    cut = numbered.withColumn("own", part).withColumn("part", F.explode(F.when(near_end, F.array(part, part + 1)).otherwise(F.array(part))))
+    before = F.collect_list("temp").over(Window.partitionBy("sensor_id", "part").orderBy("rn").rowsBetween(-history, -1))
+    seen = cut.withColumn("before", before).where(F.col("fresh") & (F.col("own") == F.col("part")) & (F.size("before") == history))
+    expected = F.get(F.sort_array("before"), F.lit(history // 2))
+    return (seen.select("seq", "sensor_id", "temp", expected.alias("expected"))
+            .where(F.abs(F.col("temp").cast("bigint") - F.col("expected")) > max_diff))
+
+
+def outlier_step(history: int = HISTORY, max_diff: int = MAX_DIFF):
+    """Readings more than ``max_diff`` off the median of the ``history`` (odd)
+    readings before them; carries each sensor's last ``history`` readings."""
+    step = recent_rows_step(lambda numbered: _far_off(numbered, history, max_diff), history)
+    return lambda batch, state, keep: step(batch.where("temp is not null"), state, keep)
+
+
+def outlier_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that are far off what their sensor measured just before."""
+    root = drain(spark, data_dir, "sensor_readings", RECENT_STATE, outlier_step())
+    return results_of(spark, root, OUTLIERS)
+
+
+OUTLIERS = "seq BIGINT, sensor_id STRING, temp INT, expected INT"
+
+OUTLIER_READINGS_SQL = f"""
+WITH r AS (
+  SELECT *, list(temp) OVER ({_W} ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING) AS before FROM {_KEYED} WHERE temp IS NOT NULL
+), e AS (SELECT seq, sensor_id, temp, list_sort(before)[5] AS expected FROM r WHERE len(before) = 9)
+SELECT * FROM e WHERE abs(temp - expected) > 10"""

@@ -36,3 +36,10 @@ def write_split(batch: DataFrame, batch_id: int, flag: str, good_cols: list[str]
         write_batch(batch.where(~F.col(flag)).select(*bad_cols), bad_root, batch_id)
     finally:
         batch.unpersist()
+
+
+def remove_folder(spark, path: str) -> None:
+    """Delete a folder that the calling job wrote itself, on any file system."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

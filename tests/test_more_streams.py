@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from rivulet.plans import bids, clicks
+from rivulet.sources.clicks import decode_click_messages
 from rivulet.streaming.carry import carried_job
 from rivulet.streaming.runner import run_available
 from rivulet.tables import SCHEMAS
@@ -31,7 +32,7 @@ def test_click_changelog_stream(spark, small):
     _files(f"{small}/click_msgs.parquet", f"{base}/src", [0, 1, 4, 5, 9], ["msg_time", "msg_offset"])
     stream = spark.readStream.schema(SCHEMAS["click_msgs"]).option("maxFilesPerTrigger", 1).parquet(f"{base}/src")
     out = f"{base}/out"
-    run_available(carried_job(stream, base, f"{base}/ck", clicks.COUNTS_STATE, clicks.counts_changelog_step))
+    run_available(carried_job(decode_click_messages(stream), base, f"{base}/ck", clicks.COUNTS_STATE, clicks.counts_changelog_step))
     got = spark.read.parquet(out).drop("batch_id")
     assert bag(got.collect()) == bag(clicks.counts_retract_changelog(spark, small).collect())
 
@@ -98,7 +99,7 @@ def test_click_changelog_stream_restart(spark, small):
 
     def run():
         stream = spark.readStream.schema(SCHEMAS["click_msgs"]).option("maxFilesPerTrigger", 1).parquet(src)
-        run_available(carried_job(stream, base, f"{base}/ck", clicks.COUNTS_STATE, clicks.counts_changelog_step))
+        run_available(carried_job(decode_click_messages(stream), base, f"{base}/ck", clicks.COUNTS_STATE, clicks.counts_changelog_step))
 
     for i, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
         p = os.path.join(src, f"part-{i:03d}.parquet")
