@@ -55,6 +55,9 @@ def test_sensor_event_count_any_split(spark, small, cuts):
     counts = eventtime.window_totals(spark, root, "sensor_id STRING", 5).select(
         "sensor_id", "window_start", "window_end", F.col("total").alias("cnt"))
     assert bag(counts.collect()) == bag(sensors.event_tumble_count(spark, small).collect())
+    # A running job has reported each closed window once.
+    closed = bag(eventtime.closed_windows(spark, root, "sensor_id STRING", 5).collect())
+    assert max(closed.values()) == 1 and closed < bag(counts.collect())
     late = eventtime.late_rows(spark, root, "seq BIGINT, sensor_id STRING, tp BIGINT").select(
         "seq", "sensor_id", "tp", F.timestamp_micros("window_end_us").alias("window_end"))
     assert bag(late.collect()) == bag(sensors.late_rows(spark, small).collect())
@@ -75,3 +78,23 @@ def test_order_window_top_any_split(spark, small):
     ranked = top_n(totals, ["window_start"], [F.col("total").desc(), F.col("product_id").asc()], 2)
     got = ranked.select("window_start", "window_end", F.col("rank").cast("int"), "product_id", "total")
     assert bag(got.collect()) == bag(orders.window_top_products(spark, small).collect())
+
+
+def test_a_window_is_reported_by_the_batch_that_closes_it(spark):
+    base = tempfile.mkdtemp(prefix="rivulet-evt-")
+    os.makedirs(f"{base}/src")
+    # One reading for each micro-batch: (event time, windows of 5 s that are closed after it, with 2 s of delay).
+    steps = [(3, []), (6, []), (4, []), (8, [(5, 2)]), (16, [(5, 2), (10, 2)])]
+    for i, (tp, _) in enumerate(steps):
+        row = spark.createDataFrame([(i, "s", tp, 1, None)], SCHEMAS["sensor_readings"]).withColumn("arr", F.timestamp_seconds(F.lit(100 + i)))
+        row.coalesce(1).write.parquet(f"{base}/one-{i}")
+        part = next(f for f in os.listdir(f"{base}/one-{i}") if f.endswith(".parquet"))
+        os.link(f"{base}/one-{i}/{part}", f"{base}/src/{i}.parquet")
+        os.utime(f"{base}/src/{i}.parquet", (time.time() - 100 + i,) * 2)
+    stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(f"{base}/src")
+    run_available(sensors.event_count_job(stream, f"{base}/state", f"{base}/ckpt"))
+    reported = spark.read.parquet(f"{base}/state/windows").collect()
+    for i, (_, closed) in enumerate(steps):
+        assert sorted((r.window_end_us // 1_000_000, r.total) for r in reported if r.batch_id <= i) == closed
+    assert sorted(os.listdir(f"{base}/state/open")) == ["batch_id=3", "batch_id=4"]
+    assert eventtime.window_totals(spark, f"{base}/state", "sensor_id STRING", 5).count() == 3
