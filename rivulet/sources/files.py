@@ -8,10 +8,12 @@ silently dropped or nulled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rivulet.operators.scan import Running, running_aggregates
+
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -47,6 +49,37 @@ def check_every_line(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of every CSV file of ``path`` as text, one row each; files of any
+    size are read by many tasks.
+
+    A line break ends a record unless it stands in quotes, that is, after an odd
+    number of quotes. So a first pass counts the quotes of each block of a file, and
+    what stands before a block tells whether it begins inside a field. Only lines of
+    files that have records over several lines are sorted, and only the lines of
+    such records are put together.
+    """
+    text = F.col("value")
+    lines = spark.read.option("lineSep", CSV_OPTIONS["lineSep"]).text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))).alias("quotes"))
+    by_file = Window.partitionBy("file")
+    earlier = by_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file", "block").agg(F.sum("quotes").alias("n"), F.max(F.col("quotes") % 2).alias("odd"))
+              .select("file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.max("odd").over(by_file).alias("spans")))
+    lines = lines.join(blocks, ["file", "block"])
+
+    above = Window.partitionBy("file", "block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    quotes = F.col("before") + F.coalesce(F.sum("quotes").over(above), F.lit(0))
+    spread = lines.where("spans = 1").withColumn("inside", quotes % 2 == 1)
+    alone = ~F.col("inside") & (F.col("quotes") % 2 == 0)
+    pieces = spread.where(~alone).withColumn("start", F.when(~F.col("inside"), F.struct("block", "id")))
+    pieces = running_aggregates(pieces, ["file"], ["block", "id"], F.col("block"), [Running("record", "max", "start")])
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("block", "id", "value"))), lambda x: x["value"])
+    joined = pieces.groupBy("file", "record").agg(F.array_join(in_order, CSV_OPTIONS["lineSep"]).alias("value"))
+    return lines.where("spans = 0").select("value").union(spread.where(alone).select("value")).union(joined.select("value"))
+
+
 def read_csv_folder(spark: SparkSession, path: str, schema: str | StructType,
                     empty_as_null: bool = True) -> DataFrame:
     """Every file of ``path`` as rows of ``schema`` (no header, no inference).
@@ -55,8 +88,10 @@ def read_csv_folder(spark: SparkSession, path: str, schema: str | StructType,
     false, empty string fields read back as '' instead, for inputs whose
     fields are never null.
     """
-    check_every_line(spark)
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = csv_records(spark, path).where("value <> ''")
+    # As an array, the record is parsed with all its fields, whichever are used later.
+    df = records.select(F.inline(F.array(F.from_csv("value", schema.toDDL(), CSV_OPTIONS))))
     if not empty_as_null:
         df = df.select(*[F.coalesce(F.col(n), F.lit("")).alias(n) if t == "string" else F.col(n)
                          for n, t in df.dtypes])
