@@ -9,9 +9,13 @@ invalid piece is bad as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import ship_package
+
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
@@ -70,3 +74,20 @@ def register_score_pairs(spark: SparkSession) -> str:
     """Register the ``score_pairs`` SQL table function in this session."""
     spark.sql(SCORE_PAIRS_FUNCTION_SQL)
     return "score_pairs"
+
+
+def register_splitter(spark: SparkSession, name: str, split: Callable[[str | None], Iterable[tuple]], columns: str) -> str:
+    """Make a user's own ``split`` a table function that SQL text can call by ``name``.
+
+    It takes one text and gives any number of rows with the declared ``columns``.
+    SQL puts them beside the row they come from with ``LATERAL name(text)``, and
+    keeps rows without any with ``LEFT JOIN LATERAL name(text) ON true``.
+    """
+    ship_package(spark)
+
+    class Splitter:
+        def eval(self, text: str):
+            yield from split(text)
+
+    spark.udtf.register(name, F.udtf(Splitter, returnType=columns))
+    return name

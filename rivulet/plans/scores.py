@@ -8,6 +8,8 @@ ever meet in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from rivulet.functions.accumulators import (
     merged_states,
     partial_states,
 )
-from rivulet.functions.pairs import pair_rows, parsed_pairs, register_score_pairs, sheet_is_bad
+from rivulet.functions.pairs import pair_rows, parsed_pairs, register_score_pairs, register_splitter, sheet_is_bad
 from rivulet.operators.scan import Running, bucket_seconds_for, carry_totals, running_aggregates, time_bucket
 from rivulet.operators.topn import top_n
 from rivulet.streaming.carry import current_results, drain, key_bucket, results_of
@@ -94,6 +96,15 @@ def sheet_pairs_sql(spark: SparkSession, data_dir: str, left: bool = False) -> D
         sheets=sheets)
 
 
+def sheet_rows(spark: SparkSession, data_dir: str, split: Callable[[str | None], Iterable[tuple]], columns: str, left: bool = False) -> DataFrame:
+    """Every good sheet with the rows that a user's own ``split`` makes of its scores;
+    with ``left``, sheets without rows are kept, padded with nulls."""
+    name = register_splitter(spark, "split_scores", split, columns)
+    good = score_sheets(spark, data_dir).where(~sheet_is_bad(F.col("_pairs")))
+    join = "LEFT JOIN LATERAL {f}(s.scores) p ON true" if left else ", LATERAL {f}(s.scores) p"
+    return spark.sql("SELECT s.id, s.name, p.* FROM {sheets} s " + join.replace("{f}", name), sheets=good)
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over the same tables, used by the tests.
 

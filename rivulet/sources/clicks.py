@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Objects may repeat a key: its last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 CLICK_FIELDS = ("user", "url", "cTime")
 CLICK_SCHEMA = "user STRING, url STRING, cTime STRING"
 
@@ -69,7 +72,15 @@ def decode_click_messages(msgs: DataFrame, payload: str = "payload") -> DataFram
     """
     p = F.col(payload)
     one = F.transform(F.array(_wrapped(p)), lambda w: _decoded(p, w))
-    out = msgs.select("*", F.inline(one))
+    # The parser takes this setting over when the columns are added. Streams add them again in
+    # their own session, see ``streaming.runner.stream_session``.
+    conf = msgs.sparkSession.conf
+    before = conf.get(REPEATED_KEYS)
+    conf.set(REPEATED_KEYS, "true")
+    try:
+        out = msgs.select("*", F.inline(one))
+    finally:
+        conf.set(REPEATED_KEYS, before)
     return out.select(*msgs.columns, "is_click",
                       *[F.when(F.col("is_click"), F.col("_v")[f]).alias(f) for f in CLICK_FIELDS])
 

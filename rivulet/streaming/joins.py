@@ -20,20 +20,39 @@ def clicks_of_user_stream(messages: DataFrame, who: str) -> DataFrame:
     return decoded.where(F.col("is_click") & (F.col("user") == F.lit(who))).select(*CLICK_FIELDS)
 
 
-#: Copies of each product announcement; a product's orders spread over as many keys.
-PRODUCT_COPIES = 16
+#: A product counts as hot from this part of one task's fair share of the orders.
+HOT_PART = 0.25
 
 
-def product_join_stream(orders: DataFrame, products: DataFrame) -> DataFrame:
+def hot_products(orders: DataFrame, tasks: int) -> DataFrame:
+    """``product_id`` and ``copies``: over how many tasks the orders of each frequent
+    product should spread, in proportion to their share.
+
+    A sketch of the most frequent items finds the products, so this reads one column
+    once. There are at most a few for each task, whatever the number of products.
+    """
+    most = int(tasks / HOT_PART)
+    found = orders.where("product_id is not null").agg(
+        F.expr(f"approx_top_k(product_id, {most}, {16 * most})").alias("top"), F.count(F.lit(1)).alias("total"))
+    copies = F.least(F.ceil(F.col("count") * tasks / F.col("total") / HOT_PART), F.lit(tasks)).cast("int")
+    return found.select("total", F.inline("top")).select(F.col("item").alias("product_id"), copies.alias("copies")).where("copies > 1")
+
+
+def product_join_stream(orders: DataFrame, products: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Stream-stream inner join of parsed orders and product announcements on
     the product id; either side may arrive first. Both sides stay in state
     without limit, as the join has no time bound.
 
-    Adaptive execution does not split a hot key on streams, so the few
-    announcements are copied and the orders of a product spread over the copies.
+    Adaptive execution does not split a hot key on streams. So the announcements
+    of ``hot`` products (:func:`hot_products`) are copied and their orders spread over
+    the copies. A job must keep the ``hot`` table that it began with.
     """
-    spread = orders.withColumn("copy", F.pmod("seq", F.lit(PRODUCT_COPIES)).cast("int")).alias("o")
-    copied = products.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_COPIES - 1)))).alias("p")
+    one = F.lit(1)
+    if hot is not None:
+        orders, products = orders.join(hot, "product_id", "left"), products.join(hot, "product_id", "left")
+        one = F.coalesce("copies", one)
+    spread = orders.withColumn("copy", F.pmod("seq", one).cast("int")).alias("o")
+    copied = products.withColumn("copy", F.explode(F.sequence(F.lit(0), one - 1))).alias("p")
     return spread.join(copied, (F.col("o.product_id") == F.col("p.product_id")) & (F.col("o.copy") == F.col("p.copy"))).select(*_join_columns())
 
 
@@ -91,7 +110,8 @@ def product_join_drain(spark, data_dir: str, ttl_seconds: int = 0) -> DataFrame:
     when ``ttl_seconds`` > 0); return the joined rows.
 
     A first stream parses every line once, into a table of orders and a
-    quarantine of bad lines; the join reads the orders from there.
+    quarantine of bad lines; the join reads the orders from there, and the plain
+    join also which products are hot.
     """
     from rivulet.session import fresh_dir
     from rivulet.streaming.runner import for_each_batch, run_available, stream_session
@@ -107,7 +127,12 @@ def product_join_drain(spark, data_dir: str, ttl_seconds: int = 0) -> DataFrame:
         f"{base}/_checkpoint_lines"))
     orders = child.readStream.schema(f"{ORDER_SCHEMA}, batch_id BIGINT").parquet(f"{base}/orders").drop("batch_id")
     products = stream_table(child, data_dir, "product_feed")
-    joined = product_join_ttl_stream(orders, products, ttl_seconds) if ttl_seconds > 0 else product_join_stream(orders, products)
+    if ttl_seconds > 0:
+        joined = product_join_ttl_stream(orders, products, ttl_seconds)
+    else:
+        so_far = child.read.schema(orders.schema).parquet(f"{base}/orders")
+        hot_products(so_far, spark.sparkContext.defaultParallelism).write.parquet(f"{base}/hot")
+        joined = product_join_stream(orders, products, child.read.schema("product_id BIGINT, copies INT").parquet(f"{base}/hot"))
     _drain_to_folder(joined, f"{base}/out", f"{base}/_checkpoint")
     return spark.read.schema(JOIN_SCHEMA + ", batch_id BIGINT").parquet(f"{base}/out").drop("batch_id")
 

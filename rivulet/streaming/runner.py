@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rivulet.sources.clicks import REPEATED_KEYS
+
 
 def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
     """A child session for starting streaming queries.
@@ -31,6 +33,7 @@ def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkS
     child = spark.newSession()
     n = partitions or spark.sparkContext.defaultParallelism
     child.conf.set("spark.sql.shuffle.partitions", str(n))
+    child.conf.set(REPEATED_KEYS, "true")
     return child
 
 

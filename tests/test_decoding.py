@@ -99,3 +99,11 @@ def test_quarantine_law_on_odd_tables(spark, odd):
     bad_ids = {r.id for r in scores.bad_sheets(spark, odd).collect()}
     left_ids = {r.id for r in scores.sheet_pairs_left(spark, odd).collect()}
     assert not bad_ids & left_ids and len(bad_ids) + len(left_ids) == sheets.count()
+
+
+def test_objects_may_repeat_a_key(spark):
+    # Messages made up for the test.
+    rows = [('{"x":1,"x":2,"user":"a"}',), ('{"user":"a","user":"b"}',)]
+    decoded = decode_click_messages(spark.createDataFrame(rows, "payload STRING"))
+    assert [(r.is_click, r.user) for r in decoded.collect()] == [(True, "a"), (True, "b")]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"

@@ -105,3 +105,16 @@ def test_stream_drains_equal_sql(spark, duck, small):
     same(joins.clicks_of_user_drain(spark, small), con, clicks.CLICKS_OF_USER_SQL)
     same(joins.product_join_drain(spark, small), con, orders.PRODUCT_JOIN_SQL)
     same(joins.product_join_ttl_drain(spark, small), con, orders.PRODUCT_JOIN_TTL_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_a_users_own_splitter_in_lateral_joins(spark, duck, data_root, folder):
+    def split(text):
+        for piece in (text or "").split(","):
+            if piece:
+                subject, score = piece.split(":", 1)
+                yield subject, int(score)
+
+    here = f"{data_root}/{folder}"
+    same(scores.sheet_rows(spark, here, split, "subject STRING, score INT"), duck(here), scores.SHEET_PAIRS_SQL)
+    same(scores.sheet_rows(spark, here, split, "subject STRING, score INT", left=True), duck(here), scores.SHEET_PAIRS_LEFT_SQL)

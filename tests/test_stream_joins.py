@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from rivulet.plans import clicks, orders
+from rivulet.plans import orders as plans_orders
 from rivulet.sources.orders import orders_of, parse_order_lines
-from rivulet.streaming.joins import clicks_of_user_stream, product_join_stream, product_join_ttl_stream
+from rivulet.streaming.joins import hot_products, clicks_of_user_stream, product_join_stream, product_join_ttl_stream
 from rivulet.streaming.runner import run_available
 from rivulet.tables import SCHEMAS
 from tests.helpers import bag
@@ -57,3 +58,18 @@ def test_product_joins_stream(spark, small):
                                                 _stream(spark, f"{base}/products", "product_feed")),
                  os.path.join(base, "ttl"))
     assert bag(ttl.collect()) == bag(orders.product_join_ttl(spark, small).collect())
+
+
+def test_hot_products_spread_by_their_share(spark, small):
+    # Of 3,000 orders, product 7 has a third, product 8 a tenth and each other one very few.
+    orders = spark.range(3000).selectExpr("id as seq", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 = 1 THEN 8 ELSE 1000 + id END AS product_id")
+    copies = {r.product_id: r.copies for r in hot_products(orders, 8).collect()}
+    assert copies[7] == 8 and 2 <= copies[8] <= 4 and set(copies) == {7, 8}
+
+    base = tempfile.mkdtemp(prefix="rivulet-sj-")
+    _feed(f"{small}/order_feed.parquet", f"{base}/orders", 3, ["arr", "seq"])
+    _feed(f"{small}/product_feed.parquet", f"{base}/products", 3, ["arr", "seq"])
+    hot = spark.createDataFrame([(100, 5), (101, 2)], "product_id BIGINT, copies INT")
+    got = _drain(spark, product_join_stream(orders_of(parse_order_lines(_stream(spark, f"{base}/orders", "order_feed"))),
+                                            _stream(spark, f"{base}/products", "product_feed"), hot), base)
+    assert bag(got.collect()) == bag(plans_orders.product_join(spark, small).collect())
