@@ -207,3 +207,54 @@ def window_top_products_stream(spark: SparkSession, data_dir: str, n: int = 2,
     totals = window_totals(spark, f"{base}/state", "product_id BIGINT", window_seconds)
     ranked = top_n(totals, ["window_start"], [F.col("total").desc(), F.col("product_id").asc()], n)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "product_id", "total")
+
+
+# --- a ledger without repeats --------------------------------------------------
+
+ORDER_VALUES = ["user", "product_id", "amount", "order_ts"]
+
+
+def ledger_job(order_lines: DataFrame, root: str, checkpoint: str):
+    """Streaming writer of each micro-batch's distinct orders, with their first
+    delivery and how often they were sent; bad lines go to ``root/quarantine``.
+
+    Lines of one order may come any time apart. So no batch looks at earlier ones:
+    :func:`ledger_of` puts the batches together.
+    """
+    from rivulet.streaming.runner import for_each_batch
+    from rivulet.streaming.sinks import write_batch
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch(batch.where(~F.col("is_order")).select("seq", "line"), f"{root}/quarantine", batch_id)
+            sent = batch.where("is_order").groupBy(*ORDER_VALUES).agg(F.min(F.struct("arr", "seq")).alias("first"), F.count(F.lit(1)).alias("deliveries"))
+            write_batch(sent, f"{root}/orders", batch_id)
+        finally:
+            batch.unpersist()
+
+    return for_each_batch(parse_order_lines(order_lines), step, checkpoint)
+
+
+def ledger_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every order once: ``seq`` and ``arr`` of its first delivery, its values, and ``deliveries``."""
+    sent = spark.read.schema("user STRING, product_id BIGINT, amount INT, order_ts TIMESTAMP, first STRUCT<arr: TIMESTAMP, seq: BIGINT>, "
+                             "deliveries BIGINT, batch_id BIGINT").parquet(f"{root}/orders")
+    once = sent.groupBy(*ORDER_VALUES).agg(F.min("first").alias("first"), F.sum("deliveries").alias("deliveries"))
+    return once.select("first.seq", "first.arr", *ORDER_VALUES, "deliveries")
+
+
+def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of all orders, from the order feed as a stream."""
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.runner import run_available, stream_session
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "order-ledger")
+    run_available(ledger_job(stream_table(stream_session(spark), data_dir, "order_feed"), base, f"{base}/_checkpoint"))
+    return ledger_of(spark, base)
+
+
+LEDGER_SQL = "WITH " + PARSED_ORDERS_SQL + """
+SELECT arg_min(seq, (arr, seq)) AS seq, min(arr) AS arr, "user", product_id, amount, order_ts, count(*) AS deliveries
+FROM orders GROUP BY "user", product_id, amount, order_ts"""

@@ -221,3 +221,39 @@ s AS (SELECT sensor_id, unnest(range(min(minute), max(minute) + 1)) AS minute FR
 SELECT sensor_id, to_timestamp(minute * 60) AS minute_start, coalesce(readings, 0) AS readings,
   last_value(avg_temp IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY minute) AS avg_temp
 FROM s LEFT JOIN m USING (sensor_id, minute)"""
+
+
+#: The page of a product, with its number.
+PRODUCT_PAGE = r"(?s)^\./prod\?id=([0-9]+)(&.*)?\z"
+
+
+def views_and_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and hour, the clicks on its page, its orders and the units ordered.
+
+    Messages and lines are parsed once, into tables that keep the bad ones apart.
+    """
+    base = fresh_dir(spark, "views-and-orders")
+    hour = lambda at: tumble_start(at, 3600).alias("hour_start")
+    clicks = decode_click_messages(read_table(spark, data_dir, "click_msgs"))
+    product = F.regexp_extract("url", PRODUCT_PAGE, 1).try_cast("bigint").alias("product_id")
+    (clicks.select("msg_offset", F.when(~F.col("is_click"), F.col("payload")).alias("payload"), product, hour(parse_strict_time("cTime")), "is_click")
+     .write.partitionBy("is_click").parquet(f"{base}/clicks"))
+    lines = parse_order_lines(read_table(spark, data_dir, "order_feed"))
+    (lines.select("seq", F.when(~F.col("is_order"), F.col("line")).alias("line"), "product_id", "amount", hour("order_ts"), "is_order")
+     .write.partitionBy("is_order").parquet(f"{base}/orders"))
+
+    views = spark.read.schema("product_id BIGINT, hour_start TIMESTAMP, is_click BOOLEAN").parquet(f"{base}/clicks").where("is_click")
+    orders = spark.read.schema("product_id BIGINT, amount INT, hour_start TIMESTAMP, is_order BOOLEAN").parquet(f"{base}/orders").where("is_order")
+    both = (views.select("product_id", "hour_start", F.lit(1).alias("views"), F.lit(0).alias("orders"), F.lit(0).alias("units"))
+            .union(orders.select("product_id", "hour_start", F.lit(0), F.lit(1), "amount")))
+    return (both.where("product_id is not null and hour_start is not null").groupBy("product_id", "hour_start")
+            .agg(*[F.sum(c).alias(c) for c in ("views", "orders", "units")]))
+
+
+VIEWS_AND_ORDERS_SQL = "WITH " + DECODED_CLICKS_SQL + ", " + PARSED_ORDERS_SQL + f""",
+v AS (SELECT try_cast(regexp_extract(url, '^\\./prod\\?id=([0-9]+)(&(.|\\n)*)?$', 1) AS BIGINT) AS product_id, {STRICT_ETIME_SQL} AS seen FROM clicks),
+u AS (SELECT product_id, seen, 1 AS views, 0 AS orders, 0 AS units FROM v WHERE product_id IS NOT NULL AND seen IS NOT NULL
+      UNION ALL SELECT product_id, order_ts, 0, 1, amount FROM orders)
+SELECT product_id, to_timestamp(epoch_us(seen) // 3600000000 * 3600) AS hour_start, CAST(sum(views) AS BIGINT) AS views,
+  CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(units) AS BIGINT) AS units
+FROM u GROUP BY ALL"""

@@ -7,12 +7,12 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from rivulet.plans import bids, clicks
+from rivulet.plans import bids, clicks, orders
 from rivulet.sources.clicks import decode_click_messages
 from rivulet.streaming.carry import carried_job
 from rivulet.streaming.runner import run_available
 from rivulet.tables import SCHEMAS
-from tests.helpers import bag
+from tests.helpers import bag, same
 
 
 def _files(path, folder, cuts, order):
@@ -110,3 +110,8 @@ def test_click_changelog_stream_restart(spark, small):
     run()
     got = spark.read.parquet(out).drop("batch_id")
     assert bag(got.collect()) == bag(clicks.counts_retract_changelog(spark, small).collect())
+
+
+def test_ledger_keeps_each_order_once_for_any_split(spark, duck, small):
+    root = _drain(spark, tempfile.mkdtemp(prefix="rivulet-more-"), f"{small}/order_feed.parquet", [0, 1, 5, 6, 9], ["seq"], orders.ledger_job)
+    same(orders.ledger_of(spark, root), duck(small), orders.LEDGER_SQL)
