@@ -112,10 +112,21 @@ def _checksum(digits: Column) -> Column:
         c.cast("int") * F.when(i % 2 == 1, 2).otherwise(1), lambda d: F.when(d > 9, d - 9).otherwise(d))), F.lit(0), lambda a, d: a + d)
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _laid_out(value: Column, digits: Column) -> Column:
+    """``value`` with ``digits`` in place of its own."""
+    before = lambda i: F.length(_digits(F.substr(value, F.lit(1), i)))
+    return let(digits, lambda d: F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
+        c.rlike("[0-9]"), F.substr(d, before(i) + 1, F.lit(1))).otherwise(c)), ""))
+
+
 def _card(value: Column, key: str, reverse: bool) -> Column:
     """Permute all digits but the last, and choose that so that the checksum's last digit stays."""
-    head = permute_text(F.regexp_extract(value, r"^(.*)\d$", 1), key, reverse)
-    return let(head, lambda h: F.concat(h, F.pmod(_checksum(value) - _checksum(F.concat(h, F.lit("0"))), F.lit(10)).cast("string")))
+    head = permute_text(F.regexp_extract(_digits(value), r"^(.*)\d$", 1), key, reverse)
+    return _laid_out(value, let(head, lambda h: F.concat(h, F.pmod(_checksum(value) - _checksum(F.concat(h, F.lit("0"))), F.lit(10)).cast("string"))))
 
 
 def _long_card(value: Column, key: str, reverse: bool) -> Column:
@@ -184,12 +195,35 @@ def _numeric_date(value: Column, key: str, reverse: bool) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(80)), F.struct(day.alias("day"), F.lit(False).alias("done")), step, text)
 
 
-def _national_number(value: Column, key: str, reverse: bool) -> Column:
-    """Permute the numbers whose area code and exchange start with 2 to 9."""
-    part = lambda start, size: F.substr(value, F.lit(start), F.lit(size))
-    number = ((part(1, 3).cast("long") - 200) * 800 + part(5, 3).cast("long") - 200) * 10000 + part(9, 4).cast("long")
-    return let(permute_number(number, (80000, 80000), key, reverse), lambda n: F.concat(
-        (F.floor(n / 8000000) + 200).cast("string"), part(4, 1), (F.floor(n / 10000) % 800 + 200).cast("string"), part(8, 1), F.lpad((n % 10000).cast("string"), 4, "0")))
+def _ten_digits(digits: Column, key: str, reverse: bool) -> Column:
+    """Permute North American numbers, which have ten digits.
+
+    Those whose area code and exchange start with 2 to 9, as they do where no
+    country code stands before them, stay among themselves. Others are permuted
+    again until they are none of these.
+    """
+    national = lambda d: d.rlike(r"^[2-9]\d\d[2-9]")
+    part = lambda start, size: F.substr(digits, F.lit(start), F.lit(size)).cast("long")
+    number = ((part(1, 3) - 200) * 800 + part(4, 3) - 200) * 10000 + part(7, 4)
+    written = lambda n: F.concat((F.floor(n / 8000000) + 200).cast("string"), (F.floor(n / 10000) % 800 + 200).cast("string"),
+                                 F.lpad((n % 10000).cast("string"), 4, "0"))
+
+    def step(x: Column, _: Column) -> Column:
+        return F.when(x["done"], x).otherwise(let(permute_text(x["d"], key, reverse), lambda d: F.struct(d.alias("d"), (~national(d)).alias("done"))))
+
+    others = F.aggregate(F.sequence(F.lit(1), F.lit(100)), F.struct(digits.alias("d"), F.lit(False).alias("done")), step, lambda x: x["d"])
+    return F.when(national(digits), let(permute_number(number, (80000, 80000), key, reverse), written)).otherwise(others)
+
+
+def _telephone(value: Column, key: str, reverse: bool) -> Column:
+    """Permute all digits after the country code, of which the first one or two digits stay."""
+    def permuted(digits: Column) -> Column:
+        code = F.when(~value.startswith("+"), 0).when(digits.rlike("^[17]"), 1).otherwise(2)
+        rest = F.substr(digits, code + 1)
+        american = (F.length(rest) == 10) & ((code == 0) | digits.startswith("1"))
+        return F.concat(F.substr(digits, F.lit(1), code), F.when(american, _ten_digits(rest, key, reverse)).otherwise(permute_text(rest, key, reverse)))
+
+    return _laid_out(value, let(_digits(value), permuted))
 
 
 def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
@@ -206,7 +240,6 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     numeric = value.rlike(r"^(?:\d\d\D\d\d|[1-9]\d?\D[1-9]\d?)\D(?:19|20)\d\d$")
     ordered = lambda order: F.regexp_replace(value, r"^(\d+)\D(\d+)\D(\d+)$", order).try_cast("date").isNotNull()
     is_numeric_date = numeric & (ordered("$3-$2-$1") | ordered("$3-$1-$2"))
-    phone = r"^(\+\d{1,3}[ .\-]?(?=[(\d])|(?=\())(.*)$"
     quoted = r"^([^\"]*\")(.*)\"$"
     secret = F.regexp_extract(value, quoted, 2)
     return (F.when(value.contains('"'), F.concat(
@@ -217,13 +250,12 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
                                                 F.lit("@"), F.substring_index(value, "@", -1)))
             .when(is_date, _date(value, key, reverse))
             .when(is_numeric_date, _numeric_date(value, key, reverse))
-            .when(value.rlike(f"^{NATIONAL}$"), _national_number(value, key, reverse))
+            .when(value.rlike(f"^{NATIONAL}$"), _telephone(value, key, reverse))
             .when(value.rlike(rf"^{octet}(?:\.{octet}){{3}}$"), _address(value, key, reverse))
             .when(value.rlike(r"^\d{3}-\d\d-\d{4}$") & ~value.rlike(r"^(000|666|9)|-00-|-0000$"), _security_number(value, key, reverse))
             .when(value.rlike(r"^\d{4}(?:[ \-]\d{4}){3}[ \-]\d{3}$"), _long_card(value, key, reverse))
             .when(value.rlike(r"^\d[\d \-]+$") & F.length(digits).between(13, 19) & F.call_function("luhn_check", digits), _card(value, key, reverse))
-            .when(value.rlike(phone) & F.length(digits).between(8, 15), F.concat(
-                F.regexp_extract(value, phone, 1), permute_text(F.regexp_extract(value, phone, 2), key, reverse)))
+            .when(value.rlike(r"^[+(]") & F.length(digits).between(8, 15), _telephone(value, key, reverse))
             .otherwise(value))
 
 

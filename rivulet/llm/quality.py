@@ -116,12 +116,16 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHO
     score = let(F.struct(ngram_buckets(F.coalesce("text", F.lit(""))).alias("b"), F.col("__ratios").alias("r")), lambda x: F.aggregate(
         x["b"], F.lit(0.0), lambda total, b: total + F.get(x["r"], b)) / F.greatest(F.size(x["b"]), F.lit(1)))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return (docs.withColumn("__ratios", ratios.scalar())
-            .withColumns({"__counts": text_counts(F.col("text")), "llr": score})
-            .withColumns({n: F.col(f"__counts.{n}") for n in names})
-            .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))
-            .drop("__counts", "__ratios"))
+
+    def verdict(x: Column) -> Column:
+        counts = x["counts"]
+        failed = (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
+        return F.struct(*[counts[n].alias(n) for n in names], failed.alias("base_failed"), (~failed & (x["llr"] >= threshold)).alias("kept"), x["llr"].alias("llr"))
+
+    # One value holds all results, so a filter on one of them computes them once.
+    rated = let(F.struct(text_counts(F.col("text")).alias("counts"), score.alias("llr")), verdict)
+    return (docs.withColumn("__ratios", ratios.scalar()).withColumn("__rated", rated)
+            .withColumns({n: F.col(f"__rated.{n}") for n in (*names, "base_failed", "kept", "llr")}).drop("__rated", "__ratios"))
 
 
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,20 @@ def test_large_rates_follow_the_poisson_distribution(spark):
     docs = spark.range(2000).select("id", F.lit("s").alias("source"))
     copies = mixing.replicate(docs, spark.createDataFrame([("s", 50.0)], "source string, rate double")).groupBy("id").count().select(F.mean("count"), F.variance("count")).first()
     assert copies[0] == pytest.approx(50, rel=0.02) and copies[1] == pytest.approx(50, rel=0.15)
+
+
+def test_one_number_has_one_pseudonym_in_every_form(spark):
+    # Card and telephone numbers made up for the test.
+    forms = [["4845168114407329", "4845 1681 1440 7329", "4845-1681-1440-7329"],
+             ["+1 (017) 555-7713", "+1 017 555 7713", "+1 017-555-7713", "(017) 555-7713"],
+             ["212-555-0147", "+1 212-555-0147", "+1 (212) 555-0147", "212.555.0147"],
+             ["+49 30 1234 5678", "+493012345678", "+49 (30) 1234-5678"]]
+    texts = [f"It is {form} here." for same in forms for form in same]
+    hidden = pseudonyms.pseudonymize(_docs(spark, texts), "key")
+    out = iter([r.text for r in hidden.orderBy("doc_id").collect()])
+    for same in forms:
+        found = [next(out) for _ in same]
+        digits = {re.sub(r"\D", "", f)[-10:] for f in found}
+        assert len(digits) == 1 and digits != {re.sub(r"\D", "", same[0])[-10:]}
+        assert [re.sub(r"\d", "0", f) for f in found] == [re.sub(r"\d", "0", f"It is {form} here.") for form in same]
+    assert [r.text for r in pseudonyms.pseudonymize(hidden, "key", reverse=True).orderBy("doc_id").collect()] == texts
