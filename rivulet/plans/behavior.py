@@ -20,10 +20,15 @@ def behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "behavior_log")
 
 
+def with_event_time(log: DataFrame, delay: str = "5 seconds") -> DataFrame:
+    """The log, a table or a stream, with ``ts`` declared the event time under a
+    bounded-disorder watermark."""
+    return log.withWatermark("ts", delay)
+
+
 def event_time_scan(spark: SparkSession, data_dir: str, delay: str = "5 seconds") -> DataFrame:
-    """Every row unchanged, with ``ts`` declared the event time under a
-    bounded-disorder watermark (a watermark alone drops nothing)."""
-    return behavior_log(spark, data_dir).withWatermark("ts", delay)
+    """Every row unchanged, with an event time (a watermark alone drops nothing)."""
+    return with_event_time(behavior_log(spark, data_dir), delay)
 
 
 def arrival_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
