@@ -7,7 +7,7 @@ pane before they are spread over the windows that contain the pane.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import bucket_seconds_for
@@ -201,3 +201,68 @@ def user_sessions_drain(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the behavior log through :func:`hot_items_pane_job`; rank the windows."""
     return hot_items_from_panes(spark, _drain(spark, data_dir, "behavior-hot-items", hot_items_pane_job))
+
+
+# --- carts that were left -------------------------------------------------------
+
+CART_SCHEMA = "user_id BIGINT, item_id BIGINT, ts TIMESTAMP, cart BOOLEAN, buy BOOLEAN"
+
+
+def _cart_events(rows: DataFrame) -> DataFrame:
+    """At most one row for each user, item and time."""
+    return rows.groupBy("user_id", "item_id", "ts").agg(F.max("cart").alias("cart"), F.max("buy").alias("buy"))
+
+
+def carts_job(log: DataFrame, root: str, checkpoint: str):
+    """Streaming writer of what each micro-batch says about carts, and of its newest time.
+
+    A late row can close a cart, or show that one was open, at any time. So what is
+    open is only told apart when :func:`abandoned_carts_of` reads the batches.
+    """
+    from rivulet.streaming.runner import for_each_batch
+    from rivulet.streaming.sinks import write_batch
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            told = batch.where(F.col("behavior").isin("cart", "buy")).select(
+                "user_id", "item_id", "ts", (F.col("behavior") == "cart").alias("cart"), (F.col("behavior") == "buy").alias("buy"))
+            write_batch(_cart_events(told), f"{root}/events", batch_id)
+            write_batch(batch.agg(F.max("ts").alias("ts")), f"{root}/newest", batch_id)
+        finally:
+            batch.unpersist()
+
+    return for_each_batch(log, step, checkpoint)
+
+
+def abandoned_carts_of(spark: SparkSession, root: str, wait_minutes: int = 30) -> DataFrame:
+    """Items put in the cart and neither bought nor put there again within the wait:
+    ``user_id, item_id, cart_time``. Carts whose wait is not over yet are left out."""
+    events = _cart_events(spark.read.schema(f"{CART_SCHEMA}, batch_id BIGINT").parquet(f"{root}/events"))
+    newest = spark.read.schema("ts TIMESTAMP, batch_id BIGINT").parquet(f"{root}/newest").agg(F.max("ts")).first()[0]
+    until = F.col("ts") + F.expr(f"INTERVAL {int(wait_minutes)} MINUTES")
+    following = F.lead("ts").over(Window.partitionBy("user_id", "item_id").orderBy("ts"))
+    return (events.withColumn("next", following)
+            .where(F.col("cart") & ~F.col("buy") & (F.col("next").isNull() | (F.col("next") > until)) & (until < F.lit(newest)))
+            .select("user_id", "item_id", F.col("ts").alias("cart_time")))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carts left for half an hour, from the behavior log as a stream."""
+    from rivulet.session import fresh_dir
+    from rivulet.streaming.runner import run_available, stream_session
+    from rivulet.tables import stream_table
+
+    base = fresh_dir(spark, "abandoned-carts")
+    run_available(carts_job(stream_table(stream_session(spark), data_dir, "behavior_log"), base, f"{base}/_checkpoint"))
+    return abandoned_carts_of(spark, base)
+
+
+ABANDONED_CARTS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, item_id, ts, behavior FROM behavior_log WHERE behavior IN ('cart', 'buy')),
+late AS (
+  SELECT DISTINCT c.user_id, c.item_id, c.ts FROM e c JOIN e b USING (user_id, item_id)
+  WHERE c.behavior = 'cart' AND b.ts <= c.ts + INTERVAL 30 MINUTE AND (b.ts > c.ts OR b.ts = c.ts AND b.behavior = 'buy')
+)
+SELECT user_id, item_id, ts AS cart_time FROM e ANTI JOIN late USING (user_id, item_id, ts)
+WHERE behavior = 'cart' AND ts + INTERVAL 30 MINUTE < (SELECT max(ts) FROM behavior_log)"""

@@ -115,3 +115,11 @@ def test_click_changelog_stream_restart(spark, small):
 def test_ledger_keeps_each_order_once_for_any_split(spark, duck, small):
     root = _drain(spark, tempfile.mkdtemp(prefix="rivulet-more-"), f"{small}/order_feed.parquet", [0, 1, 5, 6, 9], ["seq"], orders.ledger_job)
     same(orders.ledger_of(spark, root), duck(small), orders.LEDGER_SQL)
+
+
+def test_abandoned_carts_for_any_split_and_order(spark, duck, small):
+    from rivulet.plans import behavior
+
+    for cuts, order in (([0, 1, 5, 6, 9], None), ([0, 2, 3], ["item_id"])):
+        root = _drain(spark, tempfile.mkdtemp(prefix="rivulet-more-"), f"{small}/behavior_log.parquet", cuts, order, behavior.carts_job)
+        same(behavior.abandoned_carts_of(spark, root), duck(small), behavior.ABANDONED_CARTS_SQL)
