@@ -93,23 +93,30 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without repeated runs of sentences, and ``n_removed`` characters.
 
     The first place is the one with the smallest id, then the earliest in the
-    text. Rows with equal ids, null ids too, are versions of one document: the
-    same run at the same place in them is no repeat. Null texts stay null. An
-    existing column ``n_removed`` is replaced.
+    text; rows without an id come last, each as a document of its own. Rows with
+    equal ids are versions of one document: the same run at the same place in them
+    is no repeat. Null texts stay null. An existing column ``n_removed`` is replaced.
     """
     ship_package(docs.sparkSession)
+    docs = docs.drop("n_removed")
+    names = docs.columns
+    # Rows without an id get a number, written down so that it is the same whenever it is read.
+    no_id = F.col(id_col).isNull()
+    numbered = land(docs.where(no_id).withColumn("__row", F.monotonically_increasing_id()), "rows-without-id")
+    docs = docs.where(~no_id).withColumn("__row", F.lit(None).cast("bigint")).union(numbered)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, ends, hashes = [], [], [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
+            for row, text in enumerate(batch.column(2).to_pylist()):
                 for start, _, digest in spans(sentences(text or "")):
                     rows.append(row)
                     starts.append(start)
                     hashes.append(digest)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int32())), pa.array(starts, pa.int32()),
-                                              pa.array(hashes, pa.binary())], ["id", "start", "hash"])
+            rows = pa.array(rows, pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(starts, pa.int32()),
+                                              pa.array(hashes, pa.binary())], ["id", "row", "start", "hash"])
 
     @F.pandas_udf("struct<text: string, n_removed: bigint>")
     def cut(texts, marks):
@@ -126,16 +133,17 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
             out.append((kept, len(text) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_removed"])
 
-    found = land(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(runs, f"id {kind}, start int, hash binary"), "sentence-runs")
-    place = F.struct("id", "start")
+    found = land(docs.select(F.col(id_col), "__row", F.col(text_col)).mapInArrow(
+        runs, f"id {kind}, row bigint, start int, hash binary"), "sentence-runs")
+    # The row number is null, and so the smallest, where there is an id.
+    place = F.struct("row", "id", "start")
     repeated = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .where(~F.col("first").eqNullSafe(F.col("last"))).select("hash", "first"))
     marks = (found.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
-             .groupBy(F.col("id").alias("__id")).agg(F.collect_list(F.struct("start", "hash")).alias("__marks")))
-    docs = docs.drop("n_removed")
-    joined = docs.join(marks, docs[id_col].eqNullSafe(marks["__id"]), "left")
+             .groupBy(F.col("id").alias("__id"), F.col("row").alias("__own")).agg(F.collect_list(F.struct("start", "hash")).alias("__marks")))
+    joined = docs.join(marks, docs[id_col].eqNullSafe(marks["__id"]) & docs["__row"].eqNullSafe(marks["__own"]), "left")
     done = joined.withColumn("__cut", cut(F.col(text_col), F.col("__marks")))
-    return done.select(*[F.col("__cut.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns], "__cut.n_removed")
+    return done.select(*[F.col("__cut.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in names], "__cut.n_removed")
 
 
 def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,3 +175,15 @@ def test_clean_documents_stay_when_ids_are_null_or_repeated(spark, tmp_path):
     rows = [(None, text(40) + " " + item), (None, clean[0]), (7, item), (7, clean[1]), (None, None)]
     left = corpus_pipeline.drop_benchmark_items(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
     assert Counter((r.doc_id, r.text) for r in left) == Counter([rows[1], rows[3], rows[4]])
+
+
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(11)
+    shared = ". ".join(" ".join(_words(rng, 12)) for _ in range(6)) + ". "
+    ends = [" ".join(_words(rng, 20)) + "." for _ in range(3)]
+    rows = [(None, shared + ends[0]), (None, shared + ends[1]), (None, shared + ends[1]), (8, shared + ends[2]), (None, None)]
+    out = sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # The row with an id comes first; of those without one, none keeps the passage.
+    with_passage = [r for r in out if r.text and shared[:-2] in r.text]
+    assert [(r.doc_id, r.n_removed) for r in with_passage] == [(8, 0)]
+    assert sum(r.n_removed > 0 for r in out) == 3 and len(out) == 5
