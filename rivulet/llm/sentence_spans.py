@@ -11,9 +11,11 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import land, read_corpus
@@ -26,6 +28,8 @@ SENTENCES, WORDS, LONG = 3, 12, 22
 #: near to its end, and a run of less than ``LONG + WINDOW`` between them: one of
 #: 50 words always holds a whole run, wherever it begins.
 WINDOW = 10
+#: Runs that a task holds before it sends them on.
+CHUNK = 1 << 19
 _SENTENCE = re.compile(r"[^.!?\n。！？]*[.!?\n。！？]+\s*|[^.!?\n。！？]+")
 _WORD = re.compile(r"\S+\s*")
 _CLOSED = re.compile(r"[.!?\n。！？]\s*\Z")
@@ -89,6 +93,37 @@ def spans(pieces: list[str]) -> Iterator[tuple[int, int, bytes]]:
             yield run(start, last)
 
 
+def _check(digest: bytes) -> int:
+    """The part of a run's hash that tells it from others with the same first half."""
+    return int.from_bytes(digest[8:12], "little", signed=True)
+
+
+def _places(ids: list[pa.Array], rows: list[pa.Array], owners: list[int], starts: list[int], hashes: list[bytes]) -> pa.RecordBatch:
+    """The runs of some documents, each with its first place among them.
+
+    All other places of a run are repeats whatever other documents hold. They
+    are marked as such and get hashes of their own, so that however often a
+    passage occurs, few rows of it meet in one task.
+    """
+    id_, row = pa.concat_arrays(ids), pa.concat_arrays(rows)
+    # Documents in the order of their ids, then those without an id by row.
+    by_id = pc.rank(id_, sort_keys="ascending", null_placement="at_end", tiebreaker="dense").to_numpy().astype(np.int64)
+    by_row = pc.rank(row, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+    doc, start = np.array(owners), np.array(starts, np.int32)
+    digest = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2)
+    code, check = digest[:, 0], digest[:, 1].astype(np.int32)
+    place = (by_id << 32 | by_row)[doc]
+    order = np.lexsort((start, place, check, code))
+    doc, start, code, check, place = (x[order] for x in (doc, start, code, check, place))
+    new = np.append(True, (code[1:] != code[:-1]) | (check[1:] != check[:-1]))
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    repeated = (place != place[first]) | (start != start[first])
+    code = np.where(repeated, code + np.arange(len(code)) * 0x9E3779B97F4A7C1, code)
+    out = pa.RecordBatch.from_arrays([id_.take(pa.array(doc)), row.take(pa.array(doc)), pa.array(start), pa.array(code), pa.array(check), pa.array(repeated)],
+                                     ["id", "row", "start", "hash", "check", "repeated"])
+    return out.filter(pa.array(new | repeated))
+
+
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated runs of sentences, and ``n_removed`` characters.
 
@@ -107,16 +142,21 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kind = docs.schema[id_col].dataType.simpleString()
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, rows, owners, starts, hashes, held = [], [], [], [], [], 0
         for batch in batches:
-            rows, starts, ends, hashes = [], [], [], []
-            for row, text in enumerate(batch.column(2).to_pylist()):
+            ids.append(batch.column(0))
+            rows.append(batch.column(1))
+            for doc, text in enumerate(batch.column(2).to_pylist(), held):
                 for start, _, digest in spans(sentences(text or "")):
-                    rows.append(row)
+                    owners.append(doc)
                     starts.append(start)
                     hashes.append(digest)
-            rows = pa.array(rows, pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(starts, pa.int32()),
-                                              pa.array(hashes, pa.binary())], ["id", "row", "start", "hash"])
+            held += batch.num_rows
+            if len(starts) >= CHUNK:
+                yield _places(ids, rows, owners, starts, hashes)
+                ids, rows, owners, starts, hashes, held = [], [], [], [], [], 0
+        if starts:
+            yield _places(ids, rows, owners, starts, hashes)
 
     @F.pandas_udf("struct<text: string, n_removed: bigint>")
     def cut(texts, marks):
@@ -127,20 +167,18 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
             if marked is None or text is None:
                 out.append((text, 0))
                 continue
-            pieces, at = sentences(text), {(m["start"], bytes(m["hash"])) for m in marked}
-            gone = {i for start, end, digest in spans(pieces) if (start, digest) in at for i in range(start, end)}
+            pieces, at = sentences(text), {(m["start"], m["check"]) for m in marked}
+            gone = {i for start, end, digest in spans(pieces) if (start, _check(digest)) in at for i in range(start, end)}
             kept = "".join(p for i, p in enumerate(pieces) if i not in gone)
             out.append((kept, len(text) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_removed"])
 
-    found = land(docs.select(F.col(id_col), "__row", F.col(text_col)).mapInArrow(
-        runs, f"id {kind}, row bigint, start int, hash binary"), "sentence-runs")
+    found = docs.select(F.col(id_col), "__row", F.col(text_col)).mapInArrow(
+        runs, f"id {kind}, row bigint, start int, hash bigint, check int, repeated boolean")
     # The row number is null, and so the smallest, where there is an id.
-    place = F.struct("row", "id", "start")
-    repeated = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where(~F.col("first").eqNullSafe(F.col("last"))).select("hash", "first"))
-    marks = (found.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
-             .groupBy(F.col("id").alias("__id"), F.col("row").alias("__own")).agg(F.collect_list(F.struct("start", "hash")).alias("__marks")))
+    place = F.rank().over(Window.partitionBy("hash", "check").orderBy("row", "id", "start"))
+    marks = (found.withColumn("place", place).where("repeated or place > 1")
+             .groupBy(F.col("id").alias("__id"), F.col("row").alias("__own")).agg(F.collect_list(F.struct("start", "check")).alias("__marks")))
     joined = docs.join(marks, docs[id_col].eqNullSafe(marks["__id"]) & docs["__row"].eqNullSafe(marks["__own"]), "left")
     done = joined.withColumn("__cut", cut(F.col(text_col), F.col("__marks")))
     return done.select(*[F.col("__cut.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in names], "__cut.n_removed")

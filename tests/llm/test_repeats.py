@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -105,7 +106,32 @@ def test_a_repeated_passage_stays_in_its_first_place_only(spark):
     assert rows[1].text == texts[1].replace(passage, "") and rows[0].text == texts[0] and rows[2].text is None
     assert all("".join(sentence_spans.sentences(t or "")) == (t or "") for t in texts)
     twice = spark.createDataFrame([(1, passage), (1, passage), (None, passage)], "doc_id long, text string")
-    assert sorted(r.n_removed for r in sentence_spans.remove_repeated_spans(twice).collect()) in ([0, len(passage), len(passage)], [0, 0, len(passage)])
+    assert sorted(r.n_removed for r in sentence_spans.remove_repeated_spans(twice).collect()) == [0, 0, len(passage)]
+
+
+def test_repeated_passages_equal_a_plain_search(spark):
+    rng = random.Random(21)
+    sentence = lambda: " ".join(_words(rng, rng.randrange(1, 40))).capitalize() + rng.choice([". ", "! ", "\n", " "])
+    shared = ["".join(sentence() for _ in range(rng.randrange(1, 9))) for _ in range(12)]
+    texts = [None, "", *("".join(rng.choice([sentence, lambda: rng.choice(shared)])() for _ in range(rng.randrange(1, 14))) for _ in range(150))]
+    runs = [(digest, doc, start, end) for doc, t in enumerate(texts) for start, end, digest in sentence_spans.spans(sentence_spans.sentences(t or ""))]
+    first, gone = {}, {doc: set() for doc in range(len(texts))}
+    for digest, doc, start, end in sorted(runs):
+        if first.setdefault(digest, (doc, start)) != (doc, start):
+            gone[doc].update(range(start, end))
+    want = {doc: None if t is None else "".join(p for i, p in enumerate(sentence_spans.sentences(t)) if i not in gone[doc]) for doc, t in enumerate(texts)}
+    out = sentence_spans.remove_repeated_spans(_docs(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in out} == want and sum(r.n_removed > 0 for r in out) > 50
+    assert all(r.n_removed == len(texts[r.doc_id] or "") - len(r.text or "") for r in out)
+
+
+def test_a_passage_in_many_documents_sends_few_rows():
+    digests = [hashlib.md5(str(i % 3).encode()).digest() for i in range(3000)]
+    ids, rows = pa.array([7, 3, None] * 1000), pa.array([None, None, 1] * 1000, pa.int64())
+    out = sentence_spans._places([ids], [rows], list(range(3000)), [5] * 1500 + [4] * 1500, digests).to_pylist()
+    # Equal ids at one place are one place; each run's first place is sent on to be compared with others.
+    assert sorted((r["id"] or 0, r["start"]) for r in out if not r["repeated"]) == [(0, 4), (3, 4), (7, 4)]
+    assert all(r["start"] == 5 for r in out if r["repeated"]) and len({r["hash"] for r in out}) == len(out)
 
 
 def test_a_passage_of_fifty_words_holds_a_run_wherever_it_begins():
