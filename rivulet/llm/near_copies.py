@@ -191,6 +191,22 @@ def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = least
 
 
+def _blocks(sizes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``cell`` and ``block`` for all cells of ``pairs``.
+
+    The members of a large family differ in their smallest tokens, so the family
+    is spread over many small cells that all meet. Each cell joins the one of its
+    neighbours that meets most others, and what comes together there is dealt to
+    as few blocks as its tokens need. A set is then sent once for each block that
+    its own one meets, not for each cell.
+    """
+    ways = pairs.union(pairs.select("other", "cell")).union(pairs.select("cell", "cell")).union(pairs.select("other", "other")).distinct()
+    met = ways.groupBy(F.col("cell").alias("other")).agg(F.count(F.lit(1)).alias("met"))
+    hubs = ways.join(met, "other").groupBy("cell").agg(F.max(F.struct("met", "other")).alias("hub")).select("cell", "hub.other").join(sizes, "cell")
+    splits = hubs.groupBy("other").agg(F.ceil(F.sum("size") / CELL_TOKENS).alias("splits"))
+    return hubs.join(splits, "other").select("cell", F.xxhash64("other", F.pmod(F.xxhash64("cell"), F.col("splits"))).alias("block"))
+
+
 def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -246,7 +262,8 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     split = nodes.groupBy("anchor", "class").agg(
         F.ceil(F.count(F.lit(1)) * F.pow(F.lit(growth), F.col("class") + 1) / CELL_TOKENS).alias("splits"))
     cells = land(nodes.join(split, ["anchor", "class"]).select(
-        "node", F.xxhash64("anchor", "class", F.pmod(F.xxhash64("node"), F.col("splits"))).alias("cell")), "cells")
+        "node", F.xxhash64("anchor", "class", F.pmod(F.xxhash64("node"), F.col("splits"))).alias("cell"),
+        F.pow(F.lit(growth), F.col("class") + 1).alias("size")), "cells")
     met = shared.join(cells, "node").groupBy("key", "class", "cell").agg(F.count(F.lit(1)).alias("nodes"))
     same = met.select("key", "class", F.col("cell").alias("other"), "nodes")
     larger = met.select("key", (F.col("class") - 1).cast("smallint").alias("class"), F.col("cell").alias("other"), F.lit(0).alias("nodes"))
@@ -254,9 +271,12 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
              .where("cell < other and nodes > 0 or cell = other and nodes > 1 or nodes = 0")
              .groupBy("class", "cell", "other").agg(F.count(F.lit(1)).alias("tokens")).where(F.col("tokens") >= common).select("cell", "other"))
     pairs = land(pairs, "cell-pairs")
+    blocks = land(_blocks(cells.groupBy("cell").agg(F.sum("size").alias("size")), pairs), "blocks")
+    first, second = blocks.select("cell", F.col("block").alias("a")), blocks.select(F.col("cell").alias("other"), F.col("block").alias("b"))
+    pairs = land(pairs.join(first, "cell").join(second, "other").select(F.least("a", "b").alias("cell"), F.greatest("a", "b").alias("other")).distinct(), "block-pairs")
 
     # The sets themselves are computed again, for one document of each node that is compared.
-    compared = cells.join(pairs.select(F.explode(F.array("cell", "other")).alias("cell")).distinct(), "cell")
+    compared = cells.join(blocks, "cell").select("node", F.col("block").alias("cell"))
     chosen = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("__id")).join(compared, "node")
     texts = docs.select(F.col(id_col).alias("__doc"), F.col(text_col).alias("text"))
     texts = texts.join(chosen, F.col("__doc").eqNullSafe(F.col("__id"))).select("cell", "node", "text")
@@ -297,8 +317,8 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
 
-    blocks = pairs.select(F.xxhash64("cell", "other").alias("pair"), F.explode(F.array_distinct(F.array("cell", "other"))).alias("cell"))
-    edges = (blocks.join(members, "cell").select("pair", "node", "tokens").repartition("pair").sortWithinPartitions("pair")
+    sent = pairs.select(F.xxhash64("cell", "other").alias("pair"), F.explode(F.array_distinct(F.array("cell", "other"))).alias("cell"))
+    edges = (sent.join(members, "cell").select("pair", "node", "tokens").repartition("pair").sortWithinPartitions("pair")
              .mapInArrow(compare, "a bigint, b bigint"))
     roots = connect(edges)
     placed = rows.select("id", "n", "node").join(roots.withColumnRenamed("node", "__node"), F.col("node") == F.col("__node"), "left")
