@@ -277,7 +277,8 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     # The sets themselves are computed again, for one document of each node that is compared.
     compared = cells.join(blocks, "cell").select("node", F.col("block").alias("cell"))
-    chosen = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("__id")).join(compared, "node")
+    # They are written first: with their size known, few of them go to the texts instead of all texts through a shuffle.
+    chosen = land(rows.where("node is not null").groupBy("node").agg(F.min("id").alias("__id")).join(compared, "node"), "compared-documents")
     texts = docs.select(F.col(id_col).alias("__doc"), F.col(text_col).alias("text"))
     texts = texts.join(chosen, F.col("__doc").eqNullSafe(F.col("__id"))).select("cell", "node", "text")
 
