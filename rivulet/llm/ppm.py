@@ -54,6 +54,9 @@ _END = b"\xff"
 _AT_ONCE = 1 << 20
 _MODEL = "word binary, gram bigint, n bigint, part int, parts int, grams binary, counts binary, often binary, scores binary"
 
+#: Counts on their way to their part: ``n`` words, joined by spaces, or ``n`` byte sequences.
+_COUNTED = "part int, n bigint, words binary, grams binary, counts binary"
+
 
 def contexts(data: np.ndarray) -> np.ndarray:
     """For each byte from the ``ORDER``-th on, itself and the ``ORDER`` bytes
@@ -132,6 +135,12 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
 
 
+def _ranges(places: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    starts = np.flatnonzero(np.diff(places, prepend=-1))
+    return [*zip(starts.tolist(), np.append(starts[1:], len(places)).tolist(), strict=True)]
+
+
 def _part(codes: np.ndarray, parts: int) -> np.ndarray:
     """The part of each byte: by the ``SHORT`` bytes before it."""
     ends = codes >> np.uint64(8 * (ORDER - SHORT)) & np.uint64((1 << 8 * SHORT) - 1)
@@ -236,13 +245,21 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Da
 
         def out() -> Iterator[pa.RecordBatch]:
             if words:
-                places = [xxhash.xxh32_intdigest(w or b"") % parts for w in words]
-                yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(words.keys(), pa.binary()), pa.nulls(len(words), pa.int64()),
-                                                  pa.array(words.values(), pa.int64())], ["part", "word", "gram", "n"])
+                names, counts = [w or b"" for w in words], np.fromiter(words.values(), np.int64, len(words))
+                places = np.array([xxhash.xxh32_intdigest(w) % parts for w in names])
+                order = np.argsort(places, kind="stable")
+                ranges = _ranges(places[order])
+                yield from _table({"part": places[order][[a for a, _ in ranges]], "n": [b - a for a, b in ranges],
+                                   "words": [b" ".join([names[i] for i in order[a:b]]) for a, b in ranges],
+                                   "counts": [_packed(counts[order[a:b]]) for a, b in ranges]}, counted_kinds).to_batches()
             if grams:
                 keys, counts = _merge(grams)
-                yield pa.RecordBatch.from_arrays([pa.array(_part(keys, parts)), pa.nulls(len(keys), pa.binary()), pa.array(keys.astype(np.int64)),
-                                                  pa.array(counts)], ["part", "word", "gram", "n"])
+                places = _part(keys, parts)
+                order = np.argsort(places, kind="stable")
+                keys, counts, ranges = keys[order], counts[order], _ranges(places[order])
+                yield from _table({"part": places[order][[a for a, _ in ranges]], "n": [b - a for a, b in ranges],
+                                   "grams": [_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in ranges],
+                                   "counts": [_packed(counts[a:b]) for a, b in ranges]}, counted_kinds).to_batches()
             words.clear()
             grams.clear()
 
@@ -260,12 +277,25 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Da
         yield from out()
 
     def merge(rows: pa.Table) -> pa.Table:
-        is_word = rows["gram"].is_null()
-        words = rows.filter(is_word).group_by("word").aggregate([("n", "sum")])
-        out = [{"word": words["word"], "n": words["n_sum"]}]
-        rows = rows.filter(pyarrow.compute.invert(is_word))
-        if len(rows):
-            keys, counts = _merge([(rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy())])
+        words, held, size, merged = [], [], 0, 0
+        for n, names, grams, counts in zip(*(rows[c] for c in ("n", "words", "grams", "counts")), strict=True):
+            counts = _unpacked(counts.as_py(), n.as_py()).astype(np.int64)
+            if names.is_valid:
+                words.append(pa.table({"word": pa.array(names.as_py().split(b" "), pa.binary()), "n": counts}))
+                continue
+            held.append((np.cumsum(_unpacked(grams.as_py(), n.as_py()), dtype=np.uint64), counts))
+            size += len(counts)
+            if size > 2 * max(merged, _AT_ONCE):
+                held = [_merge(held)]
+                size = merged = len(held[0][0])
+        out = []
+        if words:
+            total = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")])
+            # The end of a text was sent as a word without letters.
+            name = pyarrow.compute.if_else(pyarrow.compute.equal(total["word"], b""), pa.scalar(None, pa.binary()), total["word"])
+            out.append({"word": name, "n": total["n_sum"]})
+        if held:
+            keys, counts = _merge(held)
             (short, n), = levels(keys, counts, range(SHORT, SHORT + 1))
             out.append({"gram": short.astype(np.int64), "n": n})
             _, of = np.unique(keys & np.uint64((1 << 8 * ORDER) - 1), return_inverse=True)
@@ -275,8 +305,8 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Da
                         "counts": [_packed(counts)], "often": [keys[often].tobytes()], "scores": [scores[often].tobytes()]})
         return pa.concat_tables([_table(columns, kinds) for columns in out])
 
-    kinds = to_arrow_schema(StructType.fromDDL(_MODEL))
-    rows = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "part int, word binary, gram bigint, n bigint")
+    kinds, counted_kinds = (to_arrow_schema(StructType.fromDDL(s)) for s in (_MODEL, _COUNTED))
+    rows = docs.select(F.col(text_col).cast("string")).mapInArrow(count, _COUNTED)
     model = land(rows.groupBy("part").applyInArrow(merge, _MODEL), "corpus-counts")
     return model.where("gram is null and part is null").select("word", "n"), model.where("gram is not null or part is not null").drop("word")
 
@@ -344,13 +374,11 @@ def score_texts(docs: DataFrame, words: DataFrame, model: DataFrame, id_col: str
             places = _part(codes, parts)
             order = np.lexsort((codes, places))
             codes, rows, places = codes[order], rows[order], places[order]
-            starts = np.flatnonzero(np.diff(places, prepend=-1))
-            ends = np.append(starts[1:], len(codes))
-            first = int(rows.min())
+            ranges, first = _ranges(places), int(rows.min())
             yield from _table({
-                "part": places[starts], "row": np.full(len(starts), first), "n": ends - starts,
-                "codes": [_packed(np.diff(codes[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends, strict=True)],
-                "rows": [_packed(rows[a:b] - first) for a, b in zip(starts, ends, strict=True)]}, sent_kinds).to_batches()
+                "part": places[[a for a, _ in ranges]], "row": np.full(len(ranges), first), "n": [b - a for a, b in ranges],
+                "codes": [_packed(np.diff(codes[a:b], prepend=np.uint64(0))) for a, b in ranges],
+                "rows": [_packed(rows[a:b] - first) for a, b in ranges]}, sent_kinds).to_batches()
 
         for batch in batches:
             texts = [(t or "").encode().lower() for t in batch.column(1).to_pylist()]
@@ -387,13 +415,17 @@ def score_texts(docs: DataFrame, words: DataFrame, model: DataFrame, id_col: str
             own = shorter.value
             if len(trie):
                 own = part_trie(*(trie[c][0].as_py() for c in ("n", "grams", "counts")), own)
-            sizes = asked["n"].to_pylist()
-            codes = np.concatenate([np.cumsum(_unpacked(c, n), dtype=np.uint64) for c, n in zip(asked["codes"].to_pylist(), sizes, strict=True)])
-            rows = np.concatenate([_unpacked(r, n).astype(np.int64) + first for r, n, first in zip(asked["rows"].to_pylist(), sizes, asked["row"].to_pylist(), strict=True)])
-            codes, of = np.unique(codes, return_inverse=True)
-            scores = np.concatenate([own.log10(codes[i : i + _AT_ONCE]) for i in range(0, len(codes), _AT_ONCE)])
-            rows, at = np.unique(rows, return_inverse=True)
-            out.append(_table({"row": rows, "score": np.bincount(at, scores[of])}, text_kinds))
+            # What was sent is scored in groups of about two million bytes.
+            groups = np.cumsum(asked["n"].to_numpy()) // (2 * _AT_ONCE)
+            for start, end in _ranges(groups):
+                codes, rows = [], []
+                for n, c, r, first in zip(*(asked[name][start:end].to_pylist() for name in ("n", "codes", "rows", "row")), strict=True):
+                    codes.append(np.cumsum(_unpacked(c, n), dtype=np.uint64))
+                    rows.append(_unpacked(r, n).astype(np.int64) + first)
+                codes, of = np.unique(np.concatenate(codes), return_inverse=True)
+                scores = np.concatenate([own.log10(codes[i : i + _AT_ONCE]) for i in range(0, len(codes), _AT_ONCE)])
+                rows, at = np.unique(np.concatenate(rows), return_inverse=True)
+                out.append(_table({"row": rows, "score": np.bincount(at, scores[of])}, text_kinds))
         return pa.concat_tables(out)
 
     sent = docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(read, sent_schema)
@@ -402,7 +434,8 @@ def score_texts(docs: DataFrame, words: DataFrame, model: DataFrame, id_col: str
     texts = rows.where("n_tokens is not null")
     # The hash of a word is the same here as in the tasks above.
     seldom = words.where(F.col("n") <= n * WORD_SHARE).groupBy(F.xxhash64("word").alias("hash")).agg(F.sum("n").alias("n"))
-    more = (texts.select("row", F.explode("rare").alias("hash")).join(seldom, "hash")
+    # There are far more seldom words than the size of their compressed table suggests, so they are never broadcast.
+    more = (texts.select("row", F.explode("rare").alias("hash")).join(seldom.hint("merge"), "hash")
             .select("row", F.lit(1).alias("more"), F.log10(F.col("n") + 1).alias("gain"), F.lit(0.0).alias("bytes"))
             .union(rows.where("n_tokens is null").select("row", F.lit(0), F.lit(0.0), "score"))
             .groupBy(F.col("row").alias("__row")).agg(F.sum("more").alias("more"), F.sum("gain").alias("gain"), F.sum("bytes").alias("bytes")))

@@ -90,6 +90,24 @@ def test_a_rare_sequence_counts_in_a_large_corpus(spark, monkeypatch):
     assert {r.doc_id: r.score for r in rows} == pytest.approx({i: _score(trie, t) for i, t in asked.items()})
 
 
+def test_seldom_words_are_not_broadcast(model):
+    docs, words, parts, _ = model
+    plan = ppm.score_texts(docs, words, parts)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "hash#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_counts_merged_in_steps_are_those_of_the_whole_corpus(spark, monkeypatch):
+    monkeypatch.setattr(ppm, "_AT_ONCE", 50)
+    texts = [f"Line {i % 7} of the log\tand word{i} \u00e9t\u00e9" for i in range(60)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    words, parts = ppm.count_corpus(docs)
+    expected = Counter(w for t in texts for w in [*(t or "").lower().encode().split(), None])
+    assert {r.word and bytes(r.word): r.n for r in words.collect()} == expected
+    trie = _whole_trie(texts)
+    assert {r.doc_id: r.score for r in ppm.score_texts(docs, words, parts).collect()} == pytest.approx({i: _score(trie, (t or "").lower()) for i, t in enumerate(texts)})
+
+
 def test_an_empty_corpus_predicts_every_byte_alike(spark, model):
     words, parts = ppm.count_corpus(model[0].limit(0))
     row = ppm.score_texts(model[0].where("doc_id = 3"), words, parts).first()
