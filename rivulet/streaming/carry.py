@@ -34,6 +34,8 @@ Step = Callable[[DataFrame, DataFrame, Callable[[DataFrame], DataFrame]], tuple[
 #: Key buckets of a job's state. More of them make batches with few keys cheaper
 #: and batches with many keys write more files. A job keeps the number it began with.
 STATE_BUCKETS = 64
+#: Rows of a batch for each shuffle partition, about.
+TASK_ROWS = 1 << 18
 
 
 def key_bucket(keys: list[str], buckets: int = STATE_BUCKETS) -> Column:
@@ -89,6 +91,7 @@ def carried_job(stream: DataFrame, root: str, checkpoint: str, state_schema: str
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark, kept = batch.sparkSession, []
+        slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
         def keep(df: DataFrame) -> DataFrame:
             kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
@@ -105,6 +108,8 @@ def carried_job(stream: DataFrame, root: str, checkpoint: str, state_schema: str
         before = _versions(spark, root, batch_id - 1, buckets)
         try:
             batch = keep(batch)
+            # Batches are not planned adaptively, so a large one needs more tasks from the start.
+            spark.conf.set("spark.sql.shuffle.partitions", max(slots, -(-batch.count() // TASK_ROWS)))
             if side is not None:
                 side(batch, batch_id)
             touched = range(buckets) if sweep else [r[0] for r in batch.select(key_bucket(keys, buckets)).distinct().collect()]
@@ -122,6 +127,7 @@ def carried_job(stream: DataFrame, root: str, checkpoint: str, state_schema: str
         finally:
             for df in kept:
                 df.unpersist()
+            spark.conf.set("spark.sql.shuffle.partitions", slots)
 
     return for_each_batch(stream, run, checkpoint)
 

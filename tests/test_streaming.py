@@ -14,6 +14,7 @@ import pytest
 from rivulet.functions.accumulators import Accumulator
 from rivulet.plans import clicks, scores, sensors
 from rivulet.sources.clicks import decode_click_messages
+from rivulet.streaming import carry
 from rivulet.streaming.carry import STATE_BUCKETS, carried_job, last_state, results_of
 from rivulet.streaming.runner import run_available
 from rivulet.tables import SCHEMAS
@@ -52,6 +53,20 @@ def _in_batches(spark, data_dir, name, order, state_schema, step, prepare=lambda
     return base
 
 
+def test_large_batches_get_more_tasks(spark, small, monkeypatch):
+    rows = spark.read.parquet(f"{small}/sensor_readings.parquet").count()
+    monkeypatch.setattr(carry, "TASK_ROWS", rows // 20)
+    tasks = []
+
+    def step(batch, state, keep):
+        tasks.append(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return sensors.running_step(batch, state, keep)
+
+    root = carry.drain(spark, small, "sensor_readings", sensors.RUNNING_STATE, step)
+    assert len(tasks) == 1 and tasks[0] >= 20
+    assert results_of(spark, root, "seq BIGINT, sensor_id STRING").count() == sensors.keyed_readings(spark, small).count()
+
+
 SENSOR_STEPS = {
     "running": (sensors.RUNNING_STATE, sensors.running_step, sensors.RUNNING_MAX_SUM_SQL,
                 "seq BIGINT, sensor_id STRING, temp INT, max_temp INT, sum_temp BIGINT"),
