@@ -35,6 +35,8 @@ ARRIVAL_ORDER = ["arr", "seq"]
 # Rows a per-sensor (or global) arrival-time bucket should hold at most; the
 # bucket width is derived from the data (see ``bucket_seconds_for``).
 BUCKET_TARGET_ROWS = 1_000_000
+# Readings that one task gives to overlapping windows, about.
+COUNTED_ROWS = 1 << 18
 # Bucket width of the global watermark scan in the streaming job, where each
 # micro-batch is small.
 WATERMARK_BUCKET_SECONDS = 5
@@ -265,14 +267,35 @@ def arrival_tumble_max(spark: SparkSession, data_dir: str, size: str = "5 second
     return tumble_max_of(readings(spark, data_dir), size)
 
 
+def overlapping_counts(rows: DataFrame, size: str, slide: str, bucket_seconds: float) -> DataFrame:
+    """Readings per sensor and overlapping arrival-time window, counted by many small tasks.
+
+    A reading goes to the slices of time in which its windows start, mostly one,
+    and is given to its windows only there. The number of tasks grows with the rows.
+    """
+    micros = lambda length: F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"interval {length}"))
+    slice_of = lambda at: time_bucket(at, max(bucket_seconds, 60.0))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // COUNTED_ROWS))
+    first = slice_of(F.col("arr") - F.expr(f"interval {size}"))
+    sent = (rows.where("sensor_id is not null and arr is not null")
+            .select("sensor_id", F.unix_micros("arr").alias("_at"), F.explode(F.sequence(first, slice_of("arr"))).alias("_slice"))
+            .repartition(tasks, "sensor_id", "_slice"))
+    starts = F.sequence(F.col("_at") - F.pmod("_at", micros(slide)), F.col("_at") - micros(size) + 1, -micros(slide))
+    counts = (sent.select("sensor_id", "_slice", F.explode(starts).alias("_start"))
+              .where(slice_of(F.timestamp_micros("_start")) == F.col("_slice"))
+              .groupBy("sensor_id", "_slice", "_start").agg(F.count(F.lit(1)).alias("cnt")))
+    return counts.select("sensor_id", F.timestamp_micros("_start").alias("window_start"),
+                         F.timestamp_micros(F.col("_start") + micros(size)).alias("window_end"), "cnt")
+
+
 def arrival_slide_count(spark: SparkSession, data_dir: str, size: str = "8 seconds",
                         slide: str = "2 seconds") -> DataFrame:
-    return slide_count_of(readings(spark, data_dir), size, slide)
+    return overlapping_counts(readings(spark, data_dir), size, slide, _width(spark, data_dir))
 
 
 def arrival_hop_count(spark: SparkSession, data_dir: str, slide: str = "2 seconds",
                       size: str = "4 seconds") -> DataFrame:
-    return hop_count_of(readings(spark, data_dir), slide, size)
+    return overlapping_counts(readings(spark, data_dir), size, slide, _width(spark, data_dir)).drop("window_end")
 
 
 def arrival_session_count(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:

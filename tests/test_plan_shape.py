@@ -3,6 +3,7 @@ to a single partition except over already-aggregated per-bucket tables."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -61,3 +62,10 @@ def test_expiring_join_splits_keys_by_time_band(spark, small):
 def test_top_n_is_a_window_group_limit(spark, small):
     plan = _plan(bids.window_top_rows(spark, small))
     assert "WindowGroupLimit" in plan, plan
+
+
+def test_overlapping_windows_are_counted_by_more_tasks_for_more_rows(spark, small, monkeypatch):
+    monkeypatch.setattr(sensors, "COUNTED_ROWS", sensors.readings(spark, small).count() // 20)
+    for job in (sensors.arrival_slide_count, sensors.arrival_hop_count):
+        exchanges = [line for line in _plan(job(spark, small)).splitlines() if "hashpartitioning(" in line]
+        assert exchanges and all(int(re.search(r", (\d+)\)", line)[1]) >= 20 for line in exchanges)
