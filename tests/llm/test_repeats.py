@@ -96,6 +96,29 @@ def test_slices_of_a_long_text_find_what_one_slice_finds(monkeypatch):
     assert set(repeated_bytes.named_starts(text, repeated_bytes.samples(text))[0].tolist()) >= set(starts.tolist())
 
 
+def test_neighbouring_strings_travel_as_one_run_of_text():
+    rng = random.Random(15)
+    text = bytes(rng.randrange(97, 105) for _ in range(4000)) + b"-" * 900
+    starts, found = repeated_bytes.named_starts(text, repeated_bytes.samples(text))
+    first, end = repeated_bytes.runs(starts, found)
+    assert starts.tolist() == list(range(len(text) - repeated_bytes.LENGTH + 1))
+    assert [s for a, b in zip(first, end, strict=True) for s in starts[a:b].tolist()] == starts.tolist()
+    assert len(first) < len(starts) / 40 and max(end - first) <= repeated_bytes.LENGTH
+
+
+def test_strings_of_a_frequent_sample_are_compared_one_by_one(spark, monkeypatch):
+    rng = random.Random(16)
+    text = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    phrase, ends = text(190), [text(150) for _ in range(6)]
+    texts = [text(120) + phrase + ends[i % 6] + text(120) for i in range(9)]
+    found = lambda: sorted((r.doc_id, r.spans) for r in repeated_bytes.remove_repeated_bytes(_docs(spark, texts)).collect())
+    together = found()
+    monkeypatch.setattr(repeated_bytes, "MOST_TEXTS", 2)
+    assert found() == together
+    # The phrase is too short to be repeated by itself; with the same end it is not.
+    assert [i for i, spans in together if spans] == [0, 1, 2, 6, 7, 8]
+
+
 def test_a_repeated_passage_stays_in_its_first_place_only(spark):
     rng = random.Random(7)
     sentence = lambda: " ".join(_words(rng, 9)).capitalize() + ". "
