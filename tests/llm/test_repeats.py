@@ -55,6 +55,14 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
         assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_tokens_in_the_same_cells_are_counted_together(spark):
+    # Tokens 0 to 49 are in cells 7 (three nodes) and 8; token 50 is in cell 7 alone.
+    rows = [(key, 1, cell) for key in range(50) for cell in (7, 7, 8, 7)] + [(50, 1, 7), (50, 1, 7)]
+    found = near_copies._tokens_by_cells(spark.createDataFrame(rows, "key long, class short, cell long")).collect()
+    assert sorted((r.tokens, r.cell, r.nodes) for r in found) == [(1, 7, 2), (50, 7, 2), (50, 8, 1)]
+    assert len({r.key for r in found}) == 2
+
+
 def test_near_copies_of_no_rows_and_of_null_ids(spark):
     assert near_copies.link_near_copies(_docs(spark, ["a"]).limit(0)).count() == 0
     rows = spark.createDataFrame([(None, "same text"), (4, "same text"), (None, "other")], "doc_id long, text string")
