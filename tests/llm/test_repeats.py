@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -55,6 +56,24 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
         assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_linked_sets_share_a_key_and_sets_with_common_passages_do_not():
+    rng = np.random.default_rng(4)
+    for percent in (67, 80, 90):
+        for size in (3, 10, 19, 45, 64, 181, 600, 2000):
+            tokens = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+            apart = size * (100 - percent) // 100
+            for more in {0, apart // 2, apart}:  # tokens of the second set only; the others are missing in it
+                a, b = np.unique(tokens[:size]), np.unique(tokens[apart - more : size + more * percent // 100])
+                assert 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+                keys = [near_copies._combinations(s, percent) for s in (a, b)]
+                assert np.array_equal(a, b) or np.intersect1d(*keys).size
+    # A third of each set is the same, as with texts that quote the same passages.
+    common = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
+    sets = [np.unique(np.append(common, rng.integers(0, 1 << 63, 400, dtype=np.uint64))) for _ in range(100)]
+    keys, met = np.unique(np.concatenate([near_copies._combinations(s, 90) for s in sets]), return_counts=True)
+    assert met[met > 1].sum() < 0.01 * met.sum()
+
+
 def test_tokens_in_the_same_cells_are_counted_together(spark):
     # Tokens 0 to 49 are in cells 7 (three nodes) and 8; token 50 is in cell 7 alone.
     rows = [(key, 1, cell) for key in range(50) for cell in (7, 7, 8, 7)] + [(50, 1, 7), (50, 1, 7)]
