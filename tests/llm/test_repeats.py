@@ -74,6 +74,21 @@ def test_linked_sets_share_a_key_and_sets_with_common_passages_do_not():
     assert met[met > 1].sum() < 0.01 * met.sum()
 
 
+def test_one_common_token_is_not_a_key():
+    # Made-up sets of 300 tokens, 60 of which are in all of them, as with texts that quote one passage.
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
+    sets = [np.unique(np.append(common, rng.integers(0, 1 << 63, 240, dtype=np.uint64))) for _ in range(100)]
+    _, met = np.unique(np.concatenate([near_copies._combinations(s, 80) for s in sets]), return_counts=True)
+    assert (met * (met - 1) // 2).sum() < 1000  # of 4,950 pairs of sets
+
+
+def test_sets_with_a_part_without_tokens_have_keys():
+    rng = np.random.default_rng(6)
+    for size in [20] * 1500 + [40] * 1500:
+        assert near_copies._combinations(np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64)), 67).size
+
+
 def test_tokens_in_the_same_cells_are_counted_together(spark):
     # Tokens 0 to 49 are in cells 7 (three nodes) and 8; token 50 is in cell 7 alone.
     rows = [(key, 1, cell) for key in range(50) for cell in (7, 7, 8, 7)] + [(50, 1, 7), (50, 1, 7)]
