Live standings (score_live_standings): small groups are summed up on arrays

Symptom: the job spent most of its time in Python, far more than 300,000 scores need.
Evidence: one stage took 83 of about 95 task seconds. It makes 209,000 small states, and for each of them the mean and the top two went through some 800 function calls of pandas.
Fix: the mean and the top values take a group's known values as an array; aggregates written by users get the same Series as before.
Effect: at 1 GB of input CPU 1473 -> 462 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 98 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9493 -> 1757 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 136 -> 39 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1267 -> 391 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 86 -> 11 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ from pyspark.sql.types import DoubleType
 from rivulet.session import ship_package
 
 
+def _known(values: pd.Series) -> np.ndarray:
+    """The values that are not null, as an array: with many small groups, the calls
+    cost more than the values, and those of a Series cost far more than an array's."""
+    v = values.to_numpy()
+    return v[~pd.isna(v)]
+
+
 class MeanAccumulator:
     """Mean of the non-null values; null for a group with none."""
 
@@ -36,8 +44,8 @@ class MeanAccumulator:
         return (0.0, 0)
 
     def accumulate(self, state: tuple[float, int], values: pd.Series) -> tuple[float, int]:
-        v = values.dropna()
-        return (state[0] + float(v.sum()), state[1] + int(v.count()))
+        v = _known(values)
+        return (state[0] + float(v.sum()), state[1] + len(v))
 
     def merge(self, a: tuple[float, int], b: tuple[float, int]) -> tuple[float, int]:
         return (a[0] + b[0], a[1] + b[1])
@@ -111,7 +119,7 @@ class TableAggregate:
 
 
 def _top_accumulate(state: list[float], values: pd.Series, n: int) -> list[float]:
-    best = values.dropna().nlargest(n).tolist()
+    best = np.sort(_known(values))[::-1][:n].tolist()
     return sorted(state + best, reverse=True)[:n]
 
 
@@ -196,7 +204,7 @@ def merged_states(states: DataFrame, keys: list[str], aggregates: list[Accumulat
         for states in pdf["states"]:
             merged = [a.merge(m, s) for a, m, s in zip(aggregates, merged, json.loads(states), strict=True)]
         values = [v for a, m in zip(aggregates, merged, strict=True) for v in a.emit(m)]
-        return pd.DataFrame([(*pdf[keys].iloc[0], *values)], columns=[*keys, *names])
+        return pd.DataFrame([(*[pdf[k].iat[0] for k in keys], *values)], columns=[*keys, *names])
 
     schema = ", ".join([*[f"`{k}` {types[k]}" for k in keys], *[a.columns for a in aggregates]])
     return states.groupBy(*keys).applyInPandas(final, schema)
