Heating alerts (sensor_heating_alerts): runs inside a time bucket are found once

Symptom: the job sorted all readings twice and then joined and grouped every run again, though few runs reach beyond their time bucket.
Evidence: two stages each read the same 2,990,371 shuffled rows (60 MB) to find the same runs; one sent 1,621,014 runs on to be grouped by their start. The plans had 38 exchanges, 47 sorts and 6 joins.
Fix: the runs of the buckets are kept for the batch. Only the first and last run of each bucket are shuffled and joined to longer ones; the operator also says which run is a sensor's newest, so two joins to find it are gone.
Effect: at 1 GB of input CPU 829 -> 525 s, shuffle 2.50 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.68 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 738 -> 235 MB; at 6 GB of input CPU 3282 -> 2070 s, shuffle 17.34 -> 4.59 GB, spill 2.15 -> 0.00 GB, read 26.13 -> 19.89 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1210 -> 638 MB; with hot keys, at 1 GB of input CPU 680 -> 542 s, shuffle 2.45 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.60 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rising_runs(rows: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column,
-                carried: DataFrame | None = None) -> DataFrame:
+def rising_runs(rows: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, carried: DataFrame | None = None,
+                keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """One row per run: ``keys``, ``start`` and ``end`` (structs of the ``order``
     columns of its first and last row), ``n``, ``low`` and ``high`` (its first and
-    last value). A value that is equal or lower starts the next run.
+    last value), and ``newest``, which is true for the last run of a key. A value
+    that is equal or lower starts the next run.
 
     Keys and values must be non-null and ``bucket`` monotone in ``order``. Runs are
     found inside each bucket, then joined where a bucket's first run goes on from
-    the last one before it, so a busy key's rows need not meet in one task.
+    the last one before it, so a busy key's rows need not meet in one task. All
+    other runs are whole already and stay where they are.
     ``carried`` holds runs of earlier rows, one per key, that may go on here.
+    ``keep`` may cache the runs of the buckets, which are read more than once.
     """
     local = rows.select(*keys, F.struct(*order).alias("at"), F.col(value).alias("v"), bucket.alias("_b"))
     by_row = Window.partitionBy(*keys, "_b").orderBy("at")
-    local = local.withColumn("_new", F.when(F.col("v") > F.lag("v").over(by_row), 0).otherwise(1))
-    parts = (local.withColumn("_run", F.sum("_new").over(by_row)).groupBy(*keys, "_b", "_run")
-             .agg(F.min("at").alias("start"), F.max("at").alias("end"), F.count(F.lit(1)).alias("n"),
-                  F.min("v").alias("low"), F.max("v").alias("high")).drop("_run"))
-    if carried is not None:
-        parts = parts.unionByName(carried.withColumn("_b", F.lit(-(1 << 63))))
+    local = local.select("*", F.when(F.col("v") > F.lag("v").over(by_row), 0).otherwise(1).alias("_new"),
+                         F.lag("v").over(by_row).isNull().alias("_first"), F.lead("v").over(by_row).isNull().alias("_last"))
+    parts = keep(local.withColumn("_run", F.sum("_new").over(by_row)).groupBy(*keys, "_b", "_run")
+                 .agg(F.min("at").alias("start"), F.max("at").alias("end"), F.count(F.lit(1)).alias("n"),
+                      F.min("v").alias("low"), F.max("v").alias("high"),
+                      F.max("_first").alias("_first"), F.max("_last").alias("_last")).drop("_run"))
 
-    buckets = parts.groupBy(*keys, "_b").agg(
-        F.min("start").alias("_first"), F.max("start").alias("_last"), F.count(F.lit(1)).alias("_runs"),
-        F.min_by("low", "start").alias("_low"), F.max_by("high", "start").alias("_high"))
-    by_bucket = Window.partitionBy(*keys).orderBy("_b")
-    buckets = buckets.withColumn("_joins", F.coalesce(F.col("_low") > F.lag("_high").over(by_bucket), F.lit(False)))
-    opened = F.when(~F.col("_joins") | (F.col("_runs") > 1), F.col("_last"))
-    buckets = buckets.withColumn("_open", F.max(opened).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
-    joined = parts.join(buckets.select(*keys, "_b", "_first", "_joins", "_open"), [*keys, "_b"])
-    goes_on = F.col("_joins") & (F.col("start") == F.col("_first"))
-    return (joined.withColumn("start", F.when(goes_on, F.col("_open")).otherwise(F.col("start"))).groupBy(*keys, "start")
-            .agg(F.max("end").alias("end"), F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")))
+    # Only the first and the last run of a bucket may be parts of longer ones.
+    edges = parts.where("_first or _last")
+    if carried is not None:
+        edges = edges.unionByName(carried.select("*", F.lit(-(1 << 63)).alias("_b"), F.lit(True).alias("_first"), F.lit(True).alias("_last")))
+    by_key = Window.partitionBy(*keys).orderBy("_b", "start")
+    goes_on = F.col("_first") & F.coalesce(F.col("low") > F.lag("high").over(by_key), F.lit(False))
+    edges = edges.withColumn("_goes_on", goes_on)
+    opened = F.max(F.when(~F.col("_goes_on"), F.col("start"))).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    joined = (edges.withColumn("start", F.when(F.col("_goes_on"), opened).otherwise(F.col("start"))).groupBy(*keys, "start")
+              .agg(F.max("end").alias("end"), F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+              .withColumn("newest", F.col("start") == F.max("start").over(Window.partitionBy(*keys))))
+    return parts.where("not (_first or _last)").withColumn("newest", F.lit(False)).select(joined.columns).union(joined)

@@ -502,9 +502,8 @@ def recent_rows_step(frames, recent: int):
 def heating_step(batch: DataFrame, state: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
     """Runs of rising temperature that are over; carries each sensor's open run."""
     rows = batch.where("sensor_id is not null and temp is not null")
-    runs = keep(rising_runs(rows, ["sensor_id"], ARRIVAL_ORDER, "temp", _batch_bucket(rows), carried=state))
-    newest = runs.groupBy("sensor_id").agg(F.max("start").alias("start"))
-    return runs.join(newest, ["sensor_id", "start"], "left_anti"), runs.join(newest, ["sensor_id", "start"]).select(runs.columns)
+    runs = rising_runs(rows, ["sensor_id"], ARRIVAL_ORDER, "temp", _batch_bucket(rows), carried=state, keep=keep)
+    return runs.where("not newest").drop("newest"), runs.where("newest").drop("newest")
 
 
 def running_max_stream(spark: SparkSession, data_dir: str) -> DataFrame:

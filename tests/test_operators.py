@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.pairs import pair_rows, parsed_pairs, sheet_is_bad
 from rivulet.functions.text import concat_columns, substring_inclusive, substring_range
 from rivulet.operators.joins import band_join
+from rivulet.operators.runs import rising_runs
 from rivulet.operators.scan import Running, range_bucket, running_aggregates
 from rivulet.operators.windows import sessions
 
@@ -113,3 +114,31 @@ def test_bucket_width_follows_density(spark):
     assert bucket_seconds_for(df, ["k"], "ts", target_rows=600) == 6.0
     assert bucket_seconds_for(df, ["k"], "ts", target_rows=10**9) == 3600.0
     assert range_width_for(df, ["k"], "seq", target_rows=600, probe_width=6000) == 600
+
+
+def test_rising_runs_for_any_bucket_width_with_each_row_read_once(spark):
+    values = [3, 4, 5, 5, 6, 2, 1, 2, 3, 4, 5, 6, 7, 8, 0, 9]
+    rows = [(k, i, v) for k in ("a", "b ") for i, v in enumerate(values)] + [("one", 5, 1), ("falls", 1, 2), ("falls", 2, 1)]
+    df = spark.createDataFrame(rows, "k string, pos long, v int")
+    carried = spark.createDataFrame([("a", (-3,), (-1,), 3, 0, 2), ("b ", (-1,), (-1,), 1, 3, 3), ("gone", (-9,), (-9,), 1, 7, 7)],
+                                    "k string, start struct<pos: long>, end struct<pos: long>, n long, low int, high int")
+    want = {("a", -3, 2, 6, 0, 5, False), ("b ", -1, -1, 1, 3, 3, False), ("b ", 0, 2, 3, 3, 5, False),
+            ("gone", -9, -9, 1, 7, 7, True), ("one", 5, 5, 1, 1, 1, True), ("falls", 1, 1, 1, 2, 2, False), ("falls", 2, 2, 1, 1, 1, True)}
+    for k in ("a", "b "):
+        want |= {(k, 3, 4, 2, 5, 6, False), (k, 5, 5, 1, 2, 2, False), (k, 6, 13, 8, 1, 8, False), (k, 14, 15, 2, 0, 9, True)}
+    for width in (1, 2, 5, 1000):
+        kept = []
+        runs = rising_runs(df, ["k"], ["pos"], "v", range_bucket("pos", width), carried, keep=lambda t: kept.append(t.persist()) or kept[-1])
+        got = [(r.k, r.start.pos, r.end.pos, r.n, r.low, r.high, r.newest) for r in runs.collect()]
+        assert len(got) == len(want) and set(got) == want, width
+        # Whole and joined runs both come from the kept table, and the rows are not looked through again.
+        leaves = runs._jdf.queryExecution().withCachedData().collectLeaves()
+        assert len(kept) == 1
+        assert sorted(leaves.apply(i).nodeName().split()[0] for i in range(leaves.size())) == ["InMemoryRelation", "InMemoryRelation", "LogicalRDD"]
+        kept[0].unpersist()
+
+
+def test_rows_that_come_twice_start_a_run_of_their_own(spark):
+    df = spark.createDataFrame([("a", p, p) for p in (1, 2, 2, 3, 4, 4)], "k string, pos long, v int")
+    got = {(r.start.pos, r.end.pos, r.n, r.low, r.high) for r in rising_runs(df, ["k"], ["pos"], "v", range_bucket("pos", 1000)).collect()}
+    assert got == {(1, 1, 1, 1, 1), (2, 3, 3, 2, 3), (4, 4, 2, 4, 4)}
